@@ -1,0 +1,139 @@
+"""DuckDB SQL that states what the table-folder jobs return.
+
+Each constant is a self-contained query over the input tables registered
+as views under their names.  Tests run a job in Spark and the matching
+statement in DuckDB and compare the rows; the SQL is written directly
+from each job's definition and shares no code with it.
+"""
+
+SITE_EDITS = """
+  SELECT * FROM wiki_edits WHERE ends_with(server_name, 'wikipedia.org')
+"""
+
+HOURLY_EDITOR_COUNTS_SQL = f"""
+SELECT year, month, day, hour, editor AS name, CAST(count(DISTINCT nonce) AS BIGINT) AS count
+FROM ({SITE_EDITS}) GROUP BY ALL
+"""
+
+HOURLY_LANGUAGE_COUNTS_SQL = f"""
+SELECT year, month, day, hour, server_name AS name, CAST(count(DISTINCT nonce) AS BIGINT) AS count
+FROM ({SITE_EDITS}) GROUP BY ALL
+"""
+
+HOURLY_PAGE_COUNTS_SQL = f"""
+SELECT year, month, day, hour, title AS name, CAST(count(DISTINCT nonce) AS BIGINT) AS count
+FROM ({SITE_EDITS}) GROUP BY ALL
+"""
+
+HOURLY_CONTENT_PAGE_COUNTS_SQL = f"""
+SELECT year, month, day, hour, title AS name, CAST(count(DISTINCT nonce) AS BIGINT) AS count
+FROM ({SITE_EDITS}) WHERE namespace = 0 GROUP BY ALL
+"""
+
+HOURLY_METRICS_SQL = f"""
+WITH hours AS (
+  SELECT h FROM range(TIMESTAMP '2026-02-28 22:00:00', TIMESTAMP '2026-03-28 00:00:00', INTERVAL 1 HOUR) t(h)
+), e AS (
+  SELECT DISTINCT ON (nonce) * FROM ({SITE_EDITS})
+), agg AS (
+  SELECT year, month, day, hour,
+         count(*) AS all_edits,
+         count(*) FILTER (WHERE minor) AS minor_edits,
+         sum(coalesce(length.new, 0) - coalesce(length.old, 0)) AS sum_length
+  FROM e GROUP BY ALL
+), filled AS (
+  SELECT year(h) AS year, month(h) AS month, day(h) AS day, hour(h) AS hour,
+         CAST(coalesce(a.all_edits, 0) AS BIGINT) AS all_edits,
+         CAST(coalesce(a.minor_edits, 0) AS BIGINT) AS minor_edits,
+         CAST(coalesce(a.sum_length, 0) AS BIGINT) AS sum_length
+  FROM hours LEFT JOIN agg a
+    ON a.year = year(h) AND a.month = month(h) AND a.day = day(h) AND a.hour = hour(h)
+)
+SELECT year, month, day, hour, 'all_edits' AS name, all_edits AS value FROM filled
+UNION ALL SELECT year, month, day, hour, 'minor_edits', minor_edits FROM filled
+UNION ALL SELECT year, month, day, hour, 'sum_length', sum_length FROM filled
+"""
+
+HOURLY_LEADERS_SQL = f"""
+WITH c AS (
+  SELECT year, month, day, hour, editor AS name, CAST(count(DISTINCT nonce) AS BIGINT) AS count
+  FROM ({SITE_EDITS}) GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY year, month, day, hour
+                               ORDER BY count DESC, encode(name)) AS rn
+  FROM c
+)
+SELECT year, month, day, hour, name, count FROM r WHERE rn <= 3 AND count >= 2
+"""
+
+SCAN_HOUR_RANGE_SQL = """
+SELECT nonce, year, month, day, hour, editor, server_name, title, minor
+FROM wiki_edits
+WHERE make_timestamp(year, month, day, hour, 0, 0) >= TIMESTAMP '2026-03-10 06:00:00'
+  AND make_timestamp(year, month, day, hour, 0, 0) < TIMESTAMP '2026-03-12 18:00:00'
+"""
+
+DIRECT_COUNTS_SQL = f"""
+SELECT server_name AS name, CAST(count(DISTINCT nonce) AS BIGINT) AS count
+FROM ({SITE_EDITS}) GROUP BY ALL
+"""
+
+ASSIGN_POSITIONS_SQL = f"""
+WITH c AS (
+  SELECT title AS name, CAST(count(DISTINCT nonce) AS BIGINT) AS count
+  FROM ({SITE_EDITS}) GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, encode(name)) - 1 AS BIGINT) AS position,
+       name, count
+FROM c
+"""
+
+ROLLUP_COUNTS_SQL = """
+SELECT id, name, CAST(sum(count) AS BIGINT) AS count FROM partial_rankings GROUP BY ALL
+"""
+
+TOTAL_METRICS_SQL = """
+SELECT 'final_metrics' AS id, name, CAST(sum(value) AS BIGINT) AS value FROM partial_metrics GROUP BY ALL
+"""
+
+DISTINCT_COUNTS_SQL = """
+WITH v(id, metric) AS (VALUES
+  ('editors_partial_rankings', 'distinct_editors_count'),
+  ('idioms_partial_rankings', 'distinct_idioms_count'),
+  ('pages_partial_rankings', 'distinct_pages_count'),
+  ('content_pages_partial_rankings', 'distinct_content_pages_count'))
+SELECT 'final_metrics' AS id, v.metric AS name,
+       CAST((SELECT count(DISTINCT name) FROM partial_rankings p WHERE p.id = v.id) AS BIGINT) AS value
+FROM v
+"""
+
+
+def final_ranking_sql(partial_id: str, final_id: str) -> str:
+    """A complete ranking of one stored hourly view."""
+    return f"""
+WITH c AS (
+  SELECT name, CAST(sum(count) AS BIGINT) AS count
+  FROM partial_rankings WHERE id = '{partial_id}' GROUP BY ALL
+)
+SELECT '{final_id}' AS id,
+       CAST(row_number() OVER (ORDER BY count DESC, encode(name)) - 1 AS BIGINT) AS position,
+       name, count
+FROM c
+"""
+
+
+EDITOR_RANKING_SQL = final_ranking_sql("editors_partial_rankings", "editors_final_ranking")
+LANGUAGE_RANKING_SQL = final_ranking_sql("idioms_partial_rankings", "idioms_final_ranking")
+PAGE_RANKING_SQL = final_ranking_sql("pages_partial_rankings", "pages_final_ranking")
+CONTENT_PAGE_RANKING_SQL = final_ranking_sql("content_pages_partial_rankings", "content_pages_final_ranking")
+
+LOG_ACTION_RANKING_SQL = """
+WITH c AS (
+  SELECT log_action AS name, CAST(count(DISTINCT nonce) AS BIGINT) AS count
+  FROM wiki_logs WHERE ends_with(server_name, 'wikipedia.org') GROUP BY ALL
+)
+SELECT 'log_actions_final_ranking' AS id,
+       CAST(row_number() OVER (ORDER BY count DESC, encode(name)) - 1 AS BIGINT) AS position,
+       name, count
+FROM c
+"""
