@@ -139,3 +139,238 @@ def custom_ranking(spark: SparkSession, folder: str) -> DataFrame:
     logs = read_table(spark, folder, "wiki_logs")
     ensure_utc(spark)
     return V.custom_ranking(logs, "log_actions", F.col("log_action"), F.col("server_name").endswith("wikipedia.org"))
+
+
+# ---------------------------------------------------------------- feed records
+
+def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from feedlens.functions.changes import parse_changes
+
+    ensure_utc(spark)
+    records = read_table(spark, folder, "feed_records")
+    return parse_changes(records, "value", keep=("topic", "topic_partition", "record_offset"))
+
+
+def assign_nonce(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed record with the identity of the event it carries."""
+    from feedlens.operators.projections import assign_nonce as nonce
+
+    return nonce(_parsed_feed(spark, folder))
+
+
+def project_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed event of any type as nonce, event hour, time, type and raw text."""
+    from feedlens.operators.projections import project_changes as changes
+
+    return changes(_parsed_feed(spark, folder))
+
+
+def project_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's valid edit and new events as typed edit rows with flat sizes."""
+    from feedlens.operators.projections import project_edits as edits
+
+    return edits(_parsed_feed(spark, folder))
+
+
+def project_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's valid log events as typed log rows, parameters as JSON text."""
+    from feedlens.operators.projections import project_logs as logs
+
+    return logs(_parsed_feed(spark, folder))
+
+
+def split_rejects(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
+    """Feed records that cannot be stored, with a reason, written to their own table."""
+    from feedlens.operators.projections import split_rejects as split
+    from feedlens.sources.tables import new_work_dir
+
+    _, rejected = split(_parsed_feed(spark, folder))
+    path = rejects_dir or new_work_dir(spark, "rejects")
+    rejected.select("topic", "topic_partition", "record_offset", "reason", "line").write.mode(
+        "append"
+    ).parquet(path)
+    return spark.read.parquet(path).select("topic", "topic_partition", "record_offset", "reason")
+
+
+def flatten_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed event as one wide flat change record."""
+    from feedlens.operators.facts import flatten_changes as flat
+
+    return flat(_parsed_feed(spark, folder))
+
+
+def entity_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """Timestamped user, page and server property facts from the feed."""
+    from feedlens.operators.facts import entity_properties as props
+
+    return props(_parsed_feed(spark, folder))
+
+
+def activity_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """One edit, log or external activity edge per feed event."""
+    from feedlens.operators.facts import activity_edges as edges
+
+    return edges(_parsed_feed(spark, folder))
+
+
+def publish_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed messages the feed publishes: one per distinct event, uuid inside."""
+    from feedlens.streaming.publish import keyed_messages
+
+    return keyed_messages(_parsed_feed(spark, folder))
+
+
+def top_content_pages(spark: SparkSession, folder: str, size: int = 20) -> DataFrame:
+    """The most edited content pages of the feed, straight from raw records."""
+    from feedlens.operators.reports import top_content_pages_from_feed
+
+    return top_content_pages_from_feed(_parsed_feed(spark, folder), size)
+
+
+# ---------------------------------------------------------------- reports
+
+def _live(spark: SparkSession, folder: str) -> DataFrame:
+    from feedlens.operators.reports import latest_live_counters
+
+    return latest_live_counters(read_table(spark, folder, "feed_records"), "arrival_ts", "value")
+
+
+def _final_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    from feedlens.operators.reports import final_metrics
+
+    return final_metrics(_rankings(spark, folder), _metrics(spark, folder))
+
+
+def statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch totals, distinct counts and the newest live counters as key and value text."""
+    from feedlens.operators.reports import statistics as stats
+
+    return stats(_final_metrics(spark, folder), _live(spark, folder))
+
+
+def derived_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's ratios from the final metrics and the legacy observation origin."""
+    from feedlens.operators import legacy as L
+    from feedlens.operators.reports import derived_statistics as derived
+
+    accepted, _ = L.legacy_rows(read_table(spark, folder, "legacy_archive"))
+    origin = L.clean(accepted).agg(F.min("timestamp").alias("origin"))
+    return derived(_final_metrics(spark, folder), origin)
+
+
+def edit_kind_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Total edits split into major and minor."""
+    from feedlens.operators.reports import edit_kind_split as split
+
+    return split(V.total_metrics(_metrics(spark, folder)))
+
+
+def top_n(spark: SparkSession, folder: str, view: str = "pages", size: int = 20,
+          content_only: bool = True) -> DataFrame:
+    """The first positions of a ranking as key and value text (content pages by default)."""
+    from feedlens.operators.reports import top_n_from_hourly
+
+    return top_n_from_hourly(_rankings(spark, folder), view, size, content_only)
+
+
+def dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything the dashboard shows: statistics and four top-20 lists."""
+    from feedlens.operators.reports import dashboard_views as dash
+
+    return dash(_rankings(spark, folder), _final_metrics(spark, folder), _live(spark, folder))
+
+
+def merge_count_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """Map-valued count snapshots merged into one total per view and name."""
+    from feedlens.operators.snapshots import merge_count_maps as merge
+
+    ensure_utc(spark)
+    return merge(read_table(spark, folder, "count_snapshots"))
+
+
+# ---------------------------------------------------------------- legacy reports
+
+def _legacy(spark: SparkSession, folder: str) -> DataFrame:
+    from feedlens.operators import legacy as L
+
+    ensure_utc(spark)
+    accepted, _ = L.legacy_rows(read_table(spark, folder, "legacy_archive"))
+    return L.clean(accepted)
+
+
+def project_legacy_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """The legacy archive's Python-literal lines as flat legacy edit rows."""
+    from feedlens.operators import legacy as L
+
+    ensure_utc(spark)
+    accepted, _ = L.legacy_rows(read_table(spark, folder, "legacy_archive"))
+    return accepted
+
+
+def legacy_edit_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Human site edits of the legacy archive and how many are minor."""
+    from feedlens.operators import legacy as L
+
+    return L.summary_wide(_legacy(spark, folder)).select("all_edits", "minor_edits")
+
+
+def legacy_average_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Floor average of the signed size change of human site edits."""
+    from feedlens.operators import legacy as L
+
+    return L.summary_wide(_legacy(spark, folder)).select("average_size")
+
+
+def legacy_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct pages, editors and hosts among human site edits."""
+    from feedlens.operators import legacy as L
+
+    return L.summary_wide(_legacy(spark, folder)).select("distinct_pages", "distinct_editors", "distinct_servers")
+
+
+def observation_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """When observation of the legacy feed began: the smallest timestamp."""
+    return _legacy(spark, folder).agg(F.min("timestamp").cast("bigint").alias("origin"))
+
+
+def legacy_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven legacy statistics as field and count rows."""
+    from feedlens.operators import legacy as L
+
+    return L.summary(_legacy(spark, folder))
+
+
+def legacy_summary_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven legacy statistics computed from JSON change lines."""
+    from feedlens.operators import legacy as L
+
+    ensure_utc(spark)
+    rows = L.legacy_rows_from_json(read_table(spark, folder, "feed_records"), "value")
+    return L.summary(L.clean(rows))
+
+
+def _legacy_top(spark: SparkSession, folder: str, key: str, header: str, content_only: bool = False) -> DataFrame:
+    from feedlens.operators import legacy as L
+
+    top = L.top_list(_legacy(spark, folder), key, 20, content_only)
+    return top.select(F.col("key").alias(header), "count")
+
+
+def legacy_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 pages most edited by humans on site hosts."""
+    return _legacy_top(spark, folder, "edited_page", "page")
+
+
+def legacy_top_content_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 content pages (by title prefix) most edited by humans on site hosts."""
+    return _legacy_top(spark, folder, "edited_page", "page", content_only=True)
+
+
+def legacy_top_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 hosts most edited by humans."""
+    return _legacy_top(spark, folder, "server", "server")
+
+
+def legacy_top_editors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most active human editors on site hosts."""
+    return _legacy_top(spark, folder, "editor", "user")
