@@ -137,3 +137,226 @@ SELECT 'log_actions_final_ranking' AS id,
        name, count
 FROM c
 """
+
+# Feed lines parsed in SQL: JSON objects only, scalars cast leniently,
+# nonce from a non-empty string uuid or the SHA-256 of the line.
+FEED_PARSED = """
+WITH raw AS (
+  SELECT topic, topic_partition, record_offset, arrival_ts, value AS line,
+         CASE WHEN json_valid(value) THEN
+           CASE WHEN json_type(value) = 'OBJECT' THEN value END END AS j
+  FROM feed_records
+), f AS (
+  SELECT topic, topic_partition, record_offset, arrival_ts, line, j,
+    CASE WHEN json_type(j, '$.uuid') = 'VARCHAR' AND j->>'$.uuid' <> ''
+         THEN j->>'$.uuid' ELSE sha256(line) END AS nonce,
+    TRY_CAST(j->>'$.timestamp' AS BIGINT) AS ts,
+    j->>'$.type' AS type,
+    TRY_CAST(j->>'$.id' AS BIGINT) AS id,
+    TRY_CAST(j->>'$.namespace' AS INTEGER) AS namespace,
+    j->>'$.title' AS title, j->>'$.comment' AS comment, j->>'$.user' AS editor,
+    TRY_CAST(j->>'$.bot' AS BOOLEAN) AS bot,
+    TRY_CAST(j->>'$.minor' AS BOOLEAN) AS minor,
+    TRY_CAST(j->>'$.patrolled' AS BOOLEAN) AS patrolled,
+    j->>'$.server_url' AS server_url, j->>'$.server_name' AS server_name,
+    j->>'$.server_script_path' AS server_script_path, j->>'$.wiki' AS wiki,
+    TRY_CAST(j->>'$.length.old' AS BIGINT) AS length_old,
+    TRY_CAST(j->>'$.length.new' AS BIGINT) AS length_new,
+    TRY_CAST(j->>'$.revision.old' AS BIGINT) AS revision_old,
+    TRY_CAST(j->>'$.revision.new' AS BIGINT) AS revision_new,
+    coalesce(json_type(j, '$.length'), 'NULL') <> 'NULL' AS has_length,
+    coalesce(json_type(j, '$.revision'), 'NULL') <> 'NULL' AS has_revision,
+    TRY_CAST(j->>'$.log_id' AS BIGINT) AS log_id,
+    j->>'$.log_type' AS log_type, j->>'$.log_action' AS log_action,
+    j->>'$.log_action_comment' AS log_action_comment,
+    CASE WHEN json_type(j, '$.log_params') IS NOT NULL THEN CAST(json_extract(j, '$.log_params') AS VARCHAR) END
+      AS log_params
+  FROM raw
+), ev AS (
+  SELECT *, to_timestamp(ts) AS event_timestamp,
+         CAST(year(to_timestamp(ts)) AS INTEGER) AS year, CAST(month(to_timestamp(ts)) AS INTEGER) AS month,
+         CAST(day(to_timestamp(ts)) AS INTEGER) AS day, CAST(hour(to_timestamp(ts)) AS INTEGER) AS hour,
+         j IS NOT NULL AND ts IS NOT NULL AND type IS NOT NULL AS is_event,
+         j IS NOT NULL AND ts IS NOT NULL AND type IS NOT NULL AND (
+           (type IN ('edit', 'new') AND id IS NOT NULL AND namespace IS NOT NULL AND title IS NOT NULL
+             AND editor IS NOT NULL AND bot IS NOT NULL AND minor IS NOT NULL AND comment IS NOT NULL
+             AND server_url IS NOT NULL AND server_name IS NOT NULL AND server_script_path IS NOT NULL
+             AND wiki IS NOT NULL AND has_length AND has_revision)
+           OR (type = 'log' AND namespace IS NOT NULL AND title IS NOT NULL AND editor IS NOT NULL
+             AND bot IS NOT NULL AND comment IS NOT NULL AND server_url IS NOT NULL AND server_name IS NOT NULL
+             AND server_script_path IS NOT NULL AND wiki IS NOT NULL AND log_id IS NOT NULL
+             AND log_action IS NOT NULL AND log_action_comment IS NOT NULL)
+           OR type NOT IN ('edit', 'new', 'log')) AS is_valid
+  FROM f
+)
+"""
+
+ASSIGN_NONCE_SQL = FEED_PARSED + """
+SELECT topic, topic_partition, record_offset, nonce FROM ev
+"""
+
+PROJECT_CHANGES_SQL = FEED_PARSED + """
+SELECT DISTINCT ON (nonce) nonce, year, month, day, hour, event_timestamp, type, line AS content
+FROM ev WHERE is_event
+"""
+
+PROJECT_EDITS_SQL = FEED_PARSED + """
+SELECT DISTINCT ON (nonce) nonce, year, month, day, hour, event_timestamp, id, server_url, server_name,
+       server_script_path, wiki, type, namespace, editor, bot, comment, title, minor, patrolled,
+       length_old, length_new, revision_old, revision_new
+FROM ev WHERE is_valid AND type IN ('edit', 'new')
+"""
+
+PROJECT_LOGS_SQL = FEED_PARSED + """
+SELECT DISTINCT ON (nonce) nonce, year, month, day, hour, event_timestamp, id, server_url, server_name,
+       server_script_path, wiki, type, namespace, editor, bot, comment, title, log_id, log_type,
+       log_action, log_params, log_action_comment
+FROM ev WHERE is_valid AND type = 'log'
+"""
+
+FLATTEN_CHANGES_SQL = FEED_PARSED + """
+SELECT DISTINCT ON (nonce) nonce, id, type, namespace AS rc_namespace, title, comment, ts AS timestamp,
+       editor, bot, server_url, server_name, server_script_path, wiki, minor, patrolled,
+       length_old, length_new, revision_old, revision_new, log_id, log_type, log_action, log_params,
+       log_action_comment
+FROM ev WHERE is_event
+"""
+
+ENTITY_PROPERTIES_SQL = FEED_PARSED + """
+, e AS (SELECT DISTINCT ON (nonce) * FROM ev WHERE is_event)
+SELECT DISTINCT kind, entity_id, property, value, true_as_of_secs FROM (
+  SELECT 'user' AS kind, editor AS entity_id, 'is_bot' AS property,
+         CASE WHEN bot THEN 'true' WHEN NOT bot THEN 'false' END AS value, ts AS true_as_of_secs FROM e
+  UNION ALL SELECT 'page', title, 'rc_namespace', CAST(namespace AS VARCHAR), ts FROM e
+  UNION ALL SELECT 'server', wiki, 'server_url', server_url, ts FROM e
+  UNION ALL SELECT 'server', wiki, 'server_name', server_name, ts FROM e
+  UNION ALL SELECT 'server', wiki, 'server_script_path', server_script_path, ts FROM e
+) WHERE entity_id IS NOT NULL AND value IS NOT NULL
+"""
+
+ACTIVITY_EDGES_SQL = FEED_PARSED + """
+SELECT DISTINCT ON (nonce)
+       CASE WHEN type IN ('edit', 'new') THEN 'edit' ELSE type END AS kind,
+       editor AS person, title AS page, wiki AS server, coalesce(minor, false) AS minor, nonce,
+       ts AS true_as_of_secs
+FROM ev
+WHERE is_event AND type IN ('edit', 'new', 'log', 'external')
+  AND editor IS NOT NULL AND title IS NOT NULL AND wiki IS NOT NULL
+"""
+
+TOP_CONTENT_PAGES_SQL = FEED_PARSED + """
+, c AS (
+  SELECT title, count(DISTINCT nonce) AS n FROM ev
+  WHERE is_event AND type IN ('edit', 'new') AND namespace = 0 AND title IS NOT NULL
+    AND ends_with(server_name, 'wikipedia.org')
+  GROUP BY title
+)
+SELECT title AS key, CAST(n AS VARCHAR) AS value FROM c ORDER BY n DESC, encode(title) LIMIT 20
+"""
+
+# Final metrics from the stored hourly views, as (name, value).
+STORED_FINAL_METRICS = """
+  SELECT name, CAST(sum(value) AS BIGINT) AS value FROM partial_metrics GROUP BY name
+  UNION ALL
+  SELECT v.metric, CAST((SELECT count(DISTINCT name) FROM partial_rankings p WHERE p.id = v.id) AS BIGINT)
+  FROM (VALUES ('editors_partial_rankings', 'distinct_editors_count'),
+               ('idioms_partial_rankings', 'distinct_idioms_count'),
+               ('pages_partial_rankings', 'distinct_pages_count'),
+               ('content_pages_partial_rankings', 'distinct_content_pages_count')) v(id, metric)
+"""
+
+# The newest 30-second arrival interval's two live counters, as (name, value).
+LATEST_LIVE_COUNTERS = """
+  SELECT unnest(['stream_all_edits', 'stream_minor_edits']) AS name,
+         unnest([n_all, n_minor]) AS value
+  FROM (
+    SELECT CAST(count(*) AS BIGINT) AS n_all,
+           CAST(count(*) FILTER (WHERE CASE WHEN json_valid(value) THEN
+                  CASE WHEN json_type(value) = 'OBJECT' THEN TRY_CAST(value->>'$.minor' AS BOOLEAN) END END)
+                AS BIGINT) AS n_minor
+    FROM feed_records
+    WHERE floor(epoch(arrival_ts) / 30) = (SELECT max(floor(epoch(arrival_ts) / 30)) FROM feed_records)
+  )
+"""
+
+STATISTICS_SQL = f"""
+SELECT name AS key, CAST(value AS VARCHAR) AS value FROM ({STORED_FINAL_METRICS})
+UNION ALL
+SELECT name, CAST(value AS VARCHAR) FROM ({LATEST_LIVE_COUNTERS})
+"""
+
+EDIT_KIND_SPLIT_SQL = """
+WITH t AS (
+  SELECT coalesce(sum(value) FILTER (WHERE name = 'all_edits'), 0) AS a,
+         coalesce(sum(value) FILTER (WHERE name = 'minor_edits'), 0) AS m
+  FROM partial_metrics
+)
+SELECT 'Major Edits' AS label, CAST(a - m AS BIGINT) AS value FROM t
+UNION ALL SELECT 'Minor Edits', CAST(m AS BIGINT) FROM t
+"""
+
+
+def top_hourly_view_sql(partial_id: str, size: int = 20) -> str:
+    """(position, key, value) of the first positions of a view's all-time ranking."""
+    return f"""
+  SELECT CAST(row_number() OVER (ORDER BY count DESC, encode(name)) - 1 AS BIGINT) AS position,
+         name AS key, CAST(count AS VARCHAR) AS value
+  FROM (SELECT name, sum(count) AS count FROM partial_rankings WHERE id = '{partial_id}' GROUP BY name)
+  QUALIFY position < {size}
+"""
+
+
+TOP_N_SQL = f"""
+SELECT key, value FROM ({top_hourly_view_sql('content_pages_partial_rankings')})
+"""
+
+DASHBOARD_VIEWS_SQL = f"""
+SELECT 'statistics' AS endpoint, CAST(NULL AS BIGINT) AS position, key, value FROM ({STATISTICS_SQL})
+UNION ALL SELECT 'editors', * FROM ({top_hourly_view_sql('editors_partial_rankings')})
+UNION ALL SELECT 'idioms', * FROM ({top_hourly_view_sql('idioms_partial_rankings')})
+UNION ALL SELECT 'pages', * FROM ({top_hourly_view_sql('pages_partial_rankings')})
+UNION ALL SELECT 'content_pages', * FROM ({top_hourly_view_sql('content_pages_partial_rankings')})
+"""
+
+MERGE_COUNT_MAPS_SQL = """
+SELECT view, e.key AS name, CAST(sum(e.value) AS BIGINT) AS count
+FROM (SELECT view, unnest(map_entries(data)) AS e FROM count_snapshots)
+GROUP BY ALL
+"""
+
+LEGACY_SUMMARY_FROM_FEED_SQL = """
+WITH o AS (
+  SELECT CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN value END END AS j
+  FROM feed_records
+), r AS (
+  SELECT j->>'$.title' AS page, j->>'$.user' AS editor, TRY_CAST(j->>'$.bot' AS BOOLEAN) AS bot,
+         coalesce(TRY_CAST(j->>'$.minor' AS BOOLEAN), false) AS minor, j->>'$.server_name' AS server,
+         TRY_CAST(j->>'$.timestamp' AS BIGINT) AS ts,
+         json_type(j, '$.length') IS NOT NULL AS has_length,
+         coalesce(CAST(json_extract(j, '$.length') AS VARCHAR) IN ('null', '{}', '[]', '""', '0', 'false'), true)
+           AS empty_length,
+         coalesce(TRY_CAST(j->>'$.length.old' AS BIGINT), 0) AS old_side,
+         coalesce(TRY_CAST(j->>'$.length.new' AS BIGINT), 0) AS new_side
+  FROM o WHERE j IS NOT NULL
+), k AS (
+  SELECT *, CASE WHEN empty_length THEN -1 ELSE new_side END AS new_length,
+            CASE WHEN empty_length THEN -1 ELSE old_side END AS old_length
+  FROM r
+  WHERE has_length AND page IS NOT NULL AND editor IS NOT NULL AND bot IS NOT NULL
+    AND server IS NOT NULL AND ts IS NOT NULL AND ends_with(server, 'wikipedia.org') AND NOT bot
+), s AS (
+  SELECT count(*) AS all_edits, count(*) FILTER (WHERE minor) AS minor_edits,
+         sum(new_length - old_length) FILTER (WHERE new_length <> -1) AS total,
+         count(*) FILTER (WHERE new_length <> -1) AS n,
+         count(DISTINCT page) AS distinct_pages, count(DISTINCT editor) AS distinct_editors,
+         count(DISTINCT server) AS distinct_servers, min(ts) AS origin
+  FROM k
+)
+SELECT unnest(['all_edits', 'minor_edits', 'average_size', 'distinct_pages', 'distinct_editors',
+               'distinct_servers', 'origin']) AS field,
+       unnest([CAST(all_edits AS BIGINT), CAST(minor_edits AS BIGINT),
+               CAST(CASE WHEN n > 0 THEN floor(total / n) END AS BIGINT),
+               CAST(distinct_pages AS BIGINT), CAST(distinct_editors AS BIGINT),
+               CAST(distinct_servers AS BIGINT), CAST(origin AS BIGINT)]) AS count
+FROM s
+"""
