@@ -374,3 +374,141 @@ def legacy_top_languages(spark: SparkSession, folder: str) -> DataFrame:
 def legacy_top_editors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most active human editors on site hosts."""
     return _legacy_top(spark, folder, "editor", "user")
+
+
+# ---------------------------------------------------------------- stored tables
+
+def _store(spark: SparkSession, label: str, store_dir: str | None):
+    from feedlens.plans.store import Store
+    from feedlens.sources.tables import new_work_dir
+
+    ensure_utc(spark)
+    return Store(store_dir or new_work_dir(spark, label))
+
+
+def backfill_master(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Import the feed's lines into the changes, edits and logs master tables; report table sizes."""
+    from feedlens.plans.master import import_changes, table_sizes
+
+    store = _store(spark, "master", store_dir)
+    lines = read_table(spark, folder, "feed_records").select("value")
+    import_changes(spark, lines, store)
+    return table_sizes(spark, store)
+
+
+def merge_into_master(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Upsert the feed's edit events into the stored edits master by nonce; return the table."""
+    from feedlens.plans.master import load_edits_master, merge_edits
+
+    store = _store(spark, "master", store_dir)
+    load_edits_master(spark, _edits(spark, folder), store)
+    merge_edits(spark, read_table(spark, folder, "feed_records").select("value"), store)
+    return store.read_master(spark, "edits").select(*_EDIT_MASTER_ORDER)
+
+
+_EDIT_MASTER_ORDER = [
+    "nonce", "year", "month", "day", "hour", "event_timestamp", "id", "server_url", "server_name",
+    "server_script_path", "wiki", "type", "namespace", "editor", "bot", "comment", "title", "minor",
+    "patrolled", "length", "revision",
+]
+
+
+def refresh_hourly(
+    spark: SparkSession, folder: str, start: str = "2026-03-01T00:00:00", stop: str = "2026-03-28T00:00:00",
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Compute and store the five hourly views for ``[start, stop)``; return the stored rows."""
+    from feedlens.plans.refresh import refresh_hourly as refresh
+
+    store = _store(spark, "views", store_dir)
+    refresh(spark, _edits(spark, folder), start, stop, store)
+    return store.read_hourly(spark)
+
+
+def refresh_resume(
+    spark: SparkSession, folder: str, stop: str = "2026-03-02T00:00:00", store_dir: str | None = None
+) -> DataFrame:
+    """Refresh each hourly view after its newest finished hour up to ``stop``; return the rows written."""
+    from feedlens.plans.refresh import refresh_resume as resume
+    from feedlens.plans.store import append_status
+
+    store = _store(spark, "views", store_dir)
+    append_status(read_table(spark, folder, "view_status"), store.status)
+    return resume(spark, _edits(spark, folder), store, stop)
+
+
+def refresh_final(spark: SparkSession, folder: str, run_hour: str | None = None,
+                  store_dir: str | None = None) -> DataFrame:
+    """Rebuild the final rankings and totals from all stored hourly rows; return them."""
+    from feedlens.plans.refresh import load_hourly_views
+    from feedlens.plans.refresh import refresh_final as final
+
+    store = _store(spark, "views", store_dir)
+    load_hourly_views(spark, _rankings(spark, folder), _metrics(spark, folder), store)
+    final(spark, store, run_hour)
+    return _stored_final(spark, store)
+
+
+def _stored_final(spark: SparkSession, store) -> DataFrame:
+    from feedlens.operators.views import FINAL_METRICS_ID
+
+    rankings = store.read_final_rankings(spark)
+    metrics = store.read_final_metrics(spark).where(F.col("id") == FINAL_METRICS_ID)
+    return rankings.select("id", "position", "name", "value").unionByName(
+        metrics.select("id", F.lit(None).cast("bigint").alias("position"), "name", "value")
+    )
+
+
+def batch_cycle(
+    spark: SparkSession, folder: str, start: str = "2026-03-01T00:00:00", stop: str = "2026-03-28T00:00:00",
+    run_hour: str | None = None, store_dir: str | None = None,
+) -> DataFrame:
+    """The scheduled cycle: refresh the hourly views for the master's hours, then rebuild the final views."""
+    from feedlens.plans.refresh import load_hourly_views, refresh_final, refresh_hourly as refresh
+
+    store = _store(spark, "views", store_dir)
+    load_hourly_views(spark, _rankings(spark, folder), _metrics(spark, folder), store)
+    refresh(spark, _edits(spark, folder), start, stop, store)
+    refresh_final(spark, store, run_hour or stop)
+    return _stored_final(spark, store)
+
+
+def late_data_repair(
+    spark: SparkSession, folder: str, refreshed_until: str = "2026-03-28T00:00:00",
+    first_hour: str = "2026-03-01T00:00:00", store_dir: str | None = None,
+) -> DataFrame:
+    """Recompute the hourly views of exactly the refreshed hours that late feed events landed in.
+
+    The store starts with the edits master and its views refreshed up to
+    ``refreshed_until``; the feed is merged into the master, and the hours
+    before ``refreshed_until`` that gained events are refreshed again.
+    Returns the view rows of the repaired hours.
+    """
+    from feedlens.plans.master import load_edits_master, merge_edits
+    from feedlens.plans.refresh import hours_with_new_events, refresh_hourly as refresh, refresh_hours
+
+    store = _store(spark, "repair", store_dir)
+    load_edits_master(spark, _edits(spark, folder), store)
+    refresh(spark, store.read_master(spark, "edits"), first_hour, refreshed_until, store)
+    touched = merge_edits(spark, read_table(spark, folder, "feed_records").select("value"), store)
+    repaired = hours_with_new_events(touched, refreshed_until)
+    return refresh_hours(spark, store.read_master(spark, "edits"), repaired, store)
+
+
+def legacy_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The legacy full recompute: four top-20 report files and the seven statistics."""
+    from feedlens.plans.legacy_batch import legacy_batch as run
+    from feedlens.sources.tables import new_work_dir
+
+    ensure_utc(spark)
+    return run(spark, read_table(spark, folder, "legacy_archive"), out_dir or new_work_dir(spark, "legacy"))
+
+
+def metrics_snapshot(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
+    """Append the legacy summary with input size, run time and cores to a history table."""
+    from feedlens.plans.legacy_batch import metrics_snapshot as snap
+    from feedlens.sources.tables import new_work_dir
+
+    ensure_utc(spark)
+    path = history_path or new_work_dir(spark, "snapshots")
+    return snap(spark, read_table(spark, folder, "legacy_archive"), path)
