@@ -360,3 +360,142 @@ SELECT unnest(['all_edits', 'minor_edits', 'average_size', 'distinct_pages', 'di
                CAST(distinct_servers AS BIGINT), CAST(origin AS BIGINT)]) AS count
 FROM s
 """
+
+BACKFILL_MASTER_SQL = FEED_PARSED + """
+SELECT 'changes' AS "table", CAST(count(DISTINCT nonce) AS BIGINT) AS "rows" FROM ev WHERE is_valid
+UNION ALL SELECT 'edits', CAST(count(DISTINCT nonce) AS BIGINT) FROM ev WHERE is_valid AND type IN ('edit', 'new')
+UNION ALL SELECT 'logs', CAST(count(DISTINCT nonce) AS BIGINT) FROM ev WHERE is_valid AND type = 'log'
+UNION ALL SELECT 'rejects', CAST(count(DISTINCT line) AS BIGINT) FROM ev WHERE NOT is_valid
+"""
+
+# Accepted feed edits in the stored edits layout, one row per nonce.
+FEED_EDITS = """
+, fe AS (
+  SELECT DISTINCT ON (nonce) nonce, year, month, day, hour, event_timestamp, id, server_url, server_name,
+         server_script_path, wiki, type, namespace, editor, bot, comment, title, minor, patrolled,
+         {'old': length_old, 'new': length_new} AS length, {'old': revision_old, 'new': revision_new} AS revision
+  FROM ev WHERE is_valid AND type IN ('edit', 'new')
+), we AS (
+  SELECT DISTINCT ON (nonce) nonce, year, month, day, hour, event_timestamp, id, server_url, server_name,
+         server_script_path, wiki, type, namespace, editor, bot, comment, title, minor, patrolled,
+         length, revision
+  FROM wiki_edits
+), late AS (
+  SELECT * FROM fe WHERE nonce NOT IN (SELECT nonce FROM we)
+), merged AS (
+  SELECT * FROM we UNION ALL SELECT * FROM late
+)
+"""
+
+MERGE_INTO_MASTER_SQL = FEED_PARSED + FEED_EDITS + """
+SELECT * FROM merged
+"""
+
+
+def hourly_views_sql(edits: str, hours: str) -> str:
+    """The five hourly views of the ``edits`` relation for the hours of the ``hours`` relation (column h)."""
+    return f"""
+  WITH hrs AS (SELECT h, year(h) AS y, month(h) AS mo, day(h) AS d, hour(h) AS hh FROM ({hours})),
+  e AS (
+    SELECT DISTINCT ON (nonce) * FROM ({edits}) x
+    WHERE ends_with(server_name, 'wikipedia.org')
+      AND make_timestamp(year, month, day, hour, 0, 0) IN (SELECT h FROM hrs)
+  ),
+  agg AS (
+    SELECT year, month, day, hour, count(*) AS a, count(*) FILTER (WHERE minor) AS m,
+           sum(coalesce(length.new, 0) - coalesce(length.old, 0)) AS s
+    FROM e GROUP BY ALL
+  ),
+  filled AS (
+    SELECT CAST(y AS INTEGER) AS year, CAST(mo AS INTEGER) AS month, CAST(d AS INTEGER) AS day,
+           CAST(hh AS INTEGER) AS hour,
+           CAST(coalesce(a, 0) AS BIGINT) AS a, CAST(coalesce(m, 0) AS BIGINT) AS m,
+           CAST(coalesce(s, 0) AS BIGINT) AS s
+    FROM hrs LEFT JOIN agg ON agg.year = y AND agg.month = mo AND agg.day = d AND agg.hour = hh
+  )
+  SELECT 'editors_partial_rankings' AS id, year, month, day, hour, editor AS name, CAST(count(*) AS BIGINT) AS value
+  FROM e GROUP BY ALL
+  UNION ALL SELECT 'idioms_partial_rankings', year, month, day, hour, server_name, CAST(count(*) AS BIGINT)
+  FROM e GROUP BY ALL
+  UNION ALL SELECT 'pages_partial_rankings', year, month, day, hour, title, CAST(count(*) AS BIGINT)
+  FROM e GROUP BY ALL
+  UNION ALL SELECT 'content_pages_partial_rankings', year, month, day, hour, title, CAST(count(*) AS BIGINT)
+  FROM e WHERE namespace = 0 GROUP BY ALL
+  UNION ALL SELECT 'partial_metrics', year, month, day, hour, 'all_edits', a FROM filled
+  UNION ALL SELECT 'partial_metrics', year, month, day, hour, 'minor_edits', m FROM filled
+  UNION ALL SELECT 'partial_metrics', year, month, day, hour, 'sum_length', s FROM filled
+"""
+
+
+def _hour_range(start: str, stop: str) -> str:
+    return f"SELECT h FROM range(TIMESTAMP '{start}', TIMESTAMP '{stop}', INTERVAL 1 HOUR) t(h)"
+
+
+REFRESH_HOURLY_SQL = hourly_views_sql("SELECT * FROM wiki_edits", _hour_range("2026-03-01 00:00:00", "2026-03-28 00:00:00"))
+
+REFRESH_RESUME_SQL = f"""
+WITH ids(id) AS (VALUES ('editors_partial_rankings'), ('idioms_partial_rankings'), ('pages_partial_rankings'),
+                        ('content_pages_partial_rankings'), ('partial_metrics')),
+st AS (
+  SELECT id, max(make_timestamp(year, month, day, hour, 0, 0)) + INTERVAL 1 HOUR AS s
+  FROM view_status GROUP BY id
+),
+earliest AS (SELECT min(make_timestamp(year, month, day, hour, 0, 0)) AS e FROM wiki_edits),
+starts AS (SELECT ids.id, coalesce(st.s, earliest.e) AS s FROM ids LEFT JOIN st USING (id), earliest),
+v AS ({hourly_views_sql(
+    "SELECT * FROM wiki_edits",
+    "SELECT h FROM range((SELECT min(s) FROM starts), TIMESTAMP '2026-03-02 00:00:00', INTERVAL 1 HOUR) t(h)")})
+SELECT v.* FROM v JOIN starts ON v.id = starts.id
+WHERE make_timestamp(v.year, v.month, v.day, v.hour, 0, 0) >= starts.s
+  AND make_timestamp(v.year, v.month, v.day, v.hour, 0, 0) < TIMESTAMP '2026-03-02 00:00:00'
+"""
+
+
+def final_views_sql(hourly: str) -> str:
+    """Final rankings and metrics from an hourly relation ``(id, year..hour, name, value)``."""
+    return f"""
+  WITH hv AS ({hourly}),
+  tot AS (
+    SELECT replace(id, '_partial_rankings', '_final_ranking') AS id, name, sum(value) AS value
+    FROM hv WHERE id <> 'partial_metrics' GROUP BY ALL
+  ),
+  ranked AS (
+    SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY value DESC, encode(name)) - 1 AS BIGINT) AS position,
+           name, CAST(value AS BIGINT) AS value
+    FROM tot
+  ),
+  v(pid, metric) AS (VALUES ('editors_partial_rankings', 'distinct_editors_count'),
+                            ('idioms_partial_rankings', 'distinct_idioms_count'),
+                            ('pages_partial_rankings', 'distinct_pages_count'),
+                            ('content_pages_partial_rankings', 'distinct_content_pages_count'))
+  SELECT * FROM ranked
+  UNION ALL
+  SELECT 'final_metrics', CAST(NULL AS BIGINT), name, CAST(sum(value) AS BIGINT)
+  FROM hv WHERE id = 'partial_metrics' GROUP BY name
+  UNION ALL
+  SELECT 'final_metrics', CAST(NULL AS BIGINT), v.metric,
+         CAST((SELECT count(DISTINCT name) FROM hv WHERE hv.id = v.pid) AS BIGINT)
+  FROM v
+"""
+
+
+STORED_HOURLY = """
+  SELECT id, year, month, day, hour, name, count AS value FROM partial_rankings
+  UNION ALL SELECT 'partial_metrics', year, month, day, hour, name, value FROM partial_metrics
+"""
+
+REFRESH_FINAL_SQL = final_views_sql(STORED_HOURLY)
+
+BATCH_CYCLE_SQL = final_views_sql(
+    STORED_HOURLY + " UNION ALL SELECT * FROM ("
+    + hourly_views_sql("SELECT * FROM wiki_edits", _hour_range("2026-03-01 00:00:00", "2026-03-28 00:00:00"))
+    + ")"
+)
+
+LATE_DATA_REPAIR_SQL = FEED_PARSED + FEED_EDITS + f"""
+, repaired AS (
+  SELECT DISTINCT make_timestamp(year, month, day, hour, 0, 0) AS h FROM late
+  WHERE make_timestamp(year, month, day, hour, 0, 0) < TIMESTAMP '2026-03-28 00:00:00'
+)
+SELECT * FROM ({hourly_views_sql("SELECT * FROM merged", "SELECT h FROM repaired")})
+"""
