@@ -499,3 +499,47 @@ LATE_DATA_REPAIR_SQL = FEED_PARSED + FEED_EDITS + f"""
 )
 SELECT * FROM ({hourly_views_sql("SELECT * FROM merged", "SELECT h FROM repaired")})
 """
+
+STREAM_TO_MASTER_SQL = BACKFILL_MASTER_SQL
+
+KAFKA_CHANGES_SQL = FEED_PARSED + """
+SELECT topic, topic_partition, record_offset, "key", nonce, type,
+       CASE WHEN ts IS NOT NULL THEN event_timestamp END AS event_timestamp
+FROM ev JOIN (SELECT topic, topic_partition, record_offset, "key" FROM feed_records)
+  USING (topic, topic_partition, record_offset)
+"""
+
+LINE_STREAM_CHANGES_SQL = FEED_PARSED + """
+SELECT line, nonce, type, event_timestamp FROM ev
+"""
+
+ARCHIVE_STREAM_SQL = """
+SELECT value AS line FROM feed_records
+"""
+
+# Per 30-second arrival interval: all records and those whose line has minor true.
+INTERVAL_COUNTS = """
+  SELECT to_timestamp(floor(epoch(arrival_ts) / 30) * 30) AS window_start,
+         to_timestamp(floor(epoch(arrival_ts) / 30) * 30 + 30) AS window_end,
+         CAST(count(*) AS BIGINT) AS n_all,
+         CAST(count(*) FILTER (WHERE CASE WHEN json_valid(value) THEN
+                CASE WHEN json_type(value) = 'OBJECT' THEN TRY_CAST(value->>'$.minor' AS BOOLEAN) END END)
+              AS BIGINT) AS n_minor
+  FROM feed_records GROUP BY 1, 2
+"""
+
+STREAM_COUNTERS_SQL = f"""
+SELECT window_start, window_end, 'stream_all_edits' AS name, n_all AS value FROM ({INTERVAL_COUNTS})
+UNION ALL SELECT window_start, window_end, 'stream_minor_edits', n_minor FROM ({INTERVAL_COUNTS})
+"""
+
+LEGACY_STREAM_COUNTERS_SQL = f"""
+SELECT window_start, window_end, 'stream_all_edits' AS name, n_all AS value FROM ({INTERVAL_COUNTS})
+UNION ALL SELECT window_start, window_end, 'stream_minor_edits', n_minor FROM ({INTERVAL_COUNTS}) WHERE n_minor > 0
+"""
+
+SPEED_LAYER_SQL = f"""
+WITH c AS ({INTERVAL_COUNTS}), newest AS (SELECT * FROM c ORDER BY window_end DESC LIMIT 1)
+SELECT 'final_metrics' AS id, 'stream_all_edits' AS name, n_all AS value, window_end AS as_of FROM newest
+UNION ALL SELECT 'final_metrics', 'stream_minor_edits', n_minor, window_end FROM newest
+"""
