@@ -1,7 +1,7 @@
 """The legacy full recompute and its run history.
 
-``legacy_batch`` parses and cleans an archive once, keeps the cleaned rows
-(memory, then disk) and produces the four top-20 lists and the seven
+``legacy_batch`` decodes an archive once, keeps the decoded rows (memory,
+then disk) and produces the four top-20 lists and the seven
 statistics, each written as a two-column report file.  ``metrics_snapshot``
 appends the run's summary, input size, run time and cores to a history
 table.
@@ -34,13 +34,14 @@ def legacy_batch(spark: SparkSession, archive: DataFrame, out_dir: str, k: int =
     Returns ``(report, position, key, count)``; rejected lines are written
     apart to ``out_dir/rejects`` with a reason.
     """
-    accepted, rejected = L.legacy_rows(archive)
-    rows = L.clean(accepted).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = L.decode_archive(archive).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        reports = L.report_rows(rows, k).checkpoint(eager=True)
+        rejected = decoded.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        accepted = decoded.where(F.col("reason").isNull()).select("line_no", *L.LEGACY_COLUMNS)
+        reports = L.report_rows(L.clean(accepted), k).checkpoint(eager=True)
     finally:
-        rows.unpersist()
+        decoded.unpersist()
     for report, header in REPORT_HEADERS:
         export_tsv(
             reports.where(F.col("report") == report), "key", "count", "position", header, f"{out_dir}/{report}"
