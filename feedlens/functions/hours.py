@@ -91,3 +91,40 @@ def hour_start_col() -> Column:
     return F.make_timestamp(
         F.col("year"), F.col("month"), F.col("day"), F.col("hour"), F.lit(0), F.lit(0), F.lit("UTC")
     )
+
+
+def distinct_hour_keys(df: DataFrame) -> list[int]:
+    """The distinct hours of ``df`` as ``yyyymmddhh`` integers.
+
+    The list is bounded by the length of time the rows span (one entry per
+    hour), not by their number; it is used to name exactly the partitions a
+    write or refresh touches.
+    """
+    rows = df.select(hour_key_col().alias("k")).distinct().collect()
+    return sorted(r["k"] for r in rows if r["k"] is not None)
+
+
+def hour_keys_filter(keys: list[int]) -> Column:
+    """Rows whose hour is one of ``keys``, stated on the partition columns.
+
+    The day predicate names only ``year, month, day`` and the hour predicate
+    only the four hour columns, so Spark prunes folders on tables
+    partitioned by date or by hour; the year bounds also reach Parquet
+    statistics on unpartitioned files.
+    """
+    if not keys:
+        return F.lit(False)
+    days = sorted({k // 100 for k in keys})
+    years = [d // 10000 for d in days]
+    return (
+        F.col("year").between(min(years), max(years))
+        & day_key_col().isin(days)
+        & hour_key_col().isin(keys)
+    )
+
+
+def day_keys_filter(keys: list[int]) -> Column:
+    """Rows whose date is the date of one of the ``yyyymmddhh`` ``keys``."""
+    if not keys:
+        return F.lit(False)
+    return day_key_col().isin(sorted({k // 100 for k in keys}))

@@ -102,6 +102,11 @@ def _decode_batch(lines: pd.Series) -> pd.DataFrame:
     return frame
 
 
+# Marked non-deterministic only so the optimizer evaluates it once per line
+# instead of copying it into every filter and projection that reads a field.
+_decode_once = _decode_batch.asNondeterministic()
+
+
 def decode_legacy(line: Column) -> Column:
     """Struct of the decoded legacy row (``reason`` null when the line is readable)."""
-    return _decode_batch(line)
+    return _decode_once(line)

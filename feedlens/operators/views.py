@@ -68,11 +68,13 @@ VIEWS_BY_PARTIAL_ID = {v.partial_id: v for v in RANKING_VIEWS}
 def site_edits(edits: DataFrame, columns: Sequence[str], suffix: str = SITE_SUFFIX) -> DataFrame:
     """Site edits, one row per nonce, with only the columns the caller needs.
 
-    Selecting before ``dropDuplicates`` keeps the shuffle narrow; the
-    de-duplication runs as a partial aggregate, so copies collapse map-side.
+    Master rows that share a nonce are copies of one event, so removing
+    repeated rows of the narrow projection leaves one row per nonce.  The
+    ``distinct`` runs as a hash aggregate with a partial step, so copies
+    collapse map-side even when one event is stored many times.
     """
     cols = list(dict.fromkeys(["nonce", *columns]))
-    return edits.where(site_condition("server_name", suffix)).select(*cols).dropDuplicates(["nonce"])
+    return edits.where(site_condition("server_name", suffix)).select(*cols).distinct()
 
 
 def length_delta(length_col: str = "length") -> Column:
@@ -237,7 +239,7 @@ def custom_hourly_counts(rows: DataFrame, view_id: str, key: Column, where: Colu
     """
     if where is not None:
         rows = rows.where(where)
-    keyed = rows.select("nonce", *H, key.alias("name")).dropDuplicates(["nonce"])
+    keyed = rows.select("nonce", *H, key.alias("name")).distinct()
     return keyed.where(F.col("name").isNotNull()).groupBy(*H, "name").agg(
         F.count(F.lit(1)).alias("count")
     ).select(F.lit(f"{view_id}_partial_rankings").alias("id"), *H, "name", "count")

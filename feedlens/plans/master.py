@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.changes import EDIT_TYPES, LOG_TYPE, parse_changes
+from feedlens.functions.hours import distinct_hour_keys, hour_keys_filter
 from feedlens.operators.projections import LOG_COLUMNS, nest_sizes, with_reason
 from feedlens.plans.store import (
     CHANGES_SCHEMA,
@@ -91,14 +92,17 @@ def merge_edits(spark: SparkSession, lines: DataFrame, store: Store, line_col: s
     accepted, rejected = _accepted_and_rejected(lines, line_col)
     incoming = nest_sizes(accepted.where(F.col("type").isin(*EDIT_TYPES))).select(
         *[f.name for f in EDITS_SCHEMA.fields]
-    )
+    ).checkpoint(eager=True)
     path = store.master("edits")
     stored = scan_table(spark, path, EDITS_SCHEMA, [f.name for f in EDITS_SCHEMA.fields])
-    # A nonce stored in any hour keeps its row; late events land in their own hour.
-    fresh = incoming.join(stored.select("nonce"), "nonce", "left_anti").checkpoint(eager=True)
-    touched = fresh.select(*H).distinct()
-    kept = stored.join(touched, H, "left_semi")
-    merged = kept.unionByName(fresh)
-    overwrite_partitions(merged, path, H)
+    # An event's copies share its hour, so only the incoming hours are read:
+    # a stored nonce keeps its row, and late events land in their own hour.
+    candidates = stored.where(hour_keys_filter(distinct_hour_keys(incoming)))
+    fresh = incoming.join(candidates.select(*H, "nonce"), [*H, "nonce"], "left_anti").checkpoint(eager=True)
+    touched = fresh.select(*H).distinct().checkpoint(eager=True)
+    keys = distinct_hour_keys(touched)
+    if keys:
+        kept = stored.where(hour_keys_filter(keys))
+        overwrite_partitions(kept.unionByName(fresh), path, H)
     append_rejects(spark, rejected, store.rejects)
     return touched

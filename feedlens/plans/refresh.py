@@ -18,7 +18,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.hours import as_utc_hour, hour_key_col, hours_frame
+from feedlens.functions.hours import (
+    as_utc_hour,
+    day_keys_filter,
+    distinct_hour_keys,
+    hour_key_col,
+    hour_keys_filter,
+    hours_frame,
+)
 from feedlens.operators import views as V
 from feedlens.plans.store import D, H, Store, append_status, overwrite_partitions
 
@@ -28,11 +35,12 @@ VIEW_IDS = tuple(v.partial_id for v in V.RANKING_VIEWS) + (V.METRICS_ID,)
 def compute_hourly_views(spark: SparkSession, edits: DataFrame, hours: DataFrame) -> DataFrame:
     """The five hourly views for the given hours: ``(id, year..hour, name, value)``.
 
-    ``hours`` holds one row per whole hour ``(year, month, day, hour)``; it is
-    small (one row per hour) and joined to the edits by the hour columns.
-    Metrics get three rows for every hour, zeros when it has no site edits.
+    ``hours`` holds one row per whole hour ``(year, month, day, hour)``.  The
+    edits are read only for those hours: the hour list (bounded by the span
+    of time refreshed) becomes partition filters on the scan.  Metrics get
+    three rows for every hour, zeros when it has no site edits.
     """
-    scoped = edits.join(F.broadcast(hours), H, "left_semi")
+    scoped = edits.where(hour_keys_filter(distinct_hour_keys(hours)))
     rankings = V.hourly_counts(scoped).select("id", *H, "name", F.col("count").alias("value"))
     values = V.hourly_metric_values(scoped)
     filled = hours.join(values, H, "left").select(
@@ -46,9 +54,8 @@ def compute_hourly_views(spark: SparkSession, edits: DataFrame, hours: DataFrame
 
 def store_hourly_views(spark: SparkSession, rows: DataFrame, hours: DataFrame, store: Store) -> None:
     """Replace the stored rows of ``hours`` with ``rows``; other hours keep theirs."""
-    days = hours.select(*D).distinct()
-    stored = store.read_hourly(spark)
-    carried = stored.join(F.broadcast(days), D, "left_semi").join(F.broadcast(hours), H, "left_anti")
+    stored = store.read_hourly(spark).where(day_keys_filter(distinct_hour_keys(hours)))
+    carried = stored.join(F.broadcast(hours), H, "left_anti")
     overwrite_partitions(carried.unionByName(rows), store.hourly, D, ["id", "hour"])
 
 
@@ -129,9 +136,8 @@ def refresh_resume(
     all_hours = wanted.select(*H).distinct()
     rows = compute_hourly_views(spark, edits, all_hours).join(wanted, ["id", *H], "left_semi").checkpoint(eager=True)
     # Each view's own hours are replaced; hours another view still owns are carried over.
-    days = all_hours.select(*D).distinct()
-    stored = store.read_hourly(spark)
-    carried = stored.join(F.broadcast(days), D, "left_semi").join(wanted, ["id", *H], "left_anti")
+    stored = store.read_hourly(spark).where(day_keys_filter(distinct_hour_keys(all_hours)))
+    carried = stored.join(wanted, ["id", *H], "left_anti")
     overwrite_partitions(carried.unionByName(rows), store.hourly, D, ["id", "hour"])
     append_status(wanted, store.status)
     return rows

@@ -41,6 +41,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from feedlens.functions.hours import distinct_hour_keys, hour_keys_filter
 from feedlens.sources.tables import scan_table
 
 H = ["year", "month", "day", "hour"]
@@ -156,13 +157,17 @@ class Store:
 def append_new_master_rows(spark: SparkSession, rows: DataFrame, path: str, schema: StructType) -> None:
     """Append rows whose ``(hour, nonce)`` the table does not hold yet.
 
-    ``rows`` must already hold one row per nonce.  The anti join names the
-    partition columns, so Spark prunes the stored side to the hours the new
-    rows touch.  Writing is rebalanced by hour: adaptive execution splits a
-    hot hour over several tasks and merges quiet ones.
+    ``rows`` must already hold one row per nonce (cache it: it is read twice).
+    Copies of an event share its hour, so only the hours the new rows touch
+    are read from the stored side, named as partition filters.  Writing is
+    rebalanced by hour: adaptive execution splits a hot hour over several
+    tasks and merges quiet ones.
     """
     columns = [f.name for f in schema.fields]
-    existing = scan_table(spark, path, schema, [*H, "nonce"])
+    keys = distinct_hour_keys(rows)
+    if not keys:
+        return
+    existing = scan_table(spark, path, schema, [*H, "nonce"]).where(hour_keys_filter(keys))
     fresh = rows.select(*columns).join(existing, [*H, "nonce"], "left_anti")
     (
         fresh.hint("rebalance", *H)
