@@ -1,12 +1,13 @@
 """Column expressions that read one JSON change line.
 
-A change line is parsed once into a ``VARIANT`` and every field is taken
-out of it with ``try_variant_get``, so the work stays inside the JVM and
-whole-stage code generation.  Scalars are read leniently: a quoted number
-or boolean counts as its value, and a value that cannot be cast reads as
-missing.  Absent and JSON-null fields both read as SQL null, except where
-a field's presence matters (``length`` for the legacy rows, ``log_params``
-as JSON text).
+A change line is parsed once by ``from_json`` with a fixed schema, inside
+the JVM.  Scalars are read as text and cast with ``try_cast``, so a quoted
+number or boolean counts as its value and a value that cannot be cast
+reads as missing.  Absent and JSON-null fields both read as SQL null,
+except for the fields read as ``VARIANT`` where the JSON type or presence
+matters: ``uuid`` (must be a string), ``length`` and ``revision`` (null
+sides allowed; key presence for the legacy rows) and ``log_params`` (any
+JSON value, kept as JSON text).
 """
 
 from __future__ import annotations
@@ -52,27 +53,35 @@ LOG_REQUIRED = (
 EDIT_TYPES = ("edit", "new")
 LOG_TYPE = "log"
 
-_V = "_v"
+_J = "_j"
+_CORRUPT = "_corrupt"
 
+# Fields read as VARIANT: their JSON type or null-versus-absent matters.
+_VARIANT_FIELDS = ("uuid", "length", "revision", "log_params")
 
-def _variant(path: str, type_: str) -> Column:
-    return F.expr(f"try_variant_get({_V}, '$.{path}', '{type_}')")
+# The read schema: scalars as text (a quoted or unquoted value reads the
+# same and is cast afterwards), the fields above as VARIANT, and a column
+# that receives lines that do not parse.
+_READ_SCHEMA = ", ".join(
+    [f"`{name}` string" for name in EVENT_FIELDS]
+    + [f"`{name}` variant" for name in _VARIANT_FIELDS]
+    + [f"`{_CORRUPT}` string"]
+)
 
 
-def _present(path: str) -> Column:
-    """True when the field exists and is not JSON null."""
-    raw = F.expr(f"try_variant_get({_V}, '$.{path}', 'variant')")
-    return raw.isNotNull() & ~F.expr(f"is_variant_null(try_variant_get({_V}, '$.{path}', 'variant'))")
+def _field(name: str, type_: str) -> Column:
+    text = F.col(f"{_J}.`{name}`")
+    return text if type_ == "string" else F.expr(f"try_cast({_J}.`{name}` as {type_})")
 
 
-def _has_key(path: str) -> Column:
-    """True when the field exists, JSON null included."""
-    return F.expr(f"try_variant_get({_V}, '$.{path}', 'variant')").isNotNull()
+def _side(obj: str, side: str) -> Column:
+    return F.expr(f"try_variant_get({_J}.`{obj}`, '$.{side}', 'bigint')")
 
 
-def _json_text(path: str) -> Column:
-    """JSON text of any value; the text ``null`` for JSON null, SQL null when absent."""
-    return F.expr(f"to_json(try_variant_get({_V}, '$.{path}', 'variant'))")
+def _present(name: str) -> Column:
+    """True when the field exists and is not JSON null."""
+    v = F.col(f"{_J}.`{name}`")
+    return v.isNotNull() & ~F.expr(f"is_variant_null({_J}.`{name}`)")
 
 
 def nonce_of(line: Column, uuid_value: Column) -> Column:
@@ -97,32 +106,39 @@ def parse_changes(df: DataFrame, line_col: str = "value", keep: tuple[str, ...]
     flags ``has_length`` / ``has_revision`` / ``has_length_key``, ``log_params``
     as JSON text, ``event_timestamp`` and the UTC hour parts.
     Nothing is filtered; callers choose with ``is_event`` and ``reject_reason``.
+
+    Each line is parsed once, by ``from_json`` with a fixed schema.
     """
     line = F.col(line_col)
     parsed = df.select(
         *[F.col(c) for c in keep],
         line.alias("line"),
-        F.when(line.rlike(r"^[ \t\r\n]*\{"), F.expr(f"try_parse_json({line_col})")).alias(_V),
+        F.from_json(line, _READ_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias(_J),
+    )
+    is_object = (
+        F.col("line").rlike(r"^[ \t\r\n]*\{")
+        & F.col(_J).isNotNull()
+        & F.col(f"{_J}.{_CORRUPT}").isNull()
     )
     uuid_text = F.when(
-        F.expr(f"schema_of_variant(try_variant_get({_V}, '$.uuid', 'variant'))") == "STRING",
-        F.expr(f"try_variant_get({_V}, '$.uuid', 'string')"),
+        F.expr(f"schema_of_variant({_J}.uuid)") == "STRING",
+        F.expr(f"variant_get({_J}.uuid, '$', 'string')"),
     )
     cols = [F.col(c) for c in keep] + [
         F.col("line"),
-        nonce_of(F.col("line"), uuid_text).alias("nonce"),
+        nonce_of(F.col("line"), F.when(is_object, uuid_text)).alias("nonce"),
     ]
-    cols += [_variant(name, t).alias(name) for name, t in EVENT_FIELDS.items()]
+    cols += [F.when(is_object, _field(name, t)).alias(name) for name, t in EVENT_FIELDS.items()]
     cols += [
-        _variant("length.old", "bigint").alias("length_old"),
-        _variant("length.new", "bigint").alias("length_new"),
-        _variant("revision.old", "bigint").alias("revision_old"),
-        _variant("revision.new", "bigint").alias("revision_new"),
+        _side("length", "old").alias("length_old"),
+        _side("length", "new").alias("length_new"),
+        _side("revision", "old").alias("revision_old"),
+        _side("revision", "new").alias("revision_new"),
         _present("length").alias("has_length"),
         _present("revision").alias("has_revision"),
-        _has_key("length").alias("has_length_key"),
-        _json_text("log_params").alias("log_params"),
-        F.col(_V).isNotNull().alias("is_object"),
+        F.col(f"{_J}.length").isNotNull().alias("has_length_key"),
+        F.expr(f"to_json({_J}.log_params)").alias("log_params"),
+        is_object.alias("is_object"),
     ]
     out = parsed.select(*cols)
     out = out.withColumn("editor", F.col("user"))
@@ -130,7 +146,11 @@ def parse_changes(df: DataFrame, line_col: str = "value", keep: tuple[str, ...]
         "is_event",
         F.col("is_object") & F.col("timestamp").isNotNull() & F.col("type").isNotNull(),
     )
-    return with_event_time(out, "timestamp")
+    out = with_event_time(out, "timestamp")
+    # Fields leave through a one-row ``inline`` so that later filters on them
+    # stay above it: pushed below, each reference would parse the line again
+    # inside the filter, which has no common-subexpression elimination.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def with_event_time(df: DataFrame, seconds_col: str) -> DataFrame:
@@ -190,10 +210,12 @@ def is_minor_line(line_col: str) -> Column:
     Used by the live counters, which count every line and must not drop
     broken ones.
     """
+    parsed = F.from_json(F.col(line_col), "minor string, `_corrupt` string",
+                         {"columnNameOfCorruptRecord": "_corrupt"})
     return F.coalesce(
         F.when(
-            F.col(line_col).rlike(r"^[ \t\r\n]*\{"),
-            F.expr(f"try_variant_get(try_parse_json(`{line_col}`), '$.minor', 'boolean')"),
+            F.col(line_col).rlike(r"^[ \t\r\n]*\{") & parsed["_corrupt"].isNull(),
+            parsed["minor"].try_cast("boolean"),
         ),
         F.lit(False),
     )
