@@ -110,8 +110,15 @@ def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return V.distinct_counts(_rankings(spark, folder))
 
 
-def _final(spark: SparkSession, folder: str, view: V.RankingView) -> DataFrame:
-    return V.final_rankings(_rankings(spark, folder), [view])
+def _final(spark: SparkSession, folder: str, view: V.RankingView, store_dir: str | None = None) -> DataFrame:
+    """Build one final ranking from the stored hourly rows, store it whole and return the stored rows."""
+    from feedlens.plans.refresh import write_final_ranking
+
+    store = _store(spark, "views", store_dir)
+    ranking = V.final_rankings(_rankings(spark, folder), [view]).checkpoint(eager=True)
+    write_final_ranking(ranking, view.final_id, store)
+    stored = store.read_final_rankings(spark).where(F.col("id") == view.final_id)
+    return stored.select("id", "position", "name", F.col("value").alias("count"))
 
 
 def editor_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,11 +141,22 @@ def content_page_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return _final(spark, folder, V.CONTENT_PAGES)
 
 
-def custom_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Log actions on site hosts ranked: the extension point with a caller's key and filter."""
+def custom_ranking(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Log actions on site hosts ranked: the extension point with a caller's key and filter.
+
+    The hourly counts are stored as view ``log_actions_partial_rankings`` and
+    the complete ranking as ``log_actions_final_ranking``.
+    """
+    from feedlens.plans.refresh import store_custom_view
+
+    store = _store(spark, "views", store_dir)
     logs = read_table(spark, folder, "wiki_logs")
-    ensure_utc(spark)
-    return V.custom_ranking(logs, "log_actions", F.col("log_action"), F.col("server_name").endswith("wikipedia.org"))
+    key, where = F.col("log_action"), F.col("server_name").endswith("wikipedia.org")
+    hourly = V.custom_hourly_counts(logs, "log_actions", key, where).checkpoint(eager=True)
+    ranking = V.ranking(V.rollup_counts(hourly).select("name", "count"), "log_actions_final_ranking")
+    store_custom_view(spark, hourly, ranking.checkpoint(eager=True), "log_actions", store)
+    stored = store.read_final_rankings(spark).where(F.col("id") == "log_actions_final_ranking")
+    return stored.select("id", "position", "name", F.col("value").alias("count"))
 
 
 # ---------------------------------------------------------------- feed records

@@ -149,6 +149,36 @@ def _empty_rows(spark: SparkSession) -> DataFrame:
     )
 
 
+def write_final_ranking(rankings: DataFrame, ranking_id: str, store: Store) -> None:
+    """Replace one stored final ranking whole, ordered by position; other rankings stay.
+
+    ``rankings`` holds ``(id, position, name, count)``; only the rows of
+    ``ranking_id`` are written, to that ranking's own folder.  An empty
+    ranking replaces the old one with an empty file.
+    """
+    one = rankings.where(F.col("id") == ranking_id).select("position", "name", F.col("count").alias("value"))
+    (
+        one.repartitionByRange("position").sortWithinPartitions("position")
+        .write.mode("overwrite").parquet(f"{store.final_rankings}/id={ranking_id}")
+    )
+
+
+def store_custom_view(
+    spark: SparkSession, hourly: DataFrame, rankings: DataFrame, view_id: str, store: Store
+) -> None:
+    """Store a caller-defined view: its hourly counts as ``<view_id>_partial_rankings`` and its ranking.
+
+    The hourly rows replace the stored rows of the same view for the dates
+    they cover; rows of other views on those dates are kept.
+    """
+    partial_id = f"{view_id}_partial_rankings"
+    rows = hourly.select("id", *H, "name", F.col("count").cast("bigint").alias("value")).checkpoint(eager=True)
+    days = distinct_hour_keys(rows)
+    stored = store.read_hourly(spark).where(day_keys_filter(days) & (F.col("id") != partial_id))
+    overwrite_partitions(stored.unionByName(rows), store.hourly, D, ["id", "hour"])
+    write_final_ranking(rankings, f"{view_id}_final_ranking", store)
+
+
 def refresh_final(spark: SparkSession, store: Store, run_hour: datetime | str | None = None) -> DataFrame:
     """Rebuild the four final rankings and the final metrics from all stored hourly rows.
 
@@ -162,13 +192,7 @@ def refresh_final(spark: SparkSession, store: Store, run_hour: datetime | str |
     counts = hourly.where(F.col("id") != V.METRICS_ID).select("id", *H, "name", F.col("value").alias("count"))
     rankings = V.final_rankings(counts).checkpoint(eager=True)
     for v in V.RANKING_VIEWS:
-        one = rankings.where(F.col("id") == v.final_id).select(
-            "position", "name", F.col("count").alias("value")
-        )
-        (
-            one.repartitionByRange("position").sortWithinPartitions("position")
-            .write.mode("overwrite").parquet(f"{store.final_rankings}/id={v.final_id}")
-        )
+        write_final_ranking(rankings, v.final_id, store)
     metric_rows = hourly.where(F.col("id") == V.METRICS_ID).select("name", "value")
     metrics = V.total_metrics(metric_rows).unionByName(V.distinct_counts(counts)).checkpoint(eager=True)
     overwrite_partitions(
