@@ -58,8 +58,10 @@ def legacy_rows(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def _json_empty(path: str) -> Column:
-    return F.expr(f"to_json(try_variant_get(_v, '$.{path}', 'variant'))").isin("null", "{}", "[]", '""', "0", "false")
+_LEGACY_JSON_SCHEMA = (
+    "title string, user string, bot string, minor string, server_name string, `timestamp` string, "
+    "length variant, `_corrupt` string"
+)
 
 
 def legacy_rows_from_json(lines: DataFrame, line_col: str = "value") -> DataFrame:
@@ -67,30 +69,28 @@ def legacy_rows_from_json(lines: DataFrame, line_col: str = "value") -> DataFram
 
     A line must be a JSON object with ``title, user, bot, server_name,
     timestamp`` and a ``length`` key; ``minor`` absent or null is false.
+    ``length`` null or empty gives ``-1, -1``; a null side counts 0.
     """
+    j = F.from_json(F.col(line_col), _LEGACY_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     parsed = lines.select(
-        F.when(F.col(line_col).rlike(r"^[ \t\r\n]*\{"), F.expr(f"try_parse_json(`{line_col}`)")).alias("_v")
-    )
-
-    def get(path: str, type_: str) -> Column:
-        return F.expr(f"try_variant_get(_v, '$.{path}', '{type_}')")
-
-    has_length = get("length", "variant").isNotNull()
-    empty = _json_empty("length")
+        F.when(F.col(line_col).rlike(r"^[ \t\r\n]*\{"), j).alias("_j")
+    ).where(F.col("_j").isNotNull() & F.col("_j._corrupt").isNull())
+    length_text = F.expr("to_json(_j.length)")
+    empty = length_text.isin("null", "{}", "[]", '""', "0", "false")
 
     def side(name: str) -> Column:
-        return F.coalesce(get(f"length.{name}", "bigint"), F.lit(0))
+        return F.coalesce(F.expr(f"try_variant_get(_j.length, '$.{name}', 'bigint')"), F.lit(0))
 
     rows = parsed.select(
-        get("title", "string").alias("edited_page"),
-        get("user", "string").alias("editor"),
-        get("bot", "boolean").alias("bot"),
-        F.coalesce(get("minor", "boolean"), F.lit(False)).alias("minor"),
-        get("server_name", "string").alias("server"),
-        get("timestamp", "bigint").alias("timestamp"),
+        F.col("_j.title").alias("edited_page"),
+        F.col("_j.user").alias("editor"),
+        F.col("_j.bot").try_cast("boolean").alias("bot"),
+        F.coalesce(F.col("_j.minor").try_cast("boolean"), F.lit(False)).alias("minor"),
+        F.col("_j.server_name").alias("server"),
+        F.col("_j.timestamp").try_cast("bigint").alias("timestamp"),
         F.when(empty, F.lit(-1)).otherwise(side("old")).cast("bigint").alias("old_length"),
         F.when(empty, F.lit(-1)).otherwise(side("new")).cast("bigint").alias("new_length"),
-        has_length.alias("_has_length"),
+        F.col("_j.length").isNotNull().alias("_has_length"),
     )
     ok = F.col("_has_length")
     for c in ("edited_page", "editor", "bot", "server", "timestamp"):

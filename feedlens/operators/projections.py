@@ -88,3 +88,13 @@ def nest_sizes(edits: DataFrame) -> DataFrame:
         F.struct(F.col("length_old").alias("old"), F.col("length_new").alias("new")).alias("length"),
         F.struct(F.col("revision_old").alias("old"), F.col("revision_new").alias("new")).alias("revision"),
     ).select(*EDIT_MASTER_COLUMNS)
+
+
+def reject_summary(rejected: DataFrame, time_col: str = "arrival_ts") -> DataFrame:
+    """Rejected records counted per reason and arrival hour: ``(hour_start, reason, records)``.
+
+    A watch on producer health: a burst of cut-off lines or of events
+    missing a field shows up as one reason spiking in one hour.
+    """
+    hour = F.date_trunc("hour", F.col(time_col)).alias("hour_start")
+    return rejected.groupBy(hour, "reason").agg(F.count(F.lit(1)).alias("records"))

@@ -530,3 +530,15 @@ def metrics_snapshot(spark: SparkSession, folder: str, history_path: str | None
     ensure_utc(spark)
     path = history_path or new_work_dir(spark, "snapshots")
     return snap(spark, read_table(spark, folder, "legacy_archive"), path)
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected feed records per reason and arrival hour."""
+    from feedlens.functions.changes import parse_changes
+    from feedlens.operators.projections import reject_summary as summary
+    from feedlens.operators.projections import split_rejects as split
+
+    ensure_utc(spark)
+    records = read_table(spark, folder, "feed_records")
+    _, rejected = split(parse_changes(records, "value", keep=("arrival_ts",)))
+    return summary(rejected)

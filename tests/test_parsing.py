@@ -107,3 +107,20 @@ def test_published_messages_carry_the_nonce_as_uuid(spark):
         assert value["uuid"] == key
         assert value["type"] in ("edit", "new")
     assert out["u-1"] == EDIT
+
+
+def test_reject_summary_counts_each_rejected_record(spark):
+    from datetime import datetime
+
+    no_title = dict(EDIT)
+    del no_title["title"]
+    lines = [json.dumps(EDIT), json.dumps(no_title), json.dumps(no_title), "cut {", "cut {"]
+    times = [datetime(2026, 3, 1, 10, m) for m in (0, 1, 2, 3, 59)]
+    df = spark.createDataFrame(list(zip(range(5), lines, times)), "record_offset bigint, value string, arrival_ts timestamp")
+    _, rejected = P.split_rejects(parse_changes(df, "value", keep=("record_offset", "arrival_ts")))
+    got = {(r["reason"], r["records"]) for r in P.reject_summary(rejected).collect()}
+    brute = {}
+    for r in rejected.collect():
+        brute[r["reason"]] = brute.get(r["reason"], 0) + 1
+    assert got == set(brute.items())
+    assert sum(n for _, n in got) == 4
