@@ -27,7 +27,7 @@ from feedlens.functions.hours import (
     hours_frame,
 )
 from feedlens.operators import views as V
-from feedlens.plans.store import D, H, Store, append_status, overwrite_partitions
+from feedlens.plans.store import D, H, Store, append_status, overwrite_partitions, upsert_metrics
 
 VIEW_IDS = tuple(v.partial_id for v in V.RANKING_VIEWS) + (V.METRICS_ID,)
 
@@ -195,10 +195,7 @@ def refresh_final(spark: SparkSession, store: Store, run_hour: datetime | str |
         write_final_ranking(rankings, v.final_id, store)
     metric_rows = hourly.where(F.col("id") == V.METRICS_ID).select("name", "value")
     metrics = V.total_metrics(metric_rows).unionByName(V.distinct_counts(counts)).checkpoint(eager=True)
-    overwrite_partitions(
-        metrics.select("id", "value", F.lit(None).cast("timestamp").alias("as_of"), "name"),
-        store.final_metrics, ["name"],
-    )
+    upsert_metrics(metrics.withColumn("as_of", F.lit(None).cast("timestamp")), store.final_metrics)
     run = as_utc_hour(run_hour) if run_hour is not None else default_stop()
     final_ids = [v.final_id for v in V.RANKING_VIEWS] + [V.FINAL_METRICS_ID]
     status = spark.createDataFrame(

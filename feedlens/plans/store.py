@@ -201,3 +201,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
 def append_status(rows: DataFrame, path: str) -> None:
     rows.select("id", *H).write.mode("append").parquet(path)
+
+
+def upsert_metrics(rows: DataFrame, path: str) -> None:
+    """Replace the final metrics named in ``rows`` ``(id, name, value, as_of)``; others stay.
+
+    Totals, distinct counts and live counters share the table; each writer
+    replaces only the names it computes.
+    """
+    out = rows.select("id", F.col("value").cast("bigint").alias("value"),
+                      F.col("as_of").cast("timestamp").alias("as_of"), "name")
+    overwrite_partitions(out, path, ["name"])

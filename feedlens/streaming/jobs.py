@@ -24,7 +24,7 @@ from feedlens.functions.changes import is_minor_line
 from feedlens.operators.reports import LIVE_ALL, LIVE_INTERVAL_SECONDS, LIVE_MINOR
 from feedlens.operators.views import FINAL_METRICS_ID
 from feedlens.plans.master import import_changes
-from feedlens.plans.store import Store
+from feedlens.plans.store import Store, upsert_metrics
 
 DEFAULT_WATERMARK = "10 minutes"
 
@@ -160,10 +160,7 @@ def upsert_latest_counters(spark: SparkSession, counts: DataFrame, store: Store)
         ],
         "id string, value bigint, as_of timestamp, name string",
     )
-    (
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("name").parquet(store.final_metrics)
-    )
+    upsert_metrics(rows, store.final_metrics)
 
 
 def speed_layer(
