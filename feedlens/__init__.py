@@ -21,6 +21,6 @@ Packages:
 ``streaming``  streaming sources and the live jobs.
 """
 
-from feedlens.session import ensure_utc
+from feedlens.session import configure_for_scale, ensure_utc
 
-__all__ = ["ensure_utc"]
+__all__ = ["configure_for_scale", "ensure_utc"]

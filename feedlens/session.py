@@ -31,3 +31,29 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if opt.isDefined():
         return opt.get()
     return None
+
+
+def configure_for_scale(spark: SparkSession, total_cores: int, shuffle_partition_mb: int = 256) -> SparkSession:
+    """Session settings for large inputs on a cluster with ``total_cores`` executor cores.
+
+    * adaptive execution re-plans at run time: it coalesces small shuffle
+      partitions towards ``shuffle_partition_mb``, splits skewed join
+      partitions and splits hot partitions of rebalanced writes;
+    * the initial shuffle width is three tasks per core, so the largest
+      shuffles start with partitions that fit in executor memory and
+      adaptive execution only has to merge;
+    * file scans cut splits of ``shuffle_partition_mb`` as well.
+    """
+    size = f"{shuffle_partition_mb}m"
+    for key, value in {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(1, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.session.timeZone": "UTC",
+    }.items():
+        spark.conf.set(key, value)
+    return spark

@@ -127,3 +127,13 @@ def test_hourly_leaders_respect_k_and_threshold(spark):
     assert top == [("a", 3), ("b", 3)]
     assert [r["name"] for r in V.hourly_leaders(hourly, 10, 2).collect()] != []
     assert {r["name"] for r in V.hourly_leaders(hourly, 10, 2).collect()} == {"a", "b", "c"}
+
+
+def test_scale_settings_apply(spark):
+    from feedlens import configure_for_scale
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    configure_for_scale(spark, 2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "6"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
