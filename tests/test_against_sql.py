@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedlens.plans import jobs
-from feedlens.plans import reference_sql as sql
+from feedlens.plans import sql_statements as sql
 from tests.conftest import duck_for
 from tests.helpers import bag
 

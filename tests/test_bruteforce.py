@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedlens.plans import jobs
-from feedlens.plans import reference_sql as sql
+from feedlens.plans import sql_statements as sql
 from tests.conftest import duck_for
 
 FOLDERS = ["sf0.001", "odd"]
