@@ -49,12 +49,13 @@ def import_changes(spark: SparkSession, lines: DataFrame, store: Store, line_col
     accepted, rejected = _accepted_and_rejected(lines, line_col)
     accepted = accepted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        keys = distinct_hour_keys(accepted)
         changes = accepted.select("nonce", "event_timestamp", "type", F.col("line").alias("content"), *H)
-        append_new_master_rows(spark, changes, store.master("changes"), CHANGES_SCHEMA)
+        append_new_master_rows(spark, changes, store.master("changes"), CHANGES_SCHEMA, keys)
         edits = nest_sizes(accepted.where(F.col("type").isin(*EDIT_TYPES)))
-        append_new_master_rows(spark, edits, store.master("edits"), EDITS_SCHEMA)
+        append_new_master_rows(spark, edits, store.master("edits"), EDITS_SCHEMA, keys)
         logs = accepted.where(F.col("type") == LOG_TYPE).select(*LOG_COLUMNS)
-        append_new_master_rows(spark, logs, store.master("logs"), LOGS_SCHEMA)
+        append_new_master_rows(spark, logs, store.master("logs"), LOGS_SCHEMA, keys)
         append_rejects(spark, rejected, store.rejects)
     finally:
         accepted.unpersist()
@@ -78,7 +79,11 @@ def table_sizes(spark: SparkSession, store: Store) -> DataFrame:
 def load_edits_master(spark: SparkSession, edits: DataFrame, store: Store) -> None:
     """Store an existing edits master table (any layout) in the hour-partitioned store."""
     rows = edits.select(*[f.name for f in EDITS_SCHEMA.fields]).dropDuplicates(["nonce"])
-    append_new_master_rows(spark, rows, store.master("edits"), EDITS_SCHEMA)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_new_master_rows(spark, rows, store.master("edits"), EDITS_SCHEMA)
+    finally:
+        rows.unpersist()
 
 
 def merge_edits(spark: SparkSession, lines: DataFrame, store: Store, line_col: str = "value") -> DataFrame:

@@ -154,17 +154,20 @@ class Store:
         return scan_table(spark, self.status, STATUS_SCHEMA)
 
 
-def append_new_master_rows(spark: SparkSession, rows: DataFrame, path: str, schema: StructType) -> None:
+def append_new_master_rows(
+    spark: SparkSession, rows: DataFrame, path: str, schema: StructType, hour_keys: list[int] | None = None
+) -> None:
     """Append rows whose ``(hour, nonce)`` the table does not hold yet.
 
     ``rows`` must already hold one row per nonce (cache it: it is read twice).
     Copies of an event share its hour, so only the hours the new rows touch
     are read from the stored side, named as partition filters.  Writing is
     rebalanced by hour: adaptive execution splits a hot hour over several
-    tasks and merges quiet ones.
+    tasks and merges quiet ones.  ``hour_keys`` may name a superset of the
+    rows' hours when the caller knows them already.
     """
     columns = [f.name for f in schema.fields]
-    keys = distinct_hour_keys(rows)
+    keys = hour_keys if hour_keys is not None else distinct_hour_keys(rows)
     if not keys:
         return
     existing = scan_table(spark, path, schema, [*H, "nonce"]).where(hour_keys_filter(keys))
