@@ -218,7 +218,7 @@ def load_hourly_views(spark: SparkSession, rankings: DataFrame, metrics: DataFra
         metrics.select(F.lit(V.METRICS_ID).alias("id"), *H, "name", F.col("value").cast("bigint"))
     )
     (
-        rows.select("id", "hour", "name", "value", *D).repartition(*D).sortWithinPartitions("id", "hour")
+        rows.select("id", "hour", "name", "value", *D).hint("rebalance", *D).sortWithinPartitions("id", "hour")
         .write.mode("append").partitionBy(*D).parquet(store.hourly)
     )
 

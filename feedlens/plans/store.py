@@ -190,8 +190,13 @@ def append_rejects(spark: SparkSession, rejected: DataFrame, path: str) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = ()) -> None:
-    """Replace exactly the partitions ``df`` has rows for; other partitions stay."""
-    out = df.repartition(*partition_cols)
+    """Replace exactly the partitions ``df`` has rows for; other partitions stay.
+
+    Rows are rebalanced by the partition columns: each folder is written by
+    few tasks, and adaptive execution splits a folder holding a large share
+    of the rows over several tasks instead of one.
+    """
+    out = df.hint("rebalance", *partition_cols)
     if sort_cols:
         out = out.sortWithinPartitions(*sort_cols)
     (

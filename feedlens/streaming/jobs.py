@@ -97,7 +97,7 @@ def write_interval_folders(rows: DataFrame, path: str) -> None:
             F.date_format("window_end", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("window_end"),
             "name", "value", "window",
         )
-        .repartition("window")
+        .hint("rebalance", "window")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("sep", "\t")
