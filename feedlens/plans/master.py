@@ -32,9 +32,21 @@ from feedlens.sources.tables import scan_table
 MASTER_TABLES = ("changes", "edits", "logs", "rejects")
 
 
-def _accepted_and_rejected(lines: DataFrame, line_col: str) -> tuple[DataFrame, DataFrame]:
+def _parsed_once(lines: DataFrame, line_col: str) -> DataFrame:
+    """Parsed lines, one row per accepted event and one per distinct rejected line.
+
+    A single de-duplication (one shuffle) serves both: accepted rows are keyed
+    by nonce, rejected rows by a hash of their text.
+    """
     parsed = with_reason(parse_changes(lines, line_col))
-    accepted = parsed.where(F.col("reason").isNull()).dropDuplicates(["nonce"])
+    key = F.when(F.col("reason").isNull(), F.concat(F.lit("a:"), F.col("nonce"))).otherwise(
+        F.concat(F.lit("r:"), F.sha2(F.col("line"), 256))
+    )
+    return parsed.withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
+
+
+def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    accepted = parsed.where(F.col("reason").isNull())
     rejected = parsed.where(F.col("reason").isNotNull()).select("line", "reason")
     return accepted, rejected
 
@@ -42,12 +54,12 @@ def _accepted_and_rejected(lines: DataFrame, line_col: str) -> tuple[DataFrame,
 def import_changes(spark: SparkSession, lines: DataFrame, store: Store, line_col: str = "value") -> None:
     """Store change lines in the master tables; rejected lines go to ``rejects``.
 
-    The accepted events are de-duplicated by nonce once and kept
-    (memory, then disk) while the three tables are written from them, so
-    the lines are parsed and shuffled a single time.
+    The lines are parsed and de-duplicated once and kept (memory, then
+    disk) while the three tables and the rejects are written from them, so
+    each line is parsed and shuffled a single time.
     """
-    accepted, rejected = _accepted_and_rejected(lines, line_col)
-    accepted = accepted.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = _parsed_once(lines, line_col).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, rejected = _split(parsed)
     try:
         keys = distinct_hour_keys(accepted)
         changes = accepted.select("nonce", "event_timestamp", "type", F.col("line").alias("content"), *H)
@@ -58,7 +70,7 @@ def import_changes(spark: SparkSession, lines: DataFrame, store: Store, line_col
         append_new_master_rows(spark, logs, store.master("logs"), LOGS_SCHEMA, keys)
         append_rejects(spark, rejected, store.rejects)
     finally:
-        accepted.unpersist()
+        parsed.unpersist()
 
 
 def table_sizes(spark: SparkSession, store: Store) -> DataFrame:
@@ -94,7 +106,8 @@ def merge_edits(spark: SparkSession, lines: DataFrame, store: Store, line_col: s
     stored already keeps its row; rejected lines go to ``rejects``.
     Returns the hours that gained rows, ``(year, month, day, hour)``.
     """
-    accepted, rejected = _accepted_and_rejected(lines, line_col)
+    parsed = _parsed_once(lines, line_col).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, rejected = _split(parsed)
     incoming = nest_sizes(accepted.where(F.col("type").isin(*EDIT_TYPES))).select(
         *[f.name for f in EDITS_SCHEMA.fields]
     ).checkpoint(eager=True)
@@ -110,4 +123,5 @@ def merge_edits(spark: SparkSession, lines: DataFrame, store: Store, line_col: s
         kept = stored.where(hour_keys_filter(keys))
         overwrite_partitions(kept.unionByName(fresh), path, H)
     append_rejects(spark, rejected, store.rejects)
+    parsed.unpersist()
     return touched
