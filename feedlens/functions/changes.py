@@ -146,11 +146,17 @@ def parse_changes(df: DataFrame, line_col: str = "value", keep: tuple[str, ...]
         "is_event",
         F.col("is_object") & F.col("timestamp").isNotNull() & F.col("type").isNotNull(),
     )
-    out = with_event_time(out, "timestamp")
-    # Fields leave through a one-row ``inline`` so that later filters on them
-    # stay above it: pushed below, each reference would parse the line again
-    # inside the filter, which has no common-subexpression elimination.
-    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
+    return fields_barrier(with_event_time(out, "timestamp"))
+
+
+def fields_barrier(df: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row ``inline``.
+
+    Later filters on parsed fields stay above it.  Pushed below, each
+    reference to a field would parse the line again inside the filter,
+    which has no common-subexpression elimination.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def with_event_time(df: DataFrame, seconds_col: str) -> DataFrame:

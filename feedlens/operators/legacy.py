@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.changes import fields_barrier
 from feedlens.functions.legacy_literal import decode_legacy
 from feedlens.operators.filters import (
     LEGACY_NAMESPACE_PREFIXES,
@@ -72,9 +73,8 @@ def legacy_rows_from_json(lines: DataFrame, line_col: str = "value") -> DataFram
     ``length`` null or empty gives ``-1, -1``; a null side counts 0.
     """
     j = F.from_json(F.col(line_col), _LEGACY_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = lines.select(
-        F.when(F.col(line_col).rlike(r"^[ \t\r\n]*\{"), j).alias("_j")
-    ).where(F.col("_j").isNotNull() & F.col("_j._corrupt").isNull())
+    parsed = fields_barrier(lines.select(F.when(F.col(line_col).rlike(r"^[ \t\r\n]*\{"), j).alias("_j")))
+    parsed = parsed.where(F.col("_j").isNotNull() & F.col("_j._corrupt").isNull())
     length_text = F.expr("to_json(_j.length)")
     empty = length_text.isin("null", "{}", "[]", '""', "0", "false")
 
