@@ -13,22 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import views as V
-from feedlens.session import ensure_utc
+from feedlens.session import ensure_session
 from feedlens.sources.tables import read_table
 
 
 def _edits(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_utc(spark)
+    ensure_session(spark)
     return read_table(spark, folder, "wiki_edits")
 
 
 def _rankings(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_utc(spark)
+    ensure_session(spark)
     return read_table(spark, folder, "partial_rankings")
 
 
 def _metrics(spark: SparkSession, folder: str) -> DataFrame:
-    ensure_utc(spark)
+    ensure_session(spark)
     return read_table(spark, folder, "partial_metrics")
 
 
@@ -164,7 +164,7 @@ def custom_ranking(spark: SparkSession, folder: str, store_dir: str | None = Non
 def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
     from feedlens.functions.changes import parse_changes
 
-    ensure_utc(spark)
+    ensure_session(spark)
     records = read_table(spark, folder, "feed_records")
     return parse_changes(records, "value", keep=("topic", "topic_partition", "record_offset"))
 
@@ -302,7 +302,7 @@ def merge_count_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Map-valued count snapshots merged into one total per view and name."""
     from feedlens.operators.snapshots import merge_count_maps as merge
 
-    ensure_utc(spark)
+    ensure_session(spark)
     return merge(read_table(spark, folder, "count_snapshots"))
 
 
@@ -311,7 +311,7 @@ def merge_count_maps(spark: SparkSession, folder: str) -> DataFrame:
 def _legacy(spark: SparkSession, folder: str) -> DataFrame:
     from feedlens.operators import legacy as L
 
-    ensure_utc(spark)
+    ensure_session(spark)
     accepted, _ = L.legacy_rows(read_table(spark, folder, "legacy_archive"))
     return L.clean(accepted)
 
@@ -320,7 +320,7 @@ def project_legacy_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy archive's Python-literal lines as flat legacy edit rows."""
     from feedlens.operators import legacy as L
 
-    ensure_utc(spark)
+    ensure_session(spark)
     accepted, _ = L.legacy_rows(read_table(spark, folder, "legacy_archive"))
     return accepted
 
@@ -362,7 +362,7 @@ def legacy_summary_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The seven legacy statistics computed from JSON change lines."""
     from feedlens.operators import legacy as L
 
-    ensure_utc(spark)
+    ensure_session(spark)
     rows = L.legacy_rows_from_json(read_table(spark, folder, "feed_records"), "value")
     return L.summary(L.clean(rows))
 
@@ -400,7 +400,7 @@ def _store(spark: SparkSession, label: str, store_dir: str | None):
     from feedlens.plans.store import Store
     from feedlens.sources.tables import new_work_dir
 
-    ensure_utc(spark)
+    ensure_session(spark)
     return Store(store_dir or new_work_dir(spark, label))
 
 
@@ -518,7 +518,7 @@ def legacy_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -
     from feedlens.plans.legacy_batch import legacy_batch as run
     from feedlens.sources.tables import new_work_dir
 
-    ensure_utc(spark)
+    ensure_session(spark)
     return run(spark, read_table(spark, folder, "legacy_archive"), out_dir or new_work_dir(spark, "legacy"))
 
 
@@ -527,7 +527,7 @@ def metrics_snapshot(spark: SparkSession, folder: str, history_path: str | None
     from feedlens.plans.legacy_batch import metrics_snapshot as snap
     from feedlens.sources.tables import new_work_dir
 
-    ensure_utc(spark)
+    ensure_session(spark)
     path = history_path or new_work_dir(spark, "snapshots")
     return snap(spark, read_table(spark, folder, "legacy_archive"), path)
 
@@ -538,7 +538,7 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     from feedlens.operators.projections import reject_summary as summary
     from feedlens.operators.projections import split_rejects as split
 
-    ensure_utc(spark)
+    ensure_session(spark)
     records = read_table(spark, folder, "feed_records")
     _, rejected = split(parse_changes(records, "value", keep=("arrival_ts",)))
     return summary(rejected)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -57,3 +59,20 @@ def configure_for_scale(spark: SparkSession, total_cores: int, shuffle_partition
     }.items():
         spark.conf.set(key, value)
     return spark
+
+
+def ensure_session(spark: SparkSession) -> SparkSession:
+    """UTC, and a checkpoint folder for jobs that cut lineage or keep tables.
+
+    The folder named by the session (``spark.checkpoint.dir``) is used as
+    is.  Only a local session without one gets a fresh scratch folder of its
+    own; on a cluster a missing setting is an error, because a machine-local
+    folder would not survive the loss of an executor.
+    """
+    ensure_utc(spark)
+    if checkpoint_root(spark):
+        return spark
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return spark
