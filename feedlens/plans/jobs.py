@@ -67,6 +67,12 @@ def hourly_leaders(spark: SparkSession, folder: str, k: int = 3, min_count: int
     return V.hourly_leaders(hourly, k, min_count)
 
 
+def hourly_host_leaders(spark: SparkSession, folder: str, k: int = 3, min_count: int = 2) -> DataFrame:
+    """The ``k`` busiest language editions (hosts) of each hour with at least ``min_count`` edits."""
+    hourly = V.hourly_view(_edits(spark, folder), V.IDIOMS)
+    return V.hourly_leaders(hourly, k, min_count)
+
+
 def scan_hour_range(
     spark: SparkSession,
     folder: str,

@@ -66,6 +66,18 @@ WITH c AS (
 SELECT year, month, day, hour, name, count FROM r WHERE rn <= 3 AND count >= 2
 """
 
+HOURLY_HOST_LEADERS_SQL = f"""
+WITH c AS (
+  SELECT year, month, day, hour, server_name AS name, CAST(count(DISTINCT nonce) AS BIGINT) AS count
+  FROM ({SITE_EDITS}) GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY year, month, day, hour
+                               ORDER BY count DESC, encode(name)) AS rn
+  FROM c
+)
+SELECT year, month, day, hour, name, count FROM r WHERE rn <= 3 AND count >= 2
+"""
+
 SCAN_HOUR_RANGE_SQL = """
 SELECT nonce, year, month, day, hour, editor, server_name, title, minor
 FROM wiki_edits

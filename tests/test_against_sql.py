@@ -17,6 +17,7 @@ CASES = [
     ("hourly_content_page_counts", jobs.hourly_content_page_counts, sql.HOURLY_CONTENT_PAGE_COUNTS_SQL),
     ("hourly_metrics", jobs.hourly_metrics, sql.HOURLY_METRICS_SQL),
     ("hourly_leaders", jobs.hourly_leaders, sql.HOURLY_LEADERS_SQL),
+    ("hourly_host_leaders", jobs.hourly_host_leaders, sql.HOURLY_HOST_LEADERS_SQL),
     ("direct_counts", jobs.direct_counts, sql.DIRECT_COUNTS_SQL),
     ("assign_positions", jobs.assign_positions, sql.ASSIGN_POSITIONS_SQL),
     ("rollup_counts", jobs.rollup_counts, sql.ROLLUP_COUNTS_SQL),
