@@ -12,9 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.changes import parse_changes
+from feedlens.operators import facts, projections, reports, snapshots
+from feedlens.operators import legacy as L
 from feedlens.operators import views as V
+from feedlens.operators.ranking import assign_positions as number_positions
+from feedlens.plans import legacy_batch as legacy_plans
+from feedlens.plans import master, refresh
+from feedlens.plans.store import Store, append_status
 from feedlens.session import ensure_session
-from feedlens.sources.tables import read_table
+from feedlens.sources import tables
+from feedlens.sources.tables import new_work_dir, read_table
+from feedlens.streaming.publish import keyed_messages
 
 
 def _edits(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,9 +90,7 @@ def scan_hour_range(
     columns: tuple[str, ...] = ("nonce", "year", "month", "day", "hour", "editor", "server_name", "title", "minor"),
 ) -> DataFrame:
     """Chosen columns of the edits master for a range of whole UTC hours, rows as stored."""
-    from feedlens.sources.tables import scan_hour_range as scan
-
-    return scan(_edits(spark, folder), start, stop, columns)
+    return tables.scan_hour_range(_edits(spark, folder), start, stop, columns)
 
 
 def direct_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +101,7 @@ def direct_counts(spark: SparkSession, folder: str) -> DataFrame:
 def assign_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every title numbered by its all-time site edit count into one global ranking."""
     counts = V.direct_counts(_edits(spark, folder), "title")
-    from feedlens.operators.ranking import assign_positions as number
-
-    return number(counts, "count", "name").select("position", "name", "count")
+    return number_positions(counts, "count", "name").select("position", "name", "count")
 
 
 # ---------------------------------------------------------------- final views
@@ -118,11 +123,9 @@ def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _final(spark: SparkSession, folder: str, view: V.RankingView, store_dir: str | None = None) -> DataFrame:
     """Build one final ranking from the stored hourly rows, store it whole and return the stored rows."""
-    from feedlens.plans.refresh import write_final_ranking
-
     store = _store(spark, "views", store_dir)
     ranking = V.final_rankings(_rankings(spark, folder), [view]).checkpoint(eager=True)
-    write_final_ranking(ranking, view.final_id, store)
+    refresh.write_final_ranking(ranking, view.final_id, store)
     stored = store.read_final_rankings(spark).where(F.col("id") == view.final_id)
     return stored.select("id", "position", "name", F.col("value").alias("count"))
 
@@ -153,14 +156,12 @@ def custom_ranking(spark: SparkSession, folder: str, store_dir: str | None = Non
     The hourly counts are stored as view ``log_actions_partial_rankings`` and
     the complete ranking as ``log_actions_final_ranking``.
     """
-    from feedlens.plans.refresh import store_custom_view
-
     store = _store(spark, "views", store_dir)
     logs = read_table(spark, folder, "wiki_logs")
     key, where = F.col("log_action"), F.col("server_name").endswith("wikipedia.org")
     hourly = V.custom_hourly_counts(logs, "log_actions", key, where).checkpoint(eager=True)
     ranking = V.ranking(V.rollup_counts(hourly).select("name", "count"), "log_actions_final_ranking")
-    store_custom_view(spark, hourly, ranking.checkpoint(eager=True), "log_actions", store)
+    refresh.store_custom_view(spark, hourly, ranking.checkpoint(eager=True), "log_actions", store)
     stored = store.read_final_rankings(spark).where(F.col("id") == "log_actions_final_ranking")
     return stored.select("id", "position", "name", F.col("value").alias("count"))
 
@@ -168,8 +169,6 @@ def custom_ranking(spark: SparkSession, folder: str, store_dir: str | None = Non
 # ---------------------------------------------------------------- feed records
 
 def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    from feedlens.functions.changes import parse_changes
-
     ensure_session(spark)
     records = read_table(spark, folder, "feed_records")
     return parse_changes(records, "value", keep=("topic", "topic_partition", "record_offset"))
@@ -177,38 +176,27 @@ def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_nonce(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed record with the identity of the event it carries."""
-    from feedlens.operators.projections import assign_nonce as nonce
-
-    return nonce(_parsed_feed(spark, folder))
+    return projections.assign_nonce(_parsed_feed(spark, folder))
 
 
 def project_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed event of any type as nonce, event hour, time, type and raw text."""
-    from feedlens.operators.projections import project_changes as changes
-
-    return changes(_parsed_feed(spark, folder))
+    return projections.project_changes(_parsed_feed(spark, folder))
 
 
 def project_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's valid edit and new events as typed edit rows with flat sizes."""
-    from feedlens.operators.projections import project_edits as edits
-
-    return edits(_parsed_feed(spark, folder))
+    return projections.project_edits(_parsed_feed(spark, folder))
 
 
 def project_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's valid log events as typed log rows, parameters as JSON text."""
-    from feedlens.operators.projections import project_logs as logs
-
-    return logs(_parsed_feed(spark, folder))
+    return projections.project_logs(_parsed_feed(spark, folder))
 
 
 def split_rejects(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
     """Feed records that cannot be stored, with a reason, written to their own table."""
-    from feedlens.operators.projections import split_rejects as split
-    from feedlens.sources.tables import new_work_dir
-
-    _, rejected = split(_parsed_feed(spark, folder))
+    _, rejected = projections.split_rejects(_parsed_feed(spark, folder))
     path = rejects_dir or new_work_dir(spark, "rejects")
     rejected.select("topic", "topic_partition", "record_offset", "reason", "line").write.mode(
         "append"
@@ -218,105 +206,76 @@ def split_rejects(spark: SparkSession, folder: str, rejects_dir: str | None = No
 
 def flatten_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed event as one wide flat change record."""
-    from feedlens.operators.facts import flatten_changes as flat
-
-    return flat(_parsed_feed(spark, folder))
+    return facts.flatten_changes(_parsed_feed(spark, folder))
 
 
 def entity_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Timestamped user, page and server property facts from the feed."""
-    from feedlens.operators.facts import entity_properties as props
-
-    return props(_parsed_feed(spark, folder))
+    return facts.entity_properties(_parsed_feed(spark, folder))
 
 
 def activity_edges(spark: SparkSession, folder: str) -> DataFrame:
     """One edit, log or external activity edge per feed event."""
-    from feedlens.operators.facts import activity_edges as edges
-
-    return edges(_parsed_feed(spark, folder))
+    return facts.activity_edges(_parsed_feed(spark, folder))
 
 
 def publish_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed messages the feed publishes: one per distinct event, uuid inside."""
-    from feedlens.streaming.publish import keyed_messages
-
     return keyed_messages(_parsed_feed(spark, folder))
 
 
 def top_content_pages(spark: SparkSession, folder: str, size: int = 20) -> DataFrame:
     """The most edited content pages of the feed, straight from raw records."""
-    from feedlens.operators.reports import top_content_pages_from_feed
-
-    return top_content_pages_from_feed(_parsed_feed(spark, folder), size)
+    return reports.top_content_pages_from_feed(_parsed_feed(spark, folder), size)
 
 
 # ---------------------------------------------------------------- reports
 
 def _live(spark: SparkSession, folder: str) -> DataFrame:
-    from feedlens.operators.reports import latest_live_counters
-
-    return latest_live_counters(read_table(spark, folder, "feed_records"), "arrival_ts", "value")
+    return reports.latest_live_counters(read_table(spark, folder, "feed_records"), "arrival_ts", "value")
 
 
 def _final_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    from feedlens.operators.reports import final_metrics
-
-    return final_metrics(_rankings(spark, folder), _metrics(spark, folder))
+    return reports.final_metrics(_rankings(spark, folder), _metrics(spark, folder))
 
 
 def statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Batch totals, distinct counts and the newest live counters as key and value text."""
-    from feedlens.operators.reports import statistics as stats
-
-    return stats(_final_metrics(spark, folder), _live(spark, folder))
+    return reports.statistics(_final_metrics(spark, folder), _live(spark, folder))
 
 
 def derived_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's ratios from the final metrics and the legacy observation origin."""
-    from feedlens.operators import legacy as L
-    from feedlens.operators.reports import derived_statistics as derived
-
     accepted, _ = L.legacy_rows(read_table(spark, folder, "legacy_archive"))
     origin = L.clean(accepted).agg(F.min("timestamp").alias("origin"))
-    return derived(_final_metrics(spark, folder), origin)
+    return reports.derived_statistics(_final_metrics(spark, folder), origin)
 
 
 def edit_kind_split(spark: SparkSession, folder: str) -> DataFrame:
     """Total edits split into major and minor."""
-    from feedlens.operators.reports import edit_kind_split as split
-
-    return split(V.total_metrics(_metrics(spark, folder)))
+    return reports.edit_kind_split(V.total_metrics(_metrics(spark, folder)))
 
 
 def top_n(spark: SparkSession, folder: str, view: str = "pages", size: int = 20,
           content_only: bool = True) -> DataFrame:
     """The first positions of a ranking as key and value text (content pages by default)."""
-    from feedlens.operators.reports import top_n_from_hourly
-
-    return top_n_from_hourly(_rankings(spark, folder), view, size, content_only)
+    return reports.top_n_from_hourly(_rankings(spark, folder), view, size, content_only)
 
 
 def dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     """Everything the dashboard shows: statistics and four top-20 lists."""
-    from feedlens.operators.reports import dashboard_views as dash
-
-    return dash(_rankings(spark, folder), _final_metrics(spark, folder), _live(spark, folder))
+    return reports.dashboard_views(_rankings(spark, folder), _final_metrics(spark, folder), _live(spark, folder))
 
 
 def merge_count_maps(spark: SparkSession, folder: str) -> DataFrame:
     """Map-valued count snapshots merged into one total per view and name."""
-    from feedlens.operators.snapshots import merge_count_maps as merge
-
     ensure_session(spark)
-    return merge(read_table(spark, folder, "count_snapshots"))
+    return snapshots.merge_count_maps(read_table(spark, folder, "count_snapshots"))
 
 
 # ---------------------------------------------------------------- legacy reports
 
 def _legacy(spark: SparkSession, folder: str) -> DataFrame:
-    from feedlens.operators import legacy as L
-
     ensure_session(spark)
     accepted, _ = L.legacy_rows(read_table(spark, folder, "legacy_archive"))
     return L.clean(accepted)
@@ -324,8 +283,6 @@ def _legacy(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_legacy_edits(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy archive's Python-literal lines as flat legacy edit rows."""
-    from feedlens.operators import legacy as L
-
     ensure_session(spark)
     accepted, _ = L.legacy_rows(read_table(spark, folder, "legacy_archive"))
     return accepted
@@ -333,22 +290,16 @@ def project_legacy_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_edit_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Human site edits of the legacy archive and how many are minor."""
-    from feedlens.operators import legacy as L
-
     return L.summary_wide(_legacy(spark, folder)).select("all_edits", "minor_edits")
 
 
 def legacy_average_size(spark: SparkSession, folder: str) -> DataFrame:
     """Floor average of the signed size change of human site edits."""
-    from feedlens.operators import legacy as L
-
     return L.summary_wide(_legacy(spark, folder)).select("average_size")
 
 
 def legacy_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct pages, editors and hosts among human site edits."""
-    from feedlens.operators import legacy as L
-
     return L.summary_wide(_legacy(spark, folder)).select("distinct_pages", "distinct_editors", "distinct_servers")
 
 
@@ -359,23 +310,17 @@ def observation_origin(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The seven legacy statistics as field and count rows."""
-    from feedlens.operators import legacy as L
-
     return L.summary(_legacy(spark, folder))
 
 
 def legacy_summary_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The seven legacy statistics computed from JSON change lines."""
-    from feedlens.operators import legacy as L
-
     ensure_session(spark)
     rows = L.legacy_rows_from_json(read_table(spark, folder, "feed_records"), "value")
     return L.summary(L.clean(rows))
 
 
 def _legacy_top(spark: SparkSession, folder: str, key: str, header: str, content_only: bool = False) -> DataFrame:
-    from feedlens.operators import legacy as L
-
     top = L.top_list(_legacy(spark, folder), key, 20, content_only)
     return top.select(F.col("key").alias(header), "count")
 
@@ -403,30 +348,23 @@ def legacy_top_editors(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- stored tables
 
 def _store(spark: SparkSession, label: str, store_dir: str | None):
-    from feedlens.plans.store import Store
-    from feedlens.sources.tables import new_work_dir
-
     ensure_session(spark)
     return Store(store_dir or new_work_dir(spark, label))
 
 
 def backfill_master(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Import the feed's lines into the changes, edits and logs master tables; report table sizes."""
-    from feedlens.plans.master import import_changes, table_sizes
-
     store = _store(spark, "master", store_dir)
     lines = read_table(spark, folder, "feed_records").select("value")
-    import_changes(spark, lines, store)
-    return table_sizes(spark, store)
+    master.import_changes(spark, lines, store)
+    return master.table_sizes(spark, store)
 
 
 def merge_into_master(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Upsert the feed's edit events into the stored edits master by nonce; return the table."""
-    from feedlens.plans.master import load_edits_master, merge_edits
-
     store = _store(spark, "master", store_dir)
-    load_edits_master(spark, _edits(spark, folder), store)
-    merge_edits(spark, read_table(spark, folder, "feed_records").select("value"), store)
+    master.load_edits_master(spark, _edits(spark, folder), store)
+    master.merge_edits(spark, read_table(spark, folder, "feed_records").select("value"), store)
     return store.read_master(spark, "edits").select(*_EDIT_MASTER_ORDER)
 
 
@@ -442,10 +380,8 @@ def refresh_hourly(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Compute and store the five hourly views for ``[start, stop)``; return the stored rows."""
-    from feedlens.plans.refresh import refresh_hourly as refresh
-
     store = _store(spark, "views", store_dir)
-    refresh(spark, _edits(spark, folder), start, stop, store)
+    refresh.refresh_hourly(spark, _edits(spark, folder), start, stop, store)
     return store.read_hourly(spark)
 
 
@@ -453,31 +389,23 @@ def refresh_resume(
     spark: SparkSession, folder: str, stop: str = "2026-03-02T00:00:00", store_dir: str | None = None
 ) -> DataFrame:
     """Refresh each hourly view after its newest finished hour up to ``stop``; return the rows written."""
-    from feedlens.plans.refresh import refresh_resume as resume
-    from feedlens.plans.store import append_status
-
     store = _store(spark, "views", store_dir)
     append_status(read_table(spark, folder, "view_status"), store.status)
-    return resume(spark, _edits(spark, folder), store, stop)
+    return refresh.refresh_resume(spark, _edits(spark, folder), store, stop)
 
 
 def refresh_final(spark: SparkSession, folder: str, run_hour: str | None = None,
                   store_dir: str | None = None) -> DataFrame:
     """Rebuild the final rankings and totals from all stored hourly rows; return them."""
-    from feedlens.plans.refresh import load_hourly_views
-    from feedlens.plans.refresh import refresh_final as final
-
     store = _store(spark, "views", store_dir)
-    load_hourly_views(spark, _rankings(spark, folder), _metrics(spark, folder), store)
-    final(spark, store, run_hour)
+    refresh.load_hourly_views(spark, _rankings(spark, folder), _metrics(spark, folder), store)
+    refresh.refresh_final(spark, store, run_hour)
     return _stored_final(spark, store)
 
 
 def _stored_final(spark: SparkSession, store) -> DataFrame:
-    from feedlens.operators.views import FINAL_METRICS_ID
-
     rankings = store.read_final_rankings(spark)
-    metrics = store.read_final_metrics(spark).where(F.col("id") == FINAL_METRICS_ID)
+    metrics = store.read_final_metrics(spark).where(F.col("id") == V.FINAL_METRICS_ID)
     return rankings.select("id", "position", "name", "value").unionByName(
         metrics.select("id", F.lit(None).cast("bigint").alias("position"), "name", "value")
     )
@@ -488,12 +416,10 @@ def batch_cycle(
     run_hour: str | None = None, store_dir: str | None = None,
 ) -> DataFrame:
     """The scheduled cycle: refresh the hourly views for the master's hours, then rebuild the final views."""
-    from feedlens.plans.refresh import load_hourly_views, refresh_final, refresh_hourly as refresh
-
     store = _store(spark, "views", store_dir)
-    load_hourly_views(spark, _rankings(spark, folder), _metrics(spark, folder), store)
-    refresh(spark, _edits(spark, folder), start, stop, store)
-    refresh_final(spark, store, run_hour or stop)
+    refresh.load_hourly_views(spark, _rankings(spark, folder), _metrics(spark, folder), store)
+    refresh.refresh_hourly(spark, _edits(spark, folder), start, stop, store)
+    refresh.refresh_final(spark, store, run_hour or stop)
     return _stored_final(spark, store)
 
 
@@ -508,43 +434,30 @@ def late_data_repair(
     before ``refreshed_until`` that gained events are refreshed again.
     Returns the view rows of the repaired hours.
     """
-    from feedlens.plans.master import load_edits_master, merge_edits
-    from feedlens.plans.refresh import hours_with_new_events, refresh_hourly as refresh, refresh_hours
-
     store = _store(spark, "repair", store_dir)
-    load_edits_master(spark, _edits(spark, folder), store)
-    refresh(spark, store.read_master(spark, "edits"), first_hour, refreshed_until, store)
-    touched = merge_edits(spark, read_table(spark, folder, "feed_records").select("value"), store)
-    repaired = hours_with_new_events(touched, refreshed_until)
-    return refresh_hours(spark, store.read_master(spark, "edits"), repaired, store)
+    master.load_edits_master(spark, _edits(spark, folder), store)
+    refresh.refresh_hourly(spark, store.read_master(spark, "edits"), first_hour, refreshed_until, store)
+    touched = master.merge_edits(spark, read_table(spark, folder, "feed_records").select("value"), store)
+    repaired = refresh.hours_with_new_events(touched, refreshed_until)
+    return refresh.refresh_hours(spark, store.read_master(spark, "edits"), repaired, store)
 
 
 def legacy_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The legacy full recompute: four top-20 report files and the seven statistics."""
-    from feedlens.plans.legacy_batch import legacy_batch as run
-    from feedlens.sources.tables import new_work_dir
-
     ensure_session(spark)
-    return run(spark, read_table(spark, folder, "legacy_archive"), out_dir or new_work_dir(spark, "legacy"))
+    return legacy_plans.legacy_batch(spark, read_table(spark, folder, "legacy_archive"), out_dir or new_work_dir(spark, "legacy"))
 
 
 def metrics_snapshot(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
     """Append the legacy summary with input size, run time and cores to a history table."""
-    from feedlens.plans.legacy_batch import metrics_snapshot as snap
-    from feedlens.sources.tables import new_work_dir
-
     ensure_session(spark)
     path = history_path or new_work_dir(spark, "snapshots")
-    return snap(spark, read_table(spark, folder, "legacy_archive"), path)
+    return legacy_plans.metrics_snapshot(spark, read_table(spark, folder, "legacy_archive"), path)
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected feed records per reason and arrival hour."""
-    from feedlens.functions.changes import parse_changes
-    from feedlens.operators.projections import reject_summary as summary
-    from feedlens.operators.projections import split_rejects as split
-
     ensure_session(spark)
     records = read_table(spark, folder, "feed_records")
-    _, rejected = split(parse_changes(records, "value", keep=("arrival_ts",)))
-    return summary(rejected)
+    _, rejected = projections.split_rejects(parse_changes(records, "value", keep=("arrival_ts",)))
+    return projections.reject_summary(rejected)
