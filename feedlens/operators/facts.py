@@ -25,8 +25,13 @@ def feed_events(parsed: DataFrame) -> DataFrame:
 
 
 def flatten_changes(parsed: DataFrame) -> DataFrame:
-    """One wide record per event of any type; fields a type lacks are null."""
+    """One wide record per event of any type; fields absent or JSON null are null.
+
+    ``log_params`` is the JSON text of its value; a JSON null reads as SQL
+    null like every other field of the flat record.
+    """
     events = parsed.where(F.col("is_event")).withColumnRenamed("namespace", "rc_namespace")
+    events = events.withColumn("log_params", F.when(F.col("log_params") != "null", F.col("log_params")))
     return events.select(*FLAT_COLUMNS).dropDuplicates(["nonce"])
 
 

@@ -229,8 +229,8 @@ FROM ev WHERE is_valid AND type = 'log'
 FLATTEN_CHANGES_SQL = FEED_PARSED + """
 SELECT DISTINCT ON (nonce) nonce, id, type, namespace AS rc_namespace, title, comment, ts AS timestamp,
        editor, bot, server_url, server_name, server_script_path, wiki, minor, patrolled,
-       length_old, length_new, revision_old, revision_new, log_id, log_type, log_action, log_params,
-       log_action_comment
+       length_old, length_new, revision_old, revision_new, log_id, log_type, log_action,
+       nullif(log_params, 'null') AS log_params, log_action_comment
 FROM ev WHERE is_event
 """
 
