@@ -26,7 +26,9 @@ from feedlens.operators.views import FINAL_METRICS_ID
 from feedlens.plans.master import import_changes
 from feedlens.plans.store import Store, upsert_metrics
 
-DEFAULT_WATERMARK = "10 minutes"
+# How far behind the newest record time an interval stays open.  Each open
+# interval holds two counts, so a day of intervals (2,880) is still tiny state.
+DEFAULT_WATERMARK = "1 day"
 
 
 def _start(writer, trigger: dict | None):
