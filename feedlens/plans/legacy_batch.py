@@ -32,12 +32,13 @@ def legacy_batch(spark: SparkSession, archive: DataFrame, out_dir: str, k: int =
     """Write the five legacy reports under ``out_dir`` and return their rows.
 
     Returns ``(report, position, key, count)``; rejected lines are written
-    apart to ``out_dir/rejects`` with a reason.
+    apart to ``out_dir/rejects`` with a reason.  ``out_dir`` must be new: an
+    existing report is never replaced.
     """
     decoded = L.decode_archive(archive).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejected = decoded.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejects")
+        rejected.write.parquet(f"{out_dir}/rejects")
         accepted = decoded.where(F.col("reason").isNull()).select("line_no", *L.LEGACY_COLUMNS)
         reports = L.report_rows(L.clean(accepted), k).checkpoint(eager=True)
     finally:

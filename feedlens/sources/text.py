@@ -32,18 +32,18 @@ def export_tsv(rows: DataFrame, key_col: str, value_col: str, order_col: str, he
 
     Keys are written unquoted and unescaped, exactly as they are.  The rows
     are a bounded report (a top list or a summary), so they are gathered
-    into one task to make a single ordered file.
+    into one task to make a single ordered file.  ``path`` must not exist yet.
     """
     head = rows.sparkSession.createDataFrame([(header, "count")], "k string, v string").select(
         F.lit(-1).cast("long").alias("_o"), F.concat_ws("\t", "k", "v").alias("value")
     )
     body = rows.select(
         F.col(order_col).cast("long").alias("_o"),
-        F.concat_ws("\t", F.col(key_col), F.col(value_col).cast("string")).alias("value"),
+        F.concat(F.col(key_col), F.lit("\t"), F.coalesce(F.col(value_col).cast("string"), F.lit(""))).alias("value"),
     )
     (
         head.unionByName(body).repartition(1).sortWithinPartitions("_o").select("value")
-        .write.mode("overwrite").option("encoding", "UTF-8").text(path)
+        .write.option("encoding", "UTF-8").text(path)
     )
 
 
