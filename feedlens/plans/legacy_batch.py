@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import legacy as L
-from feedlens.sources.text import export_tsv
+from feedlens.sources.text import export_tsv_reports
 
 # Report name and the header of its key column, in the order they are written.
 REPORT_HEADERS = (
@@ -31,22 +31,20 @@ REPORT_HEADERS = (
 def legacy_batch(spark: SparkSession, archive: DataFrame, out_dir: str, k: int = 20) -> DataFrame:
     """Write the five legacy reports under ``out_dir`` and return their rows.
 
-    Returns ``(report, position, key, count)``; rejected lines are written
-    apart to ``out_dir/rejects`` with a reason.  ``out_dir`` must be new: an
+    Returns ``(report, position, key, count)``.  Report ``r`` is written to
+    ``out_dir/report=r/`` as one tab-separated file; rejected lines are
+    written apart to ``out_dir/rejects`` with a reason.  ``out_dir`` must be new: an
     existing report is never replaced.
     """
     decoded = L.decode_archive(archive).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejected = decoded.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-        rejected.write.parquet(f"{out_dir}/rejects")
         accepted = decoded.where(F.col("reason").isNull()).select("line_no", *L.LEGACY_COLUMNS)
         reports = L.report_rows(L.clean(accepted), k).checkpoint(eager=True)
+        export_tsv_reports(reports, dict(REPORT_HEADERS), out_dir)
+        rejected = decoded.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+        rejected.write.parquet(f"{out_dir}/rejects")
     finally:
         decoded.unpersist()
-    for report, header in REPORT_HEADERS:
-        export_tsv(
-            reports.where(F.col("report") == report), "key", "count", "position", header, f"{out_dir}/{report}"
-        )
     return reports
 
 

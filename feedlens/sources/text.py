@@ -47,6 +47,30 @@ def export_tsv(rows: DataFrame, key_col: str, value_col: str, order_col: str, he
     )
 
 
+def export_tsv_reports(rows: DataFrame, headers: dict[str, str], path: str) -> None:
+    """Write several two-column reports in one job, one UTF-8 file per report.
+
+    ``rows`` holds ``(report, position, key, count)``; ``headers`` maps each
+    report to the header of its key column.  Report ``r`` lands in
+    ``path/report=r/``: its header line, then ``key<TAB>count`` lines in
+    position order.  The rows are bounded reports, gathered into one task.
+    """
+    spark = rows.sparkSession
+    head = spark.createDataFrame(list(headers.items()), "report string, k string").select(
+        "report", F.lit(-1).cast("long").alias("_o"), F.concat_ws("\t", "k", F.lit("count")).alias("value")
+    )
+    body = rows.where(F.col("report").isin(list(headers))).select(
+        "report",
+        F.col("position").cast("long").alias("_o"),
+        F.concat(F.col("key"), F.lit("\t"), F.coalesce(F.col("count").cast("string"), F.lit(""))).alias("value"),
+    )
+    (
+        head.unionByName(body).repartition(1).sortWithinPartitions("report", "_o")
+        .select("value", "report")
+        .write.partitionBy("report").option("encoding", "UTF-8").text(path)
+    )
+
+
 def read_tsv_view(spark: SparkSession, path: str, size: int) -> DataFrame:
     """The first ``size`` data lines of exported report files as ``(key, value)`` text.
 

@@ -83,12 +83,12 @@ def test_legacy_reports(spark, data_root, scratch, name):
         kept(rows), "page", drop_prefixes=LEGACY_NAMESPACE_PREFIXES)
     assert [tuple(r) for r in jobs.legacy_top_languages(spark, folder).collect()] == top(kept(rows), "server")
     assert [tuple(r) for r in jobs.legacy_top_editors(spark, folder).collect()] == top(kept(rows), "editor")
-    reports = jobs.legacy_batch(spark, folder, out_dir=scratch).collect()
+    reports = jobs.legacy_batch(spark, folder, out_dir=f"{scratch}/out").collect()
     pages = sorted((r["position"], r["key"], r["count"]) for r in reports if r["report"] == "pages")
     assert [(k, c) for _, k, c in pages] == top(kept(rows), "page")
     from feedlens.sources.text import read_tsv_view
 
-    back = [(r["key"], int(r["value"])) for r in read_tsv_view(spark, f"{scratch}/pages", 10).collect()]
+    back = [(r["key"], int(r["value"])) for r in read_tsv_view(spark, f"{scratch}/out/report=pages", 10).collect()]
     assert back == top(kept(rows), "page")[:10]
 
 

@@ -102,10 +102,17 @@ def test_report_files_round_trip(spark, scratch):
          for i in range(6)],
         "line_no bigint, line string",
     )
-    reports = legacy_batch(spark, archive, scratch)
+    reports = legacy_batch(spark, archive, f"{scratch}/out")
     assert reports.where(F.col("report") == "absolute").count() == 7
-    back = read_tsv_view(spark, f"{scratch}/pages", 2).collect()
+    back = read_tsv_view(spark, f"{scratch}/out/report=pages", 2).collect()
     assert back[0]["key"] == title and back[0]["value"] == "3"
     assert len(back) == 2
-    text = open(glob.glob(f"{scratch}/pages/part-*")[0], encoding="utf-8").read()
+    text = open(glob.glob(f"{scratch}/out/report=pages/part-*")[0], encoding="utf-8").read()
     assert text.splitlines()[0] == "page\tcount"
+    headers = {"pages": "page", "pages_content": "page", "idioms": "server", "editors": "user", "absolute": "field"}
+    for report, header in headers.items():
+        lines = open(glob.glob(f"{scratch}/out/report={report}/part-*")[0], encoding="utf-8").read().splitlines()
+        assert lines[0] == f"{header}\tcount"
+        assert all(line.count("\t") >= 1 for line in lines)
+    absolute = open(glob.glob(f"{scratch}/out/report=absolute/part-*")[0], encoding="utf-8").read().splitlines()
+    assert [line.split("\t")[0] for line in absolute[1:]] == list(L.SUMMARY_FIELDS)
