@@ -45,7 +45,15 @@ TOP_REPORTS = (
 
 
 def decode_archive(archive: DataFrame, line_col: str = "line", id_col: str = "line_no") -> DataFrame:
-    """Archive lines decoded: ``line_no``, ``line``, ``reason`` and the legacy columns."""
+    """Archive lines decoded: ``line_no``, ``line``, ``reason`` and the legacy columns.
+
+    Decoding runs in Python workers, one per task.  An archive read as fewer
+    splits than the cluster has cores (a small or unsplittable file) is
+    spread over all cores first; a large archive keeps its splits.
+    """
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    if archive.rdd.getNumPartitions() < cores:
+        archive = archive.repartition(cores)
     decoded = archive.select(F.col(id_col).alias("line_no"), F.col(line_col).alias("line"),
                              decode_legacy(F.col(line_col)).alias("r"))
     return decoded.select("line_no", "line", "r.*")
