@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.llm import ngram_join
+from feedlens.llm import exact_dedup, html_extraction, ngram_join, quality_rules
 from feedlens.session import ensure_session
 from feedlens.sources.tables import read_table
 
@@ -13,3 +13,19 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copies among all documents, by four-word shingles."""
     ensure_session(spark)
     return ngram_join.jaccard_components(read_table(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the copy that stays of its text."""
+    ensure_session(spark)
+    return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and the tokeniser's verdict for all documents."""
+    return quality_rules.quality_rules(read_table(spark, folder, "documents"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return html_extraction.extract_text(read_table(spark, folder, "pages"))

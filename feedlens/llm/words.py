@@ -37,25 +37,35 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and the number of words of each text."""
-    joined = b"\n" + b"\n".join(texts) + b"\n" + bytes(8)
-    data = np.frombuffer(joined, dtype=np.uint8)[:-8]
-    inside = _IN_WORD[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    left = ends - starts
-    windows = np.ndarray((len(data),), "<u8", joined, strides=(1,))
-    hashes = left.astype(np.uint64)
-    hashes = scramble(hashes + (windows[starts] & _FIRST_BYTES[np.minimum(left, 8)]))
-    rest, at = np.flatnonzero(left > 8), 8
-    while len(rest):
-        more = windows[starts[rest] + at] & _FIRST_BYTES[np.minimum(left[rest] - at, 8)]
-        hashes[rest] = scramble(hashes[rest] + more, 1)
-        at += 8
-        rest = rest[left[rest] > at]
-    bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return hashes, np.diff(np.searchsorted(starts, bounds))
+class Words:
+    """All words of many texts: where they lie in ``joined``, their hashes and each text's ``counts``."""
+
+    def __init__(self, texts: list[bytes]):
+        self.joined = b"\n" + b"\n".join(texts) + b"\n" + bytes(8)
+        self.bytes = np.frombuffer(self.joined, dtype=np.uint8)[:-8]
+        self.bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
+        self.inside = _IN_WORD[self.bytes]
+        edges = np.flatnonzero(self.inside[1:] != self.inside[:-1]) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.counts = np.diff(np.searchsorted(self.starts, self.bounds))
+
+    def hashes(self) -> np.ndarray:
+        left = self.ends - self.starts
+        windows = np.ndarray((len(self.bytes),), "<u8", self.joined, strides=(1,))
+        hashes = left.astype(np.uint64)
+        hashes = scramble(hashes + (windows[self.starts] & _FIRST_BYTES[np.minimum(left, 8)]))
+        rest, at = np.flatnonzero(left > 8), 8
+        while len(rest):
+            more = windows[self.starts[rest] + at] & _FIRST_BYTES[np.minimum(left[rest] - at, 8)]
+            hashes[rest] = scramble(hashes[rest] + more, 1)
+            at += 8
+            rest = rest[left[rest] > at]
+        return hashes
+
+    def per_text(self, of_bytes: np.ndarray) -> np.ndarray:
+        """Each text's number of bytes for which ``of_bytes`` is true."""
+        sums = np.r_[0, np.cumsum(of_bytes)]
+        return sums[self.bounds[1:] - 1] - sums[self.bounds[:-1]]
 
 
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +73,8 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
 
     A text with fewer words is one run; one without words has none.
     """
-    words, counts = word_hashes([t.translate(LOWER_ASCII) for t in texts])
+    found = Words([t.translate(LOWER_ASCII) for t in texts])
+    words, counts = found.hashes(), found.counts
     sizes = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     total = max(len(words) - width + 1, 0)
     runs = np.full(total, width, dtype=np.uint64)
