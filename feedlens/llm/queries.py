@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.llm import exact_dedup, html_extraction, ngram_join, quality_rules
+from feedlens.llm import (
+    bpe,
+    exact_dedup,
+    html_extraction,
+    license_scan,
+    line_dedup,
+    ngram_join,
+    quality_classifier,
+    quality_rules,
+    source_mixing,
+    url_filters,
+)
 from feedlens.session import ensure_session
 from feedlens.sources.tables import read_table
 
+#: Host names with these words go on the list of unwanted URLs.
+UNWANTED_HOSTS = r"(?:^|[.-])(?:casino|bets?|betting|poker|adult|xxx|porn|spam|viagra|warez)(?:$|[.-])"
+
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copies among all documents, by four-word shingles."""
@@ -29,3 +44,48 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     return html_extraction.extract_text(read_table(spark, folder, "pages"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in all documents."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.decode(bpe.encode(docs)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the mix takes each document, by the weight of its source."""
+    ensure_session(spark)
+    return source_mixing.mix_sources(read_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every page's URL.
+
+    The list of known URLs holds those of gambling, adult and spam hosts, by
+    the words in their names.
+    """
+    pages = read_table(spark, folder, "pages")
+    host, path = url_filters.url_host(F.col("url")), url_filters.url_path(F.col("url"))
+    listed = pages.where(host.rlike(UNWANTED_HOSTS)).select(url_filters.canonical_url(host, path).alias("canonical"))
+    return url_filters.judge_urls(pages, listed)
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, learned from the labels."""
+    return quality_classifier.score_with_labels(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate lines to remove from each document."""
+    ensure_session(spark)
+    return line_dedup.later_matches(read_table(spark, folder, "documents"))

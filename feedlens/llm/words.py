@@ -38,13 +38,16 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 class Words:
-    """All words of many texts: where they lie in ``joined``, their hashes and each text's ``counts``."""
+    """All words of many texts: where they lie in ``joined``, their hashes and each text's ``counts``.
 
-    def __init__(self, texts: list[bytes]):
+    ``in_word`` says for each byte whether it belongs to words; line feeds never do.
+    """
+
+    def __init__(self, texts: list[bytes], in_word: np.ndarray = _IN_WORD):
         self.joined = b"\n" + b"\n".join(texts) + b"\n" + bytes(8)
         self.bytes = np.frombuffer(self.joined, dtype=np.uint8)[:-8]
         self.bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
-        self.inside = _IN_WORD[self.bytes]
+        self.inside = in_word[self.bytes]
         edges = np.flatnonzero(self.inside[1:] != self.inside[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
         self.counts = np.diff(np.searchsorted(self.starts, self.bounds))
@@ -115,13 +118,15 @@ def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
     return [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches with about ``TOGETHER`` bytes of text, and their texts."""
+def text_batches(
+    batches: Iterator[pa.RecordBatch], name: str, together: int = TOGETHER
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches with about ``together`` bytes of text, and their texts."""
     for batch in batches:
         texts = column_bytes(batch, name)
         start = size = 0
         for i, text in enumerate(texts):
             size += len(text)
-            if size >= TOGETHER or i == len(texts) - 1:
+            if size >= together or i == len(texts) - 1:
                 yield batch.slice(start, i + 1 - start), texts[start : i + 1]
                 start, size = i + 1, 0
