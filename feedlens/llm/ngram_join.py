@@ -14,8 +14,8 @@ are compared.
 Groups of copies stay linear:
 
 * equal sets are one node from the start;
-* every shingle's nodes are first compared with one central node only, and
-  what links to it is one component;
+* where many nodes share a shingle, they are first compared with one central
+  node only, and what links to it is one component;
 * after that, only nodes of different components are compared.
 """
 
@@ -36,6 +36,8 @@ from feedlens.llm.words import distinct, scramble, shingle_sets, text_batches
 COUNTED_TOGETHER = 4_000_000
 #: Bound on the frequent shingles that every task is told about (12 bytes each).
 MOST_FREQUENT = 500_000
+#: Nodes with a common prefix shingle that are compared with each other at once.
+FEW = 8
 #: 64-bit words of the bitmap that finds documents by id (8 MB).  Its size is
 #: fixed; when it fills up, more sets than needed are built, and none is missed.
 BITMAP_WORDS = 1 << 20
@@ -182,8 +184,9 @@ def jaccard_components(
     profiles = stored(docs.mapInArrow(profile, f"doc {id_type}, node long, size int, prefix array<long>"), "profiles")
 
     postings = profiles.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
-    postings = stored(postings.join(shared.select("shingle"), "shingle").distinct(), "postings")
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    postings = stored(postings.join(shared, "shingle").distinct(), "postings")
+    few, many = postings.where(F.col("holders") <= FEW), postings.where(F.col("holders") > FEW)
 
     nodes = profiles.where("size > 0").groupBy("node").agg(F.min("doc").alias("doc"))
 
@@ -203,7 +206,7 @@ def jaccard_components(
                     runs, counts = shingle_sets(texts, width)
                     places, sizes = distinct(in_order(runs, frequent.value, 1), counts)
                     others = [
-                        _heads(*distinct(in_order(runs, frequent.value, seed), counts), prefix_lengths(sizes))
+                        _heads(*distinct(in_order(runs, frequent.value, seed), counts), prefix_lengths(sizes)).cast(pa.list_(pa.int32()), safe=False)
                         for seed in range(2, orders + 1)
                     ]
                     yield pa.RecordBatch.from_arrays(
@@ -211,9 +214,9 @@ def jaccard_components(
                         ["node", "shingles", *(f"order_{seed}" for seed in range(2, orders + 1))],
                     )
 
-        more = "".join(f", order_{seed} array<long>" for seed in range(2, orders + 1))
+        more = "".join(f", order_{seed} array<int>" for seed in range(2, orders + 1))
         keyed = docs.select(F.xxhash64("doc").alias("key"), "text")
-        return stored(keyed.mapInArrow(sets_of, f"node long, shingles array<long>{more}"), "sets")
+        return keyed.mapInArrow(sets_of, f"node long, shingles array<long>{more}")
 
     def possible(a: str, b: str) -> Column:
         """Length and position filter: what is left of either set from the shared shingle on can be enough."""
@@ -236,12 +239,13 @@ def jaccard_components(
         union = F.size("a_shingles") + F.size("b_shingles") - common
         return both.where(common * 100 >= union * percent).select("a", "b").distinct()
 
-    centre = postings.groupBy("shingle").agg(F.min(F.struct("place", "node", "size")).alias("b")).select("shingle", "b.*")
-    first = postings.alias("a").join(centre.alias("b"), "shingle").where(possible("a", "b"))
-    links = stored(linked(pairs_of(first)), "links")
+    every = few.alias("a").join(few.alias("b"), "shingle").where("a.node < b.node").where(possible("a", "b"))
+    centre = many.groupBy("shingle").agg(F.min(F.struct("place", "node", "size")).alias("b")).select("shingle", "b.*")
+    central = many.alias("a").join(centre.alias("b"), "shingle").where(possible("a", "b"))
+    links = stored(linked(pairs_of(every).union(pairs_of(central)).distinct()), "links")
     roots = connected_components(links, "a", "b")
 
-    placed = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = many.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = placed.groupBy("shingle").agg(
         F.min(F.struct("place", "node", "root")).alias("m"), F.min("root").alias("low"), F.max("root").alias("high")
     ).where("low <> high").select("shingle", F.col("m.root").alias("main"))
