@@ -6,9 +6,9 @@ few of each; length and position filters drop most of the pairs that do, and
 the rest are compared whole.  Of similar lines, the later ones are removed.
 
 Everything runs on built-in DataFrame functions.  Lines that are equal are
-one node, and each word's lines are first compared with the earliest of them
-only.  Most copies are settled by that, and just the others are compared with
-every earlier line.
+one node.  Where many lines share a word, they are first compared with the
+earliest of them only.  Most copies are settled by that, and just the others
+are compared with every earlier line.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from feedlens.llm.storage import stored
 
 #: Words are counted in so many hash slots; a slot's count stands for its words'.
 SLOTS = 1 << 14
+#: Lines with a common prefix word that are compared with each other at once.
+FEW = 8
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -68,9 +70,10 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
 
     first = lines.groupBy("node").agg(F.min(F.struct("doc", "line_no")).alias("first"))
     postings = lines.select("node", "size", F.posexplode("prefix").alias("place", "word"))
-    shared = postings.groupBy("word").count().where("count > 1").select("word")
+    shared = postings.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1")
     postings = postings.join(shared, "word").distinct().join(first, "node")
     postings = stored(postings, "postings")
+    few, many = postings.where(F.col("holders") <= FEW), postings.where(F.col("holders") > FEW)
 
     def possible() -> Column:
         """An earlier line whose rest, from the shared word on, can be enough."""
@@ -79,7 +82,7 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
 
     def matched(pairs: DataFrame) -> DataFrame:
         """The pairs' later lines that are similar enough to the earlier one."""
-        pairs = stored(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("b.first").alias("b_first")).distinct(), "pairs")
+        pairs = stored(pairs.distinct(), "pairs")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         places = first.join(ends, "node").select("node", "first.*")
         texts = docs.join(places.select(F.col("doc").alias("owner")).distinct(), F.col("doc").eqNullSafe(F.col("owner")), "left_semi")
@@ -90,10 +93,15 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
         similar = common * 100 >= (F.size("a_words") + F.size("b_words") - common) * percent
         return stored(both.where(similar).select(F.col("a").alias("node")).distinct(), "matched")
 
-    earliest = postings.groupBy("word").agg(F.min(F.struct("first", "node", "size", "place")).alias("b")).select("word", "b.*")
-    done = matched(postings.alias("a").join(earliest.alias("b"), "word").where(possible()))
-    rest = postings.join(done, "node", "left_anti")
-    late = matched(rest.alias("a").join(postings.alias("b"), "word").where(possible()))
+    def pairs_of(joined: DataFrame) -> DataFrame:
+        return joined.where(possible()).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+    every = few.alias("a").join(few.alias("b"), "word")
+    earliest = many.groupBy("word").agg(F.min(F.struct("first", "node", "size", "place")).alias("b")).select("word", "b.*")
+    with_earliest = many.alias("a").join(earliest.alias("b"), "word")
+    done = matched(pairs_of(every).union(pairs_of(with_earliest)))
+    rest = many.join(done, "node", "left_anti")
+    late = matched(pairs_of(rest.alias("a").join(many.alias("b"), "word")))
 
     similar = done.union(late).withColumn("similar", F.lit(True))
     known = first.join(similar, "node", "left").select("node", F.col("first").alias("f"), F.coalesce("similar", F.lit(False)).alias("similar"))
