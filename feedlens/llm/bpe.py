@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -135,14 +136,14 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", vocabulary_fil
         vocabulary = Vocabulary(path)
         special = {token: (number,) for token, number in vocabulary.specials.items()}
         known: dict[str, tuple[int, ...]] = dict(special)
-        for batch, texts in text_batches(batches, text, together=8 << 20):
+        for batch, texts in text_batches(batches, text, together=2 << 20):
             split = [_pieces(t.decode(), vocabulary) for t in texts]
             new = list({p for pieces in split for p in pieces} - known.keys())
             if len(known) + len(new) > REMEMBERED:
                 known = dict(special)
                 new = list({p for pieces in split for p in pieces} - known.keys())
             known.update(zip(new, vocabulary.merge(new)))
-            found = [np.fromiter((i for p in pieces for i in known[p]), dtype=np.int32) for pieces in split]
+            found = [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), dtype=np.int32) for pieces in split]
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), lists], [*kept, ids])
