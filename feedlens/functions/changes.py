@@ -54,23 +54,49 @@ EDIT_TYPES = ("edit", "new")
 LOG_TYPE = "log"
 
 _J = "_j"
-_CORRUPT = "_corrupt"
 
 # Fields read as VARIANT: their JSON type or null-versus-absent matters.
 _VARIANT_FIELDS = ("uuid", "length", "revision", "log_params")
 
 # The read schema: scalars as text (a quoted or unquoted value reads the
-# same and is cast afterwards), the fields above as VARIANT, and a column
-# that receives lines that do not parse.
+# same and is cast afterwards), and the fields above as VARIANT.
 _READ_SCHEMA = ", ".join(
     [f"`{name}` string" for name in EVENT_FIELDS]
     + [f"`{name}` variant" for name in _VARIANT_FIELDS]
-    + [f"`{_CORRUPT}` string"]
 )
 
+# Epoch seconds of the years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def json_object(line: Column, schema: str) -> Column:
+    """The line's fields when it holds exactly one JSON object, else null.
+
+    A JSON reader stops at the end of the first object and ignores what
+    follows.  So the line is read as the first of two array elements: only
+    if the second one is the marker put there, the line was one whole object.
+    """
+    both = F.from_json(
+        F.concat(F.lit("["), line, F.lit(',{"_end":"1"}]')),
+        f"array<struct<{schema.replace(' string', ':string').replace(' variant', ':variant')}, `_end`:string>>",
+        {"allowSingleQuotes": "false"},
+    )
+    whole = line.rlike(r"^[ \t\r\n]*\{") & (F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == "1")
+    return F.when(whole, F.get(both, F.lit(0)))
+
+
+def json_boolean(text: Column) -> Column:
+    """``true`` or ``false``, quoted or not; anything else is null."""
+    return F.when(text.isin("true", "false"), text == "true")
+
 
 def _field(name: str, type_: str) -> Column:
     text = F.col(f"{_J}.`{name}`")
+    if type_ == "boolean":
+        return json_boolean(text)
+    if name == "timestamp":
+        seconds = text.try_cast(type_)
+        return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
     return text if type_ == "string" else F.expr(f"try_cast({_J}.`{name}` as {type_})")
 
 
@@ -113,13 +139,9 @@ def parse_changes(df: DataFrame, line_col: str = "value", keep: tuple[str, ...]
     parsed = df.select(
         *[F.col(c) for c in keep],
         line.alias("line"),
-        F.from_json(line, _READ_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias(_J),
-    )
-    is_object = (
-        F.col("line").rlike(r"^[ \t\r\n]*\{")
-        & F.col(_J).isNotNull()
-        & F.col(f"{_J}.{_CORRUPT}").isNull()
+        json_object(line, _READ_SCHEMA).alias(_J),
     )
+    is_object = F.col(_J).isNotNull()
     uuid_text = F.when(
         F.expr(f"schema_of_variant({_J}.uuid)") == "STRING",
         F.expr(f"variant_get({_J}.uuid, '$', 'string')"),
@@ -216,12 +238,4 @@ def is_minor_line(line_col: str) -> Column:
     Used by the live counters, which count every line and must not drop
     broken ones.
     """
-    parsed = F.from_json(F.col(line_col), "minor string, `_corrupt` string",
-                         {"columnNameOfCorruptRecord": "_corrupt"})
-    return F.coalesce(
-        F.when(
-            F.col(line_col).rlike(r"^[ \t\r\n]*\{") & parsed["_corrupt"].isNull(),
-            parsed["minor"].try_cast("boolean"),
-        ),
-        F.lit(False),
-    )
+    return F.coalesce(json_boolean(json_object(F.col(line_col), "`minor` string")["minor"]), F.lit(False))

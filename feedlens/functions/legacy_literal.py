@@ -77,6 +77,11 @@ def decode_legacy_line(line: str | None) -> tuple:
     title, user, server = data["title"], data["user"], data["server_name"]
     if not all(isinstance(v, str) for v in (title, user, server)):
         return ("title, user or server_name is not text",) + (None,) * 8
+    try:
+        for value in (title, user, server):
+            value.encode()
+    except UnicodeEncodeError:
+        return ("title, user or server_name is not valid Unicode",) + (None,) * 8
     ts = data["timestamp"]
     if isinstance(ts, bool) or not isinstance(ts, int):
         return ("timestamp is not an integer",) + (None,) * 8
@@ -86,8 +91,10 @@ def decode_legacy_line(line: str | None) -> tuple:
             old, new = _side(length, "old"), _side(length, "new")
         else:
             old, new = -1, -1
-    except (KeyError, TypeError, ValueError, IndexError) as exc:
+    except (KeyError, TypeError, ValueError, IndexError, OverflowError) as exc:
         return (f"unreadable length: {type(exc).__name__}",) + (None,) * 8
+    if any(abs(number) >= 1 << 63 for number in (ts, old, new)):
+        return ("a number is out of range",) + (None,) * 8
     return (None, title, user, bool(data["bot"]), bool(data.get("minor", False)), server, ts, old, new)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.changes import fields_barrier
+from feedlens.functions.changes import fields_barrier, json_boolean, json_object
 from feedlens.functions.legacy_literal import decode_legacy
 from feedlens.operators.filters import (
     LEGACY_NAMESPACE_PREFIXES,
@@ -44,16 +44,16 @@ TOP_REPORTS = (
 )
 
 
-def decode_archive(archive: DataFrame, line_col: str = "line", id_col: str = "line_no") -> DataFrame:
+def decode_archive(
+    archive: DataFrame, line_col: str = "line", id_col: str = "line_no", tasks: int | None = None
+) -> DataFrame:
     """Archive lines decoded: ``line_no``, ``line``, ``reason`` and the legacy columns.
 
-    Decoding runs in Python workers, one per task.  An archive read as fewer
-    splits than the cluster has cores (a small or unsplittable file) is
-    spread over all cores first; a large archive keeps its splits.
+    Decoding runs in Python workers, one per task.  ``tasks`` spreads the
+    lines over so many tasks first, for archives in unsplittable files.
     """
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    if archive.rdd.getNumPartitions() < cores:
-        archive = archive.repartition(cores)
+    if tasks:
+        archive = archive.repartition(tasks)
     decoded = archive.select(F.col(id_col).alias("line_no"), F.col(line_col).alias("line"),
                              decode_legacy(F.col(line_col)).alias("r"))
     return decoded.select("line_no", "line", "r.*")
@@ -69,7 +69,7 @@ def legacy_rows(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 _LEGACY_JSON_SCHEMA = (
     "title string, user string, bot string, minor string, server_name string, `timestamp` string, "
-    "length variant, `_corrupt` string"
+    "length variant"
 )
 
 
@@ -80,9 +80,8 @@ def legacy_rows_from_json(lines: DataFrame, line_col: str = "value") -> DataFram
     timestamp`` and a ``length`` key; ``minor`` absent or null is false.
     ``length`` null or empty gives ``-1, -1``; a null side counts 0.
     """
-    j = F.from_json(F.col(line_col), _LEGACY_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = fields_barrier(lines.select(F.when(F.col(line_col).rlike(r"^[ \t\r\n]*\{"), j).alias("_j")))
-    parsed = parsed.where(F.col("_j").isNotNull() & F.col("_j._corrupt").isNull())
+    parsed = fields_barrier(lines.select(json_object(F.col(line_col), _LEGACY_JSON_SCHEMA).alias("_j")))
+    parsed = parsed.where(F.col("_j").isNotNull())
     length_text = F.expr("to_json(_j.length)")
     empty = length_text.isin("null", "{}", "[]", '""', "0", "false")
 
@@ -92,8 +91,8 @@ def legacy_rows_from_json(lines: DataFrame, line_col: str = "value") -> DataFram
     rows = parsed.select(
         F.col("_j.title").alias("edited_page"),
         F.col("_j.user").alias("editor"),
-        F.col("_j.bot").try_cast("boolean").alias("bot"),
-        F.coalesce(F.col("_j.minor").try_cast("boolean"), F.lit(False)).alias("minor"),
+        json_boolean(F.col("_j.bot")).alias("bot"),
+        F.coalesce(json_boolean(F.col("_j.minor")), F.lit(False)).alias("minor"),
         F.col("_j.server_name").alias("server"),
         F.col("_j.timestamp").try_cast("bigint").alias("timestamp"),
         F.when(empty, F.lit(-1)).otherwise(side("old")).cast("bigint").alias("old_length"),

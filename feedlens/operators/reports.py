@@ -82,7 +82,8 @@ def _round_half_up(num: Column, den: Column, decimals: int) -> Column:
     scale = 10 ** decimals
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    mag = F.floor((F.abs(n) * (2 * scale) + F.abs(d)) / (F.abs(d) * 2))
+    twice = F.abs(n) * (2 * scale) + F.abs(d)
+    mag = F.floor((twice - twice % (F.abs(d) * 2)) / (F.abs(d) * 2))  # a whole number before it is divided
     sign = F.signum(n) * F.signum(d)
     return F.when(d != 0, (sign * mag / scale).cast("double"))
 

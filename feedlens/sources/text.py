@@ -87,7 +87,7 @@ def read_tsv_view(spark: SparkSession, path: str, size: int) -> DataFrame:
     data = lines.withColumn("_rn", F.row_number().over(in_file)).where(F.col("_rn") > 1)
     parsed = data.select(
         "_file", "_n",
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias("key"),
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2).alias("value"),
+        F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)$", 1).alias("key"),
+        F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)$", 2).alias("value"),
     )
     return parsed.orderBy("_file", "_n").limit(size).select("key", "value")

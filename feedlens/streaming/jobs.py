@@ -26,11 +26,6 @@ from feedlens.operators.views import FINAL_METRICS_ID
 from feedlens.plans.master import import_changes
 from feedlens.plans.store import Store, upsert_metrics
 
-# How far behind the newest record time an interval stays open.  Each open
-# interval holds two counts, so a day of intervals (2,880) is still tiny state.
-DEFAULT_WATERMARK = "1 day"
-
-
 def _start(writer, trigger: dict | None):
     if trigger:
         writer = writer.trigger(**trigger)
@@ -54,19 +49,17 @@ def live_counters(
     time_col: str = "arrival_ts",
     line_col: str = "value",
     seconds: int = LIVE_INTERVAL_SECONDS,
-    watermark: str = DEFAULT_WATERMARK,
 ) -> DataFrame:
-    """Streaming per-interval counts ``(window_start, window_end, all, minor)``.
+    """Per-interval counts ``(window_start, window_end, all, minor)`` of a stream or a table.
 
-    Every record counts, broken lines and retries too.  The watermark bounds
-    the state kept for open intervals; the time column is a parameter
-    (arrival time keeps the live meaning).
+    Every record counts, broken lines and retries too, however late it is: as
+    a stream, the two counts of every interval are kept (2,880 a day).  The
+    time column is a parameter (arrival time keeps the live meaning).
     """
     timed = records.select(F.col(time_col).cast("timestamp").alias("_t"), F.col(line_col).alias("_line"))
     w = F.window(F.col("_t"), f"{seconds} seconds")
     return (
-        timed.withWatermark("_t", watermark)
-        .groupBy(w.alias("w"))
+        timed.groupBy(w.alias("w"))
         .agg(F.count(F.lit(1)).alias("all"), F.count_if(is_minor_line("_line")).alias("minor"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "all", "minor")
     )
@@ -122,23 +115,55 @@ def read_interval_folders(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_counters(
     records: DataFrame, out_path: str, checkpoint: str, time_col: str = "arrival_ts", line_col: str = "value",
-    keep_zero_minor: bool = True, watermark: str = DEFAULT_WATERMARK, trigger: dict | None = None,
+    keep_zero_minor: bool = True, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Count each interval and write its two counters to their own tab-separated folder.
 
-    Runs in update mode: whenever an interval's counts change its folder is
-    replaced with the current totals, so every written folder is complete
-    for the records seen so far and the last interval is not held back.
+    Each micro-batch's counts are stored under its number beside the
+    checkpoint, so a replayed batch replaces its own.  An interval's folder is
+    written once a record of a later interval has come, and written again if
+    late records change it.  ``write_last_interval`` writes the newest
+    interval when the source has ended.
     """
-    counts = live_counters(records, time_col, line_col, watermark=watermark)
+    spark, parts = records.sparkSession, _parts_path(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_interval_folders(counter_rows(batch, keep_zero_minor), out_path)
+        counts = live_counters(batch, time_col, line_col)
+        counts.write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
+        stored = spark.read.schema(_PARTS_SCHEMA).parquet(parts)
+        newest = stored.agg(
+            F.max("window_start").alias("now"), F.max(F.when(F.col("batch") < batch_id, F.col("window_start"))).alias("before")
+        ).first()
+        if newest["now"] is None:
+            return
+        closed = F.col("window_start") < F.lit(newest["now"])
+        changed = F.col("last_batch") == batch_id
+        if newest["before"] is not None:
+            changed = changed | (F.col("window_start") >= F.lit(newest["before"]))
+        write_interval_folders(counter_rows(_interval_sums(stored).where(closed & changed), keep_zero_minor), out_path)
 
-    writer = (
-        counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _start(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
+
+
+_PARTS_SCHEMA = "window_start timestamp, window_end timestamp, `all` bigint, minor bigint, batch bigint"
+
+
+def _parts_path(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}-counts"
+
+
+def _interval_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "window_end").agg(
+        F.sum("all").alias("all"), F.sum("minor").alias("minor"), F.max("batch").alias("last_batch")
     )
-    return _start(writer, trigger)
+
+
+def write_last_interval(spark: SparkSession, out_path: str, checkpoint: str, keep_zero_minor: bool = True) -> None:
+    """Write the newest interval of a ``stream_counters`` job whose source has ended."""
+    sums = _interval_sums(spark.read.schema(_PARTS_SCHEMA).parquet(_parts_path(checkpoint)))
+    newest = sums.agg(F.max("window_start")).first()[0]
+    if newest is not None:
+        write_interval_folders(counter_rows(sums.where(F.col("window_start") == F.lit(newest)), keep_zero_minor), out_path)
 
 
 def upsert_latest_counters(spark: SparkSession, counts: DataFrame, store: Store) -> None:
@@ -166,8 +191,7 @@ def upsert_latest_counters(spark: SparkSession, counts: DataFrame, store: Store)
 
 
 def speed_layer(
-    records: DataFrame, store: Store, checkpoint_root: str, time_col: str = "arrival_ts", line_col: str = "value",
-    watermark: str = DEFAULT_WATERMARK, trigger: dict | None = None,
+    records: DataFrame, store: Store, checkpoint_root: str, time_col: str = "arrival_ts", line_col: str = "value", trigger: dict | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The live job: store the feed into the master tables and keep the newest live counters.
 
@@ -176,7 +200,7 @@ def speed_layer(
     """
     spark = records.sparkSession
     master = stream_to_master(records, store, f"{checkpoint_root}/master", line_col, trigger)
-    counts = live_counters(records, time_col, line_col, watermark=watermark)
+    counts = live_counters(records, time_col, line_col)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_latest_counters(spark, batch, store)

@@ -124,3 +124,14 @@ def test_reject_summary_counts_each_rejected_record(spark):
         brute[r["reason"]] = brute.get(r["reason"], 0) + 1
     assert got == set(brute.items())
     assert sum(n for _, n in got) == 4
+
+
+def test_only_one_whole_object_with_a_usable_time_is_an_event(spark):
+    """Lines made up for the test: the same event with something wrong around it."""
+    good = '{"type":"edit","timestamp":1774000000,"minor":"true"}'
+    lines = [good, good + " trailing", good + good, good + "}", good.replace('"', "'"),
+             '{"type":"edit","timestamp":1774000000000000}', '{"type":"edit","timestamp":1774000000,"minor":1}']
+    rows = parse_changes(spark.createDataFrame([(x,) for x in lines], "value string")).select("line", "is_event", "minor").collect()
+    found = {r["line"]: (r["is_event"], r["minor"]) for r in rows}
+    assert [found[x][0] for x in lines] == [True, False, False, False, False, False, True]
+    assert found[lines[0]][1] is True and found[lines[6]][1] is None

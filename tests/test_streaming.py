@@ -42,7 +42,10 @@ def test_stream_to_master_equals_batch_import(spark, small_tables, scratch):
 def test_counters_cover_every_record_once(spark, small_tables, scratch):
     feed, a, b = halves(spark, small_tables)
     run_twice(spark, feed, [a, b], f"{scratch}/in",
-              lambda s: J.stream_counters(s, f"{scratch}/out", f"{scratch}/cp", watermark="1000 days", trigger=ONCE))
+              lambda s: J.stream_counters(s, f"{scratch}/out", f"{scratch}/cp", trigger=ONCE))
+    newest = interval_counts(feed).agg(F.max("window_start")).first()[0]
+    assert newest not in {r[0] for r in J.read_interval_folders(spark, f"{scratch}/out").collect()}
+    J.write_last_interval(spark, f"{scratch}/out", f"{scratch}/cp")
     got = J.read_interval_folders(spark, f"{scratch}/out")
     want = J.counter_rows(interval_counts(feed))
     assert sorted(got.collect()) == sorted(want.collect())
@@ -54,7 +57,7 @@ def test_speed_layer_keeps_the_newest_interval(spark, small_tables, scratch):
     feed, a, b = halves(spark, small_tables)
     store = Store(f"{scratch}/store")
     run_twice(spark, feed, [a, b], f"{scratch}/in",
-              lambda s: J.speed_layer(s, store, f"{scratch}/cp", watermark="1000 days", trigger=ONCE))
+              lambda s: J.speed_layer(s, store, f"{scratch}/cp", trigger=ONCE))
     live = {r["name"]: (r["value"], r["as_of"]) for r in store.read_final_metrics(spark).collect()}
     newest = interval_counts(feed).orderBy(F.col("window_end").desc()).first()
     assert live["stream_all_edits"] == (newest["all"], newest["window_end"])
