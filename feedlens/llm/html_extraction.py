@@ -120,6 +120,9 @@ def _content_lines(lines: list[tuple[str, int, int]], spread: float) -> np.ndarr
 
 def main_text(html: str, spread: float = 1.0, share: float = 0.5) -> str:
     """The article of a page: its blocks, with white space made one space, joined by empty lines."""
+    last = html.rfind("<")
+    if last >= 0 and ">" not in html[last:] and html[last + 1 : last + 2].strip():
+        html = html[:last]  # a tag that the end of the page cuts off is no text
     parser = _Lines()
     parser.feed(html)
     parser.close()
