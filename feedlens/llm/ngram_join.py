@@ -35,7 +35,7 @@ from feedlens.llm.words import distinct, scramble, shingle_sets, text_batches
 #: Shingles counted together before a task reports those it saw repeatedly.
 COUNTED_TOGETHER = 4_000_000
 #: Bound on the frequent shingles that every task is told about (12 bytes each).
-MOST_FREQUENT = 500_000
+MOST_FREQUENT = 1_500_000
 #: Nodes with a common prefix shingle that are compared with each other at once.
 FEW = 8
 #: 64-bit words of the bitmap that finds documents by id (8 MB).  Its size is
@@ -74,8 +74,7 @@ def frequent_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarra
         .mapInArrow(repeated, "shingle long, n long")
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"))
-        .where("n >= 16")
-        .orderBy(F.desc("n"), "shingle")
+                .orderBy(F.desc("n"), "shingle")
         .limit(MOST_FREQUENT)
         .select("shingle", F.floor(F.log2("n")).cast("long").alias("level"))
         .toArrow()
@@ -216,7 +215,7 @@ def jaccard_components(
 
         more = "".join(f", order_{seed} array<int>" for seed in range(2, orders + 1))
         keyed = docs.select(F.xxhash64("doc").alias("key"), "text")
-        return stored(keyed.mapInArrow(sets_of, f"node long, shingles array<long>{more}"), "sets")
+        return keyed.mapInArrow(sets_of, f"node long, shingles array<long>{more}")
 
     def possible(a: str, b: str) -> Column:
         """Length and position filter: what is left of either set from the shared shingle on can be enough."""
