@@ -67,14 +67,15 @@ def dual_coordinate_descent(
     """Weights that minimise the hinge loss plus half their squared length."""
     weights, alpha = np.zeros(len(scales)), np.zeros(len(sizes))
     ends = np.cumsum(sizes)
-    rows = [(found[e - n : e], scales[found[e - n : e]] / np.sqrt(max(n, 1))) for e, n in zip(ends, sizes)]
-    squares = [float(x @ x) for _, x in rows]
+    rows = [found[e - n : e] for e, n in zip(ends, sizes)]
+    squares = [float(scales[at] @ scales[at]) / max(len(at), 1) for at in rows]
     random = np.random.default_rng(seed)
     for _ in range(passes):
         for i in random.permutation(len(rows)).tolist():
             if squares[i] == 0:
                 continue
-            at, x = rows[i]
+            at = rows[i]
+            x = scales[at] / np.sqrt(len(at))
             gradient = signs[i] * (weights[at] @ x) - 1
             new = min(max(alpha[i] - gradient / squares[i], 0.0), cost)
             if new != alpha[i]:
@@ -131,7 +132,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", fitted_ro
         classes[k, counted["feature"].to_numpy()] += counted[name].to_numpy()
         classes[k] /= classes[k].sum()
     scales = np.log(classes[1] / classes[0])
-    found, sizes = features([t.encode() for t in sample["text"].to_pylist()])
+    parts = [features(texts) for _, texts in text_batches(iter(sample.to_batches()), "text")]
+    found, sizes = np.concatenate([f.astype(np.int32) for f, _ in parts]), np.concatenate([n for _, n in parts])
     fitted = np.arange(len(sizes)) % 5 > 0  # the others set the curve from margins to chances
     owner = np.repeat(np.arange(len(sizes)), sizes)
     weights = dual_coordinate_descent(found[fitted[owner]], sizes[fitted], np.where(labels[fitted] == 1, 1.0, -1.0), scales) * scales
