@@ -13,16 +13,20 @@ are compared with every earlier line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.storage import stored
 
 #: Words are counted in so many hash slots; a slot's count stands for its words'.
-SLOTS = 1 << 14
+SLOTS = 1 << 20
+#: Slots of the filter that finds lines to compare.  When it fills up, more
+#: lines than needed are looked at, and none is missed.
+LINE_SLOTS = 1 << 22
 #: Lines with a common prefix word that are compared with each other at once.
 FEW = 8
-_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -31,18 +35,45 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
 
 
+def _split(line: str) -> Column:
+    """A line's words.  Splitting at one plain character is much faster than at a pattern."""
+    spaced = F.when(F.col(line).rlike(r"[\x09-\x0D]"), F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(F.col(line))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _words(line: str) -> Column:
     """Hashes of a line's distinct words."""
-    words = F.split(F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""), _SPACE)
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(_split(line), lambda w: F.xxhash64(w)))
+
+
+def _packed(values: DataFrame, slots: int, bits: int) -> Callable[[Column], Column]:
+    """A lookup of small numbers by hash; those of one slot are combined with OR.
+
+    Columns of ``values``: ``hash, value``.  ``slots * bits / 64`` numbers
+    pass through the driver, however many rows there are.
+    """
+    each = 64 // bits
+
+    def slot(hashed: Column) -> tuple[Column, Column]:
+        number = F.pmod(hashed, F.lit(slots)).cast("int")
+        return F.shiftright(number, each.bit_length() - 1), number.bitwiseAND(each - 1) * bits
+
+    row, shift = slot(F.col("hash"))
+    found = values.select(row.alias("row"), F.call_function("shiftleft", F.col("value").cast("long"), shift).alias("bits"))
+    rows = dict(found.groupBy("row").agg(F.bit_or("bits")).collect())
+    table = F.split(F.lit(",".join(str(rows.get(k, 0)) for k in range(slots // each))), ",").cast("array<long>")
+
+    def look_up(hashed: Column) -> Column:
+        row, shift = slot(hashed)
+        return F.call_function("shiftrightunsigned", F.get(table, row), shift).bitwiseAND((1 << bits) - 1)
+
+    return look_up
 
 
-def _slot_levels(lines: DataFrame) -> Column:
-    """An array with one digit for each slot: how much more frequent than usual its words are."""
-    slots = lines.select(F.explode(F.split("line", _SPACE)).alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).alias("slot")).count()
-    counts = dict(slots.collect())  # SLOTS rows at most
-    usual = max(1, sorted(counts.values())[len(counts) // 2]) if counts else 1
-    return F.split(F.lit(",".join(str(min(9, (counts.get(k, 0) // usual).bit_length())) for k in range(SLOTS))), ",")
+def _frequency(lines: DataFrame) -> Callable[[Column], Column]:
+    """How frequent a word is, from 0 to 15, by its hash."""
+    slots = lines.select(F.explode(_split("line")).alias("word")).groupBy(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).alias("hash")).count()
+    return _packed(slots.select("hash", F.least(F.lit(15), F.floor(F.log2("count") * 0.6)).alias("value")), SLOTS, 4)
 
 
 def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -57,51 +88,52 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     their names.
     """
     docs = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    levels = _slot_levels(_lines(docs))
+    frequency = _frequency(_lines(docs))
 
     def place(word: Column) -> Column:
-        level = F.get(levels, F.pmod(word, F.lit(SLOTS)).cast("int")).cast("long")
-        return F.shiftleft(level, 59).bitwiseOR(F.shiftrightunsigned(word, 5))
+        return F.shiftleft(frequency(word), 59).bitwiseOR(F.shiftrightunsigned(word, 5))
 
     sizes = F.size("words")
     keyed = _lines(docs).select("doc", "line_no", F.xxhash64("line").alias("node"), _words("line").alias("words"))
-    prefix = F.slice(F.array_sort(F.transform("words", place)), 1, (sizes - F.ceil(sizes * percent / 100) + 1).cast("int"))
-    lines = stored(keyed.select("doc", "line_no", "node", sizes.alias("size"), prefix.alias("prefix")), "lines")
+    prefix = F.slice(F.sort_array(F.transform("words", place)), 1, (sizes - F.ceil(sizes * percent / 100) + 1).cast("int"))
+    short = F.transform(prefix, lambda w: F.hash(w))  # words that share a hash only add pairs to compare
+    lines = stored(keyed.select("doc", "line_no", "node", sizes.alias("size"), short.alias("prefix")), "lines")
 
-    first = lines.groupBy("node").agg(F.min(F.struct("doc", "line_no")).alias("first"))
-    postings = lines.select("node", "size", F.posexplode("prefix").alias("place", "word"))
+    first = stored(lines.groupBy("node").agg(F.min(F.struct("doc", "line_no")).alias("first")), "first")
+    nodes = lines.groupBy("node").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    postings = stored(nodes, "nodes").select("node", "size", F.posexplode("prefix").alias("place", "word"))
     shared = postings.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1")
-    postings = postings.join(shared, "word").distinct().join(first, "node")
-    postings = stored(postings, "postings")
-    few, many = postings.where(F.col("holders") <= FEW), postings.where(F.col("holders") > FEW)
+    postings = stored(postings.join(shared, "word"), "postings")
+    few, many = postings.where(F.col("holders") <= FEW), postings.where(F.col("holders") > FEW).join(first, "node")
 
     def possible() -> Column:
-        """An earlier line whose rest, from the shared word on, can be enough."""
+        """Length and position filter: what is left of either line from the shared word on can be enough."""
         left = F.least(F.expr("a.size - a.place"), F.expr("b.size - b.place"))
-        return F.expr("b.first < a.first") & (left * (100 + percent) >= F.expr("a.size + b.size") * percent)
+        return left * (100 + percent) >= F.expr("a.size + b.size") * percent
 
     def matched(pairs: DataFrame) -> DataFrame:
-        """The pairs' later lines that are similar enough to the earlier one."""
+        """The later line of each pair that is similar enough."""
         pairs = stored(pairs.distinct(), "pairs")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        places = first.join(ends, "node").select("node", "first.*")
-        texts = docs.join(places.select(F.col("doc").alias("owner")).distinct(), F.col("doc").eqNullSafe(F.col("owner")), "left_semi")
-        found = _lines(texts).withColumn("node", F.xxhash64("line")).join(ends, "node", "left_semi")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("hash"))
+        wanted = _packed(ends.withColumn("value", F.lit(1)), LINE_SLOTS, 1)
+        found = _lines(docs).select(F.xxhash64("line").alias("node"), "line").where(wanted(F.col("node")) == 1)
         sets = stored(found.groupBy("node").agg(F.first("line").alias("line")).select("node", _words("line").alias("words")), "sets")
         both = pairs.join(sets.toDF("a", "a_words"), "a").join(sets.toDF("b", "b_words"), "b")
         common = F.size(F.array_intersect("a_words", "b_words"))
         similar = common * 100 >= (F.size("a_words") + F.size("b_words") - common) * percent
-        return stored(both.where(similar).select(F.col("a").alias("node")).distinct(), "matched")
+        firsts = both.where(similar).select("a", "b").join(first.toDF("a", "a_first"), "a").join(first.toDF("b", "b_first"), "b")
+        later = F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b"))
+        return stored(firsts.select(later.alias("node")).distinct(), "matched")
 
     def pairs_of(joined: DataFrame) -> DataFrame:
-        return joined.where(possible()).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+        return joined.where(possible()).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
-    every = few.alias("a").join(few.alias("b"), "word")
+    every = few.alias("a").join(few.alias("b"), "word").where("a.node < b.node")
     earliest = many.groupBy("word").agg(F.min(F.struct("first", "node", "size", "place")).alias("b")).select("word", "b.*")
-    with_earliest = many.alias("a").join(earliest.alias("b"), "word")
+    with_earliest = many.alias("a").join(earliest.alias("b"), "word").where("a.node <> b.node")
     done = matched(pairs_of(every).union(pairs_of(with_earliest)))
     rest = many.join(done, "node", "left_anti")
-    late = matched(pairs_of(rest.alias("a").join(many.alias("b"), "word")))
+    late = matched(pairs_of(rest.alias("a").join(many.alias("b"), "word").where("b.first < a.first")))
 
     similar = done.union(late).withColumn("similar", F.lit(True))
     known = first.join(similar, "node", "left").select("node", F.col("first").alias("f"), F.coalesce("similar", F.lit(False)).alias("similar"))
