@@ -9,11 +9,13 @@ points a scheduler or a notebook calls; the work itself lives in
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.changes import parse_changes
-from feedlens.operators import facts, projections, reports, snapshots
+from feedlens.operators import activity, facts, projections, reports, snapshots
 from feedlens.operators import legacy as L
 from feedlens.operators import views as V
 from feedlens.operators.ranking import assign_positions as number_positions
@@ -461,3 +463,44 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     records = read_table(spark, folder, "feed_records")
     _, rejected = projections.split_rejects(parse_changes(records, "value", keep=("arrival_ts",)))
     return projections.reject_summary(rejected)
+
+
+# ---------------------------------------------------------------- audits and activity
+
+def compare_direct_and_rolled_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host, its edits in the master beside the sum of its stored hourly counts."""
+    return activity.compare_host_counts(_edits(spark, folder), read_table(spark, folder, "stored_host_hours"))
+
+
+def merge_double_imports(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """The edits master without edits that a repeated import stored again under a new nonce.
+
+    The cleaned master is stored by event hour, and each dropped nonce beside
+    the one kept in ``master/merged_nonces``.
+    """
+    edits = _edits(spark, folder)
+    return master.merge_double_imports(spark, edits, _store(spark, "master", store_dir)).select(*edits.columns, "copies")
+
+
+def trending_pages(
+    spark: SparkSession, folder: str, first_day: date = date(2026, 3, 8), last_day: date = date(2026, 3, 27), size: int = 20
+) -> DataFrame:
+    """Each day's content pages that were edited far more than in the week before."""
+    return activity.trending_pages(_edits(spark, folder), first_day, last_day, size)
+
+
+def editor_sessions(spark: SparkSession, folder: str, minutes: int = 60) -> DataFrame:
+    """Each editor's work sessions: actions with at most ``minutes`` between one and the next."""
+    return activity.editor_sessions(_edits(spark, folder), read_table(spark, folder, "wiki_logs"), minutes)
+
+
+def refresh_view(
+    spark: SparkSession, folder: str, view: str = "pages", start: str = "2026-03-01T00:00:00",
+    stop: str = "2026-03-28T00:00:00", store_dir: str | None = None,
+) -> DataFrame:
+    """Refresh one view's hourly counts and final ranking; return all stored final rankings."""
+    store = _store(spark, "views", store_dir)
+    refresh.load_hourly_views(spark, _rankings(spark, folder), _metrics(spark, folder), store)
+    refresh.refresh_final(spark, store, start)
+    refresh.refresh_view(spark, _edits(spark, folder), view, start, stop, store)
+    return store.read_final_rankings(spark)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.changes import EDIT_TYPES, LOG_TYPE, parse_changes
 from feedlens.functions.hours import distinct_hour_keys, hour_keys_filter
+from feedlens.operators.activity import merged_imports
 from feedlens.operators.projections import LOG_COLUMNS, nest_sizes, with_reason
 from feedlens.plans.store import (
     CHANGES_SCHEMA,
@@ -125,3 +126,14 @@ def merge_edits(spark: SparkSession, lines: DataFrame, store: Store, line_col: s
     append_rejects(spark, rejected, store.rejects)
     parsed.unpersist()
     return touched
+
+
+def merge_double_imports(spark: SparkSession, edits: DataFrame, store: Store) -> DataFrame:
+    """Store the edits with each repeated import merged, by event hour; return them with ``copies``.
+
+    Dropped nonces are stored beside the kept ones in ``master/merged_nonces``.
+    """
+    merged = merged_imports(edits).checkpoint(eager=True)
+    merged.where("nonce <> kept").select("nonce", "kept").write.mode("overwrite").parquet(store.master("merged_nonces"))
+    overwrite_partitions(merged.where("nonce = kept").drop("kept"), store.master("edits"), H)
+    return spark.read.parquet(store.master("edits"))

@@ -168,17 +168,59 @@ def store_custom_view(
 ) -> None:
     """Store a caller-defined view: its hourly counts as ``<view_id>_partial_rankings`` and its ranking.
 
-    The hourly rows replace the stored rows of the same view for the dates
-    they cover; rows of other views on those dates are kept.
+    The hourly rows replace all stored rows of the same view; rows of other
+    views are kept.
     """
     partial_id = f"{view_id}_partial_rankings"
     rows = hourly.select("id", *H, "name", F.col("count").cast("bigint").alias("value")).checkpoint(eager=True)
-    days = distinct_hour_keys(rows)
-    stored = store.read_hourly(spark).where(day_keys_filter(days) & (F.col("id") != partial_id))
-    overwrite_partitions(stored.unionByName(rows), store.hourly, D, ["id", "hour"])
+    stored = store.read_hourly(spark)
+    days = distinct_hour_keys(rows.unionByName(stored.where(F.col("id") == partial_id)))
+    replace_days(spark, stored.where(day_keys_filter(days) & (F.col("id") != partial_id)).unionByName(rows), days, store)
     write_final_ranking(rankings, f"{view_id}_final_ranking", store)
 
 
+def replace_days(spark: SparkSession, rows: DataFrame, keys: list[int], store: Store) -> None:
+    """Replace the stored hourly rows of the dates of ``keys``; a date without new rows becomes empty."""
+    emptied = {k // 100 for k in keys} - {k // 100 for k in distinct_hour_keys(rows)}
+    overwrite_partitions(rows, store.hourly, D, ["id", "hour"])
+    for day in sorted(emptied):
+        folder = f"{store.hourly}/year={day // 10000}/month={day // 100 % 100}/day={day % 100}"
+        _empty_rows(spark).select("id", "hour", "name", "value").write.mode("overwrite").parquet(folder)
+
+
+def refresh_view(spark: SparkSession, edits: DataFrame, view: str, start, stop, store: Store) -> None:
+    """Refresh one view for the hours of ``[start, stop)`` and its final rows; other views stay as they are.
+
+    ``view`` is ``editors``, ``idioms``, ``pages``, ``content_pages`` or
+    ``metrics``.  No work when start >= stop.
+    """
+    view_id = V.METRICS_ID if view == "metrics" else V.VIEWS_BY_KEY[view].partial_id
+    hours = hours_frame(spark, start, stop).checkpoint(eager=True)
+    keys = distinct_hour_keys(hours)
+    if not keys:
+        return
+    if view == "metrics":
+        rows = V.hourly_metrics(spark, edits, start, stop)
+    else:
+        rows = V.hourly_view(edits.where(hour_keys_filter(keys)), V.VIEWS_BY_KEY[view]).withColumnRenamed("count", "value")
+    rows = rows.select(F.lit(view_id).alias("id"), *H, "name", "value").checkpoint(eager=True)
+    stored = store.read_hourly(spark).where(day_keys_filter(keys))
+    carried = stored.join(F.broadcast(hours.withColumn("id", F.lit(view_id))), ["id", *H], "left_anti")
+    replace_days(spark, carried.unionByName(rows), keys, store)
+
+    hourly = store.read_hourly(spark).where(F.col("id") == view_id)
+    if view == "metrics":
+        metrics, final_id = V.total_metrics(hourly.select("name", "value")), V.FINAL_METRICS_ID
+    else:
+        counts, one = hourly.withColumnRenamed("value", "count"), V.VIEWS_BY_KEY[view]
+        metrics, final_id = V.distinct_counts(counts, [one]), one.final_id
+        write_final_ranking(V.final_rankings(counts, [one]).checkpoint(eager=True), final_id, store)
+    upsert_metrics(metrics.withColumn("as_of", F.lit(None).cast("timestamp")), store.final_metrics)
+    run = as_utc_hour(stop)
+    status = spark.createDataFrame([(final_id, run.year, run.month, run.day, run.hour)], "id string, year int, month int, day int, hour int")
+    append_status(hours.select(F.lit(view_id).alias("id"), *H).unionByName(status), store.status)
+
+
 def refresh_final(spark: SparkSession, store: Store, run_hour: datetime | str | None = None) -> DataFrame:
     """Rebuild the four final rankings and the final metrics from all stored hourly rows.
 

@@ -555,3 +555,54 @@ WITH c AS ({INTERVAL_COUNTS}), newest AS (SELECT * FROM c ORDER BY window_end DE
 SELECT 'final_metrics' AS id, 'stream_all_edits' AS name, n_all AS value, window_end AS as_of FROM newest
 UNION ALL SELECT 'final_metrics', 'stream_minor_edits', n_minor, window_end FROM newest
 """
+
+
+COMPARE_DIRECT_AND_ROLLED_UP_SQL = f"""
+WITH direct AS (SELECT server_name AS name, count(DISTINCT nonce) AS n FROM ({SITE_EDITS}) GROUP BY ALL),
+stored AS (SELECT name, sum(count) AS n FROM stored_host_hours GROUP BY ALL),
+both_sides AS (
+  SELECT name, CAST(coalesce(d.n, 0) AS BIGINT) AS direct_count, CAST(coalesce(s.n, 0) AS BIGINT) AS rolled_up_count
+  FROM direct d FULL JOIN stored s USING (name))
+SELECT *, rolled_up_count - direct_count AS difference, rolled_up_count <> direct_count AS differs FROM both_sides
+"""
+
+MERGE_DOUBLE_IMPORTS_SQL = """
+SELECT min(nonce) AS nonce, * EXCLUDE (nonce), count(DISTINCT nonce) AS copies FROM wiki_edits GROUP BY ALL
+"""
+
+TRENDING_PAGES_SQL = f"""
+WITH daily AS (
+  SELECT make_date(year, month, day) AS day, title, count(DISTINCT nonce) AS edits
+  FROM ({SITE_EDITS}) WHERE namespace = 0 GROUP BY ALL),
+compared AS (
+  SELECT a.day, a.title, a.edits, CAST(coalesce(sum(b.edits), 0) AS BIGINT) AS previous_edits
+  FROM daily a LEFT JOIN daily b ON a.title = b.title AND b.day BETWEEN a.day - 7 AND a.day - 1
+  WHERE a.day BETWEEN DATE '2026-03-08' AND DATE '2026-03-27' GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * edits - previous_edits DESC, title) - 1 AS position
+  FROM compared WHERE 7 * edits > previous_edits)
+SELECT day, position, title, edits, previous_edits FROM ranked WHERE position < 20
+"""
+
+EDITOR_SESSIONS_SQL = """
+WITH actions AS (
+  SELECT DISTINCT nonce, editor, event_timestamp AS moment, true AS is_edit, server_name, title FROM wiki_edits
+  UNION ALL SELECT DISTINCT nonce, editor, event_timestamp, false, server_name, title FROM wiki_logs),
+gaps AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY editor ORDER BY moment) > INTERVAL 60 MINUTE, true) AS starts FROM actions),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY editor ORDER BY moment RANGE UNBOUNDED PRECEDING) AS session FROM gaps)
+SELECT editor, min(moment) AS session_start, max(moment) AS session_end, count(*) FILTER (is_edit) AS edits,
+  count(*) FILTER (NOT is_edit) AS log_actions, count(DISTINCT (server_name, title)) FILTER (is_edit) AS pages
+FROM numbered GROUP BY editor, session
+"""
+
+REFRESH_VIEW_SQL = f"""
+WITH counts AS (
+  SELECT replace(id, 'partial_rankings', 'final_ranking') AS id, name, count FROM partial_rankings
+  UNION ALL
+  SELECT 'pages_final_ranking', title, count(DISTINCT nonce) FROM ({SITE_EDITS})
+  WHERE make_date(year, month, day) BETWEEN DATE '2026-03-01' AND DATE '2026-03-27' GROUP BY title),
+totals AS (SELECT id, name, CAST(sum(count) AS BIGINT) AS value FROM counts GROUP BY ALL)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY value DESC, name) - 1 AS position, name, value FROM totals
+"""

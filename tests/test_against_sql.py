@@ -49,6 +49,11 @@ CASES = [
     ("refresh_final", jobs.refresh_final, sql.REFRESH_FINAL_SQL),
     ("batch_cycle", jobs.batch_cycle, sql.BATCH_CYCLE_SQL),
     ("late_data_repair", jobs.late_data_repair, sql.LATE_DATA_REPAIR_SQL),
+    ("compare_direct_and_rolled_up", jobs.compare_direct_and_rolled_up, sql.COMPARE_DIRECT_AND_ROLLED_UP_SQL),
+    ("merge_double_imports", jobs.merge_double_imports, sql.MERGE_DOUBLE_IMPORTS_SQL),
+    ("trending_pages", jobs.trending_pages, sql.TRENDING_PAGES_SQL),
+    ("editor_sessions", jobs.editor_sessions, sql.EDITOR_SESSIONS_SQL),
+    ("refresh_view", jobs.refresh_view, sql.REFRESH_VIEW_SQL),
 ]
 
 JSON_VALUED = {"project_logs", "flatten_changes"}

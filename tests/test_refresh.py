@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from feedlens.operators import reports
 from feedlens.operators import views as V
 from feedlens.plans import master as M
 from feedlens.plans import refresh as R
 from feedlens.plans.store import Store
 from feedlens.sources.tables import read_table
+from tests.helpers import bag
 
 
 def sizes(spark, store):
@@ -91,3 +93,28 @@ def test_merge_is_idempotent_and_touches_only_new_hours(spark, small_tables, scr
     assert touched > 0
     assert M.merge_edits(spark, feed, store).count() == 0
     assert sorted(store.read_master(spark, "edits").collect()) == after_one
+
+
+def test_custom_view_rerun_drops_days_it_no_longer_has(spark, scratch):
+    store = Store(f"{scratch}/views")
+    schema = "id string, year int, month int, day int, hour int, name string, count bigint"
+    days = [("x_partial_rankings", 2026, 3, day, 5, "a", 1) for day in (1, 2)]
+    for rows in (days, days[:1]):
+        hourly = spark.createDataFrame(rows, schema)
+        ranking = V.ranking(V.rollup_counts(hourly).select("name", "count"), "x_final_ranking").checkpoint()
+        R.store_custom_view(spark, hourly, ranking, "x", store)
+    assert [r["day"] for r in store.read_hourly(spark).collect()] == [1]
+
+
+def test_each_view_can_be_refreshed_alone(spark, small_tables, scratch):
+    edits = read_table(spark, small_tables, "wiki_edits")
+    span = ("2026-03-02T00:00:00", "2026-03-04T00:00:00")
+    together, alone = Store(f"{scratch}/together"), Store(f"{scratch}/alone")
+    R.refresh_hourly(spark, edits, *span, together)
+    R.refresh_final(spark, together, span[1])
+    for view in [*V.VIEWS_BY_KEY, "metrics", "pages"]:
+        R.refresh_view(spark, edits, view, *span, alone)
+    for read in (Store.read_hourly, Store.read_final_rankings, Store.read_final_metrics):
+        assert bag(read(alone, spark).collect()) == bag(read(together, spark).collect())
+    served = reports.serve_ranking(alone.read_final_rankings(spark).withColumnRenamed("value", "count"), "pages_final_ranking", 3)
+    assert served.count() == 3
