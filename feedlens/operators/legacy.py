@@ -61,7 +61,11 @@ def decode_archive(
 
 def legacy_rows(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) legacy rows from Python-literal archive lines."""
-    decoded = decode_archive(archive)
+    return split_decoded(decode_archive(archive))
+
+
+def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded archive lines as (accepted, rejected)."""
     accepted = decoded.where(F.col("reason").isNull()).select("line_no", *LEGACY_COLUMNS)
     rejected = decoded.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
     return accepted, rejected

@@ -283,10 +283,12 @@ def _legacy(spark: SparkSession, folder: str) -> DataFrame:
     return L.clean(accepted)
 
 
-def project_legacy_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """The legacy archive's Python-literal lines as flat legacy edit rows."""
+def project_legacy_edits(spark: SparkSession, folder: str, rejects_dir: str | None = None) -> DataFrame:
+    """The legacy archive's Python-literal lines as flat legacy edit rows; others go to a table with a reason."""
     ensure_session(spark)
-    accepted, _ = L.legacy_rows(read_table(spark, folder, "legacy_archive"))
+    decoded = L.decode_archive(read_table(spark, folder, "legacy_archive")).checkpoint(eager=True)
+    accepted, rejected = L.split_decoded(decoded)
+    rejected.write.mode("append").parquet(rejects_dir or new_work_dir(spark, "legacy-rejects"))
     return accepted
 
 

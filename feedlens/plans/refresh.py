@@ -1,8 +1,8 @@
 """Keeping the hourly and final views up to date.
 
 ``refresh_hours`` recomputes the five hourly views (four rankings and the
-metrics) for a set of whole hours in one job: one scan of the edits, one
-de-duplication, one aggregation for all rankings and one for the metrics.
+metrics) for a set of whole hours in one job: one aggregation of the edits
+for all rankings and one for the metrics.
 The stored view table is partitioned by date; each touched date is
 rewritten with its new rows plus the stored rows of its other hours, so
 hours outside the set keep their rows and hours that became empty lose

@@ -53,7 +53,7 @@ def scan_hour_range(
     """Rows of ``[start, stop)`` whole UTC hours, with the chosen columns.
 
     On a day-partitioned table the day bound becomes a partition filter, so
-    only the range's folders are listed and read; the hour bound is a row
+    only the range's folders are read; the hour bound is a row
     filter inside them.  ``start >= stop`` gives no rows.
     """
     rows = table.where(hour_range_filter(start, stop))
