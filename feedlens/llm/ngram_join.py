@@ -21,7 +21,7 @@ Groups of copies stay linear:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -189,8 +189,8 @@ def jaccard_components(
 
     nodes = profiles.where("size > 0").groupBy("node").agg(F.min("doc").alias("doc"))
 
-    def whole_sets(pairs: DataFrame) -> DataFrame:
-        """The sets of the pairs' nodes, each from one document that has it.
+    def with_lists(pairs: DataFrame, columns: list[str], lists: Callable[..., list[pa.Array]], item: str) -> DataFrame:
+        """The pairs with ``columns`` for both nodes, made by ``lists`` from one document of each node.
 
         The documents are found by a bitmap of their ids' hashes, so that no
         text is shuffled; a few other documents may come along.
@@ -198,24 +198,29 @@ def jaccard_components(
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         bitmap = docs.sparkSession.sparkContext.broadcast(id_bitmap(nodes.join(ends, "node").select("doc")))
 
-        def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 wanted = in_bitmap(batch.column(0).to_numpy(), bitmap.value)
                 for _, texts in text_batches(iter([batch.filter(pa.array(wanted))]), "text"):
                     runs, counts = shingle_sets(texts, width)
                     places, sizes = distinct(in_order(runs, frequent.value, 1), counts)
-                    others = [
-                        _heads(*distinct(in_order(runs, frequent.value, seed), counts), prefix_lengths(sizes)).cast(pa.list_(pa.int32()), safe=False)
-                        for seed in range(2, orders + 1)
-                    ]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(fingerprints(places, sizes)), _lists(places, sizes), *others],
-                        ["node", "shingles", *(f"order_{seed}" for seed in range(2, orders + 1))],
+                        [pa.array(fingerprints(places, sizes)), *lists(runs, counts, places, sizes)], ["node", *columns]
                     )
 
-        more = "".join(f", order_{seed} array<int>" for seed in range(2, orders + 1))
-        keyed = docs.select(F.xxhash64("doc").alias("key"), "text")
-        return keyed.mapInArrow(sets_of, f"node long, shingles array<long>{more}")
+        schema = ", ".join(["node long", *(f"{c} array<{item}>" for c in columns)])
+        found = docs.select(F.xxhash64("doc").alias("key"), "text").mapInArrow(made, schema)
+        a, b = (found.toDF(*(f"{end}_{c}" for c in found.columns)) for end in "ab")
+        return pairs.join(a, F.col("a") == F.col("a_node")).join(b, F.col("b") == F.col("b_node"))
+
+    def other_prefixes(runs: np.ndarray, counts: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
+        return [
+            _heads(*distinct(in_order(runs, frequent.value, seed), counts), prefix_lengths(sizes)).cast(pa.list_(pa.int32()), safe=False)
+            for seed in range(2, orders + 1)
+        ]
+
+    def whole_sets(runs: np.ndarray, counts: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
+        return [_lists(places, sizes)]
 
     def possible(a: str, b: str) -> Column:
         """Length and position filter: what is left of either set from the shared shingle on can be enough."""
@@ -227,13 +232,11 @@ def jaccard_components(
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix under every other order too, and are similar enough."""
-        pairs = stored(pairs, "pairs")
-        sets = whole_sets(pairs)
-        a = sets.select(*(F.col(c).alias(f"a_{c}") for c in sets.columns))
-        b = sets.select(*(F.col(c).alias(f"b_{c}") for c in sets.columns))
-        both = pairs.join(a, F.col("a") == F.col("a_node")).join(b, F.col("b") == F.col("b_node"))
-        for seed in range(2, orders + 1):
-            both = both.where(F.arrays_overlap(f"a_order_{seed}", f"b_order_{seed}"))
+        names = [f"order_{seed}" for seed in range(2, orders + 1)]
+        both = with_lists(stored(pairs, "pairs"), names, other_prefixes, "int")
+        for name in names:
+            both = both.where(F.arrays_overlap(f"a_{name}", f"b_{name}"))
+        both = with_lists(stored(both.select("a", "b").distinct(), "pairs"), ["shingles"], whole_sets, "long")
         common = F.size(F.array_intersect("a_shingles", "b_shingles"))
         union = F.size("a_shingles") + F.size("b_shingles") - common
         return both.where(common * 100 >= union * percent).select("a", "b").distinct()
