@@ -82,6 +82,15 @@ def length_delta(length_col: str = "length") -> Column:
     return F.coalesce(F.col(f"{length_col}.new"), F.lit(0)) - F.coalesce(F.col(f"{length_col}.old"), F.lit(0))
 
 
+def _entries(views: Sequence[RankingView]) -> list[Column]:
+    """One ``(id, name)`` per view; the name is null where the edit does not belong to it."""
+    entries = []
+    for v in views:
+        name = F.when(F.expr(v.where), F.col(v.name_col)) if v.where else F.col(v.name_col)
+        entries.append(F.struct(F.lit(v.partial_id).alias("id"), name.alias("name")))
+    return entries
+
+
 def hourly_counts(
     edits: DataFrame,
     views: Sequence[RankingView] = RANKING_VIEWS,
@@ -97,13 +106,7 @@ def hourly_counts(
     """
     needed = {"namespace"} | {v.name_col for v in views}
     rows = site_edits(edits, [*H, *sorted(needed)], suffix)
-    entries = []
-    for v in views:
-        name = F.col(v.name_col)
-        if v.where:
-            name = F.when(F.expr(v.where), name)
-        entries.append(F.struct(F.lit(v.partial_id).alias("id"), name.alias("name")))
-    exploded = rows.select(*H, F.inline(F.array(*entries))).where(F.col("name").isNotNull())
+    exploded = rows.select(*H, F.inline(F.array(*_entries(views)))).where(F.col("name").isNotNull())
     return exploded.groupBy("id", *H, "name").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -144,6 +147,35 @@ def hourly_metrics(
     return filled.unpivot(H, list(METRIC_NAMES), "name", "value")
 
 
+def hourly_views(edits: DataFrame, hours: DataFrame, suffix: str = SITE_SUFFIX) -> DataFrame:
+    """All hourly rankings and metrics together: ``(id, year..hour, name, value)``.
+
+    One scan, one de-duplication and one aggregation of the edits serve all
+    five views: each edit also emits an entry without a name for its hour's
+    metrics.  ``hours`` (one row per hour) adds zeros to these, so hours
+    without site edits get their three metric rows too.
+    """
+    names = sorted({v.name_col for v in RANKING_VIEWS})
+    rows = site_edits(edits, [*H, "minor", "length", "namespace", *names], suffix)
+    metrics_entry = F.struct(F.lit(METRICS_ID).alias("id"), F.lit(None).cast("string").alias("name"))
+    counted = [
+        F.lit(1).alias("all_edits"),
+        F.coalesce(F.col("minor"), F.lit(False)).cast("int").alias("minor_edits"),
+        length_delta().alias("sum_length"),
+    ]
+    is_metrics = F.col("id") == METRICS_ID
+    entries = rows.select(*H, *counted, F.inline(F.array(*_entries(RANKING_VIEWS), metrics_entry))).where(
+        is_metrics | F.col("name").isNotNull()
+    )
+    zeros = hours.select(*H, *[F.lit(0).alias(m) for m in METRIC_NAMES], F.inline(F.array(metrics_entry)))
+    totals = entries.unionByName(zeros).groupBy("id", *H, "name").agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in METRIC_NAMES]
+    )
+    metrics = F.array(*[F.struct(F.lit(m).alias("name"), F.col(m).alias("value")) for m in METRIC_NAMES])
+    count = F.array(F.struct(F.col("name"), F.col("all_edits").alias("value")))
+    return totals.select("id", *H, F.inline(F.when(is_metrics, metrics).otherwise(count)))
+
+
 def rollup_counts(hourly: DataFrame) -> DataFrame:
     """All-time count per view id and name: ``(id, name, count)``."""
     return hourly.groupBy("id", "name").agg(F.sum("count").cast("bigint").alias("count"))

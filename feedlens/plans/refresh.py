@@ -1,8 +1,8 @@
 """Keeping the hourly and final views up to date.
 
 ``refresh_hours`` recomputes the five hourly views (four rankings and the
-metrics) for a set of whole hours in one job: one aggregation of the edits
-for all rankings and one for the metrics.
+metrics) for a set of whole hours in one job, with one scan and one
+aggregation of the edits.
 The stored view table is partitioned by date; each touched date is
 rewritten with its new rows plus the stored rows of its other hours, so
 hours outside the set keep their rows and hours that became empty lose
@@ -32,24 +32,14 @@ from feedlens.plans.store import D, H, Store, append_status, overwrite_partition
 VIEW_IDS = tuple(v.partial_id for v in V.RANKING_VIEWS) + (V.METRICS_ID,)
 
 
-def compute_hourly_views(spark: SparkSession, edits: DataFrame, hours: DataFrame) -> DataFrame:
+def compute_hourly_views(edits: DataFrame, hours: DataFrame) -> DataFrame:
     """The five hourly views for the given hours: ``(id, year..hour, name, value)``.
 
     ``hours`` holds one row per whole hour ``(year, month, day, hour)``.  The
     edits are read only for those hours: the hour list (bounded by the span
-    of time refreshed) becomes partition filters on the scan.  Metrics get
-    three rows for every hour, zeros when it has no site edits.
+    of time refreshed) becomes partition filters on the scan.
     """
-    scoped = edits.where(hour_keys_filter(distinct_hour_keys(hours)))
-    rankings = V.hourly_counts(scoped).select("id", *H, "name", F.col("count").alias("value"))
-    values = V.hourly_metric_values(scoped)
-    filled = hours.join(values, H, "left").select(
-        *H, *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in V.METRIC_NAMES]
-    )
-    metrics = filled.unpivot(H, list(V.METRIC_NAMES), "name", "value").select(
-        F.lit(V.METRICS_ID).alias("id"), *H, "name", "value"
-    )
-    return rankings.unionByName(metrics)
+    return V.hourly_views(edits.where(hour_keys_filter(distinct_hour_keys(hours))), hours)
 
 
 def store_hourly_views(spark: SparkSession, rows: DataFrame, hours: DataFrame, store: Store) -> None:
@@ -66,7 +56,7 @@ def refresh_hours(spark: SparkSession, edits: DataFrame, hours: DataFrame, store
     cannot change while the stored table is rewritten.
     """
     hours = hours.select(*H).distinct().checkpoint(eager=True)
-    rows = compute_hourly_views(spark, edits, hours).checkpoint(eager=True)
+    rows = compute_hourly_views(edits, hours).checkpoint(eager=True)
     store_hourly_views(spark, rows, hours, store)
     status = hours.select(F.explode(F.array(*[F.lit(i) for i in VIEW_IDS])).alias("id"), *H)
     append_status(status, store.status)
@@ -134,7 +124,7 @@ def refresh_resume(
         .checkpoint(eager=True)
     )
     all_hours = wanted.select(*H).distinct()
-    rows = compute_hourly_views(spark, edits, all_hours).join(wanted, ["id", *H], "left_semi").checkpoint(eager=True)
+    rows = compute_hourly_views(edits, all_hours).join(wanted, ["id", *H], "left_semi").checkpoint(eager=True)
     # Each view's own hours are replaced; hours another view still owns are carried over.
     stored = store.read_hourly(spark).where(day_keys_filter(distinct_hour_keys(all_hours)))
     carried = stored.join(wanted, ["id", *H], "left_anti")
@@ -163,6 +153,20 @@ def write_final_ranking(rankings: DataFrame, ranking_id: str, store: Store) -> N
     )
 
 
+def write_final_rankings(rankings: DataFrame, store: Store) -> None:
+    """Replace every stored final ranking that ``rankings`` has rows for, in one job; others stay.
+
+    ``rankings`` holds ``(id, position, name, count)``.  Its partitions hold
+    successive parts of the rankings already, so nothing is shuffled.
+    """
+    (
+        rankings.select("position", "name", F.col("count").alias("value"), "id")
+        .sortWithinPartitions("id", "position")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("id").parquet(store.final_rankings)
+    )
+
+
 def store_custom_view(
     spark: SparkSession, hourly: DataFrame, rankings: DataFrame, view_id: str, store: Store
 ) -> None:
@@ -232,11 +236,14 @@ def refresh_final(spark: SparkSession, store: Store, run_hour: datetime | str |
     """
     hourly = store.read_hourly(spark)
     counts = hourly.where(F.col("id") != V.METRICS_ID).select("id", *H, "name", F.col("value").alias("count"))
-    rankings = V.final_rankings(counts).checkpoint(eager=True)
-    for v in V.RANKING_VIEWS:
-        write_final_ranking(rankings, v.final_id, store)
+    rankings = V.final_rankings(counts)
+    write_final_rankings(rankings, store)
     metric_rows = hourly.where(F.col("id") == V.METRICS_ID).select("name", "value")
     metrics = V.total_metrics(metric_rows).unionByName(V.distinct_counts(counts)).checkpoint(eager=True)
+    sizes = {r["name"]: r["value"] for r in metrics.collect()}
+    for v in V.RANKING_VIEWS:
+        if not sizes[v.distinct_metric]:
+            write_final_ranking(rankings, v.final_id, store)
     upsert_metrics(metrics.withColumn("as_of", F.lit(None).cast("timestamp")), store.final_metrics)
     run = as_utc_hour(run_hour) if run_hour is not None else default_stop()
     final_ids = [v.final_id for v in V.RANKING_VIEWS] + [V.FINAL_METRICS_ID]

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from feedlens.functions.changes import parse_changes
-from feedlens.functions.hours import day_keys_filter, hour_keys_filter
+from feedlens.functions.hours import day_keys_filter, hour_keys_filter, hours_frame
 from feedlens.operators import projections as P
 from feedlens.operators import views as V
 from feedlens.operators.ranking import assign_positions
@@ -42,6 +42,14 @@ def test_site_filter_and_columns_reach_the_scan(spark, small_tables):
     assert "comment" not in scan and "revision" not in scan
 
 
+def test_all_hourly_views_share_one_scan(spark, small_tables):
+    edits = read_table(spark, small_tables, "wiki_edits")
+    hours = hours_frame(spark, "2026-03-02T00:00:00", "2026-03-03T00:00:00")
+    text = plan(R.compute_hourly_views(edits, hours)).split("\n\n")[0]
+    assert text.count("Scan parquet") == 1
+    assert text.count("Exchange") == 2  # copies of an event, then the counts
+
+
 def test_no_python_runs_on_the_feed(spark, small_tables):
     parsed = parse_changes(read_table(spark, small_tables, "feed_records"), "value")
     for df in (P.project_edits(parsed), P.project_logs(parsed), P.project_changes(parsed)):

@@ -84,6 +84,21 @@ def test_final_views_replace_rankings_and_keep_other_metrics(spark, small_tables
     assert finals == 8
 
 
+def test_a_ranking_that_became_empty_is_cleared(spark, scratch):
+    store = Store(scratch)
+    metrics = spark.createDataFrame([], "year int, month int, day int, hour int, name string, value long")
+    counts = "id string, year int, month int, day int, hour int, name string, count long"
+    rows = [(v, 2026, 3, 1, 5, "x", 2) for v in ("editors_partial_rankings", "pages_partial_rankings")]
+    R.load_hourly_views(spark, spark.createDataFrame(rows, counts), metrics, store)
+    R.refresh_final(spark, store, "2026-03-02T00:00:00")
+    ids = {r["id"] for r in store.read_final_rankings(spark).collect()}
+    assert ids == {"editors_final_ranking", "pages_final_ranking"}
+    editors = store.read_hourly(spark).where("id = 'editors_partial_rankings'").checkpoint()
+    R.replace_days(spark, editors, [2026030105], store)
+    R.refresh_final(spark, store, "2026-03-02T01:00:00")
+    assert {r["id"] for r in store.read_final_rankings(spark).collect()} == {"editors_final_ranking"}
+
+
 def test_merge_is_idempotent_and_touches_only_new_hours(spark, small_tables, scratch):
     store = Store(scratch)
     M.load_edits_master(spark, read_table(spark, small_tables, "wiki_edits"), store)
