@@ -17,12 +17,10 @@ from feedlens.llm import (
     source_mixing,
     url_filters,
 )
+from feedlens.llm.unwanted_hosts import HOST_WORDS
 from feedlens.session import ensure_session
 from feedlens.sources.tables import read_table
 
-#: Host names with these words go on the list of unwanted URLs.
-UNWANTED_HOSTS = r"(?:^|[.-])(?:casino|bets?|betting|poker|adult|xxx|porn|spam|viagra|warez)(?:$|[.-])"
-
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copies among all documents, by four-word shingles."""
@@ -69,15 +67,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every page's URL.
-
-    The list of known URLs holds those of gambling, adult and spam hosts, by
-    the words in their names.
-    """
-    pages = read_table(spark, folder, "pages")
-    host, path = url_filters.url_host(F.col("url")), url_filters.url_path(F.col("url"))
-    listed = pages.where(host.rlike(UNWANTED_HOSTS)).select(url_filters.canonical_url(host, path).alias("canonical"))
-    return url_filters.judge_urls(pages, listed)
+    """The verdict on every page's URL, by the rules and the list of unwanted host words."""
+    words = sorted({word for words in HOST_WORDS.values() for word in words.split()})
+    return url_filters.judge_urls(read_table(spark, folder, "pages"), spark.createDataFrame([(w,) for w in words], "entry string"))
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""URL filtering by host and path rules and by a list of known URLs.
+"""URL filtering by host and path rules and by a list of unwanted URLs and host words.
 
 The list can be far larger than memory.  A blocked Bloom filter of its
-canonical URLs, of a fixed size, lets nearly all other URLs pass at once; an
-exact hash join then sorts out the few that it stopped by mistake.
+entries, of a fixed size, lets nearly all other URLs pass at once; an exact
+hash join then sorts out the few that it stopped by mistake.
 """
 
 from __future__ import annotations
@@ -53,13 +53,19 @@ def canonical_url(host: Column, path: Column) -> Column:
     return F.when(host != "", F.concat(F.regexp_replace(host, r"^(?:www|m)\.", ""), F.regexp_replace(path, r"(?:/|\.html?)$", "")))
 
 
-def _hashes(url: str) -> tuple[Column, Column]:
-    """One hash chooses a URL's block, the other a bit in each word of it."""
-    return F.xxhash64(F.lit(1), url), F.xxhash64(F.lit(2), url)
+def list_entries(canonical: Column) -> Column:
+    """All entries that would block a canonical URL: itself, and each word of its host."""
+    words = F.split(F.regexp_extract(canonical, r"^[^/]*", 0), r"\P{L}+")
+    return F.array_distinct(F.concat(F.array(canonical), F.array_remove(words, "")))
+
+
+def _hashes(entry: Column | str) -> tuple[Column, Column]:
+    """One hash chooses an entry's block, the other a bit in each word of it."""
+    return F.xxhash64(F.lit(1), entry), F.xxhash64(F.lit(2), entry)
 
 
 def bloom_filter(listed: DataFrame) -> np.ndarray:
-    """The filter of the URLs in the only column of ``listed``, as an array of ``BLOCKS`` rows."""
+    """The filter of the entries in the only column of ``listed``, as an array of ``BLOCKS`` rows."""
     place, bits = _hashes(listed.columns[0])
     masks = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned(bits, {6 * k}) & 63 as int))").alias(f"w{k}") for k in range(8)]
     rows = (
@@ -74,7 +80,7 @@ def bloom_filter(listed: DataFrame) -> np.ndarray:
 
 
 def maybe_listed(place: np.ndarray, bits: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """False for URLs that are certainly not in the filter."""
+    """False for entries that are certainly not in the filter."""
     block = (place.view(np.uint64) >> np.uint64(1)) % np.uint64(len(words))
     found = np.ones(len(place), dtype=bool)
     for k in range(8):
@@ -89,8 +95,8 @@ def judge_urls(
     """``page_id, host, path, rule, verdict`` for each page.
 
     The longest fitting rule decides.  A URL without one is blocked if its
-    canonical form is in ``listed``, a table with one column of canonical
-    URLs, where nulls and repeats do no harm.  Null URLs and those without
+    canonical form or a word of its host is in ``listed``, a table with one
+    column of canonical URLs and words, where nulls and repeats do no harm.  Null URLs and those without
     ``://`` have an empty host and path and are allowed.  Repeated rows are
     judged alike.  Other columns of ``pages`` are ignored, whatever their names.
     """
@@ -104,13 +110,26 @@ def judge_urls(
     listed = listed.select(F.col(listed.columns[0]).alias("entry")).dropna().distinct()
     words = pages.sparkSession.sparkContext.broadcast(bloom_filter(listed))
 
-    @F.pandas_udf("boolean")
+    @F.pandas_udf("array<boolean>")
     def stopped(place: pd.Series, bits: pd.Series) -> pd.Series:
-        return pd.Series(maybe_listed(place.to_numpy(), bits.to_numpy(), words.value))
-
-    rows = rows.withColumn("stopped", F.col("verdict").isNull() & F.col("canonical").isNotNull() & stopped(*_hashes("canonical")))
-    passed = rows.where("not stopped").select("page", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))
-    checked = rows.where("stopped").join(listed, F.col("canonical") == F.col("entry"), "left").select(
-        "page", "host", "path", "rule", F.when(F.col("entry").isNull(), "allow").otherwise("block").alias("verdict")
+        sizes = place.map(len).to_numpy()
+        if not sizes.sum():
+            return pd.Series([[]] * len(place))
+        found = maybe_listed(np.concatenate(place.to_list()), np.concatenate(bits.to_list()), words.value)
+        return pd.Series(np.split(found, np.cumsum(sizes)[:-1]))
+
+    open_ = F.col("verdict").isNull() & F.col("canonical").isNotNull()
+    rows = rows.withColumn("entries", F.when(open_, list_entries(F.col("canonical"))).otherwise(F.array().cast("array<string>")))
+    found = stopped(F.transform("entries", lambda e: _hashes(e)[0]), F.transform("entries", lambda e: _hashes(e)[1]))
+    rows = rows.withColumn("found", found)
+    rows = rows.withColumn("entries", F.filter("entries", lambda _, at: F.get("found", at)))
+    passed = rows.where(F.size("entries") == 0).select("page", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))
+    suspect = rows.where(F.size("entries") > 0)
+    blocked = (
+        suspect.select("canonical", F.explode("entries").alias("entry")).distinct()
+        .join(listed, "entry").select(F.col("canonical").alias("blocked")).distinct()
+    )
+    checked = suspect.join(blocked, F.col("canonical") == F.col("blocked"), "left").select(
+        "page", "host", "path", "rule", F.when(F.col("blocked").isNull(), "allow").otherwise("block").alias("verdict")
     )
     return passed.union(checked).withColumnRenamed("page", page_id)

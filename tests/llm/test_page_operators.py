@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from feedlens.llm.html_extraction import extract_text, main_text
+from feedlens.llm.queries import judged_urls
 from feedlens.llm.url_filters import judge_urls
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Menu</a></nav>
@@ -38,3 +39,13 @@ def test_longest_rule_then_the_list(spark):
     listed = spark.createDataFrame([("bad.net/a",), (None,), ("bad.net/a",)], "url string")
     assert sorted(tuple(r) for r in judge_urls(pages, listed).collect()) == [(k, *u[1:]) for k, u in enumerate(urls)]
     assert judge_urls(pages.limit(0), listed.limit(0)).count() == 0
+
+
+def test_unwanted_hosts_of_every_kind(spark, scratch):
+    hosts = {
+        "adserver.site.net": "block", "m.trackers.site.net": "block", "best-pharmacy.net": "block", "free-malware.net": "block", "bet365x.net": "block",
+        "torrents.site.net": "block", "payday.site.net": "block", "alphabet.net": "allow", "essex.net": "allow", "news.site.net": "allow",
+    }
+    urls = [(k, f"https://{host}/ads/casino") for k, host in enumerate(hosts)]
+    spark.createDataFrame(urls, "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    assert {r["host"]: r["verdict"] for r in judged_urls(spark, scratch).collect()} == hosts
