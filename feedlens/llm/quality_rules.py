@@ -2,7 +2,8 @@
 
 A public vocabulary was made from ordinary text, so ordinary text splits into
 few, varied pieces.  Junk splits into many short ones, into single bytes, or
-into the same few pieces over and over.
+into the same few pieces over and over.  So does ordinary text in letters for
+which the vocabulary has no longer pieces; it is not judged by its tokens.
 """
 
 from __future__ import annotations
@@ -28,14 +29,24 @@ class Band(NamedTuple):
     least_evenness: float = 0.68  #: token entropy, as a share of the most that so many tokens can have
 
 
-#: Set well outside what labelled good texts show; "" is for every other language and null.
+#: By language.  Set well outside what labelled good texts show.
 BANDS = {
     "en": Band(least_chars=2.08, least_evenness=0.7),
     "de": Band(least_chars=2.09, least_evenness=0.693),
     "es": Band(least_chars=1.79, least_evenness=0.685),
     "fr": Band(least_chars=1.83, least_evenness=0.685),
-    "": Band(),
 }
+#: By script, for every other language and null.
+SCRIPT_BANDS = {"latin": Band(least_chars=1.3), "cyrillic": Band(least_chars=1.3)}
+#: First code points of ranges of letters, and their script: "" for those that
+#: the vocabulary splits into single letters or bytes, None for what are no letters.
+_RANGES = (
+    (0x80, None), (0xC0, "latin"), (0x180, ""), (0x2B0, None), (0x300, ""), (0x400, "cyrillic"), (0x460, ""), (0x2000, None), (0x2C00, ""),
+    (0x2E00, None), (0x3040, ""), (0xD800, None), (0xF900, ""), (0xFE00, None), (0xFE70, ""), (0xFEFF, None), (0xFF66, ""), (0xFFE0, None),
+    (0x10000, ""), (0x1D000, None), (0x1DF00, ""), (0x1EF00, None), (0x20000, ""), (0x40000, None),
+)
+#: A text with a larger share of letters that the vocabulary does not cover is not judged by its tokens.
+MOST_UNCOVERED = 0.05
 #: Entropy is compared with that of at most so many equally frequent tokens.
 VARIED_TOKENS = 512
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
@@ -62,6 +73,25 @@ def _repeat_words(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sums[ends] - sums[ends - counts]
 
 
+def _scripts(words: Words) -> list[str]:
+    """The script of each text's letters, "" if the vocabulary covers too few of them."""
+    data = np.frombuffer(words.joined, dtype=np.uint8)
+    at = np.flatnonzero(words.bytes >= 0xC0)
+    first, second, third, fourth = (data[at + k].astype(np.int64) & 0x3F for k in range(4))
+    two, three = data[at] < 0xE0, data[at] < 0xF0
+    points = np.where(two, (first & 0x1F) << 6 | second, np.where(
+        three, (first & 0x0F) << 12 | second << 6 | third, (first & 0x07) << 18 | second << 12 | third << 6 | fourth))
+    ranges = np.searchsorted([start for start, _ in _RANGES], points, side="right") - 1
+    lower = words.bytes | 0x20
+    counts = {}
+    for script in ("latin", "cyrillic", ""):
+        letters = (lower >= ord("a")) & (lower <= ord("z")) if script == "latin" else np.zeros(len(lower), dtype=bool)
+        letters[at] = np.array([name == script for _, name in _RANGES])[ranges]
+        counts[script] = words.per_text(letters)
+    uncovered = counts[""] > MOST_UNCOVERED * sum(counts.values())
+    return np.where(uncovered, "", np.where(counts["cyrillic"] > counts["latin"], "cyrillic", "latin")).tolist()
+
+
 def _dup_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip(b" \t\r\v\f")]
     return len(lines) - len(set(lines))
@@ -97,14 +127,16 @@ def quality_rules(
     lang: str = "lang",
     vocabulary_file: str | None = None,
     bands: Mapping[str, Band] = BANDS,
+    script_bands: Mapping[str, Band] = SCRIPT_BANDS,
 ) -> DataFrame:
     """Each document's statistics, ``base_failed`` and whether it is ``kept``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in
     repeated three-word windows.  Other documents are kept if their tokens
-    are within the band of their language.  A null text counts as empty, so
-    it fails; a null or unknown language has a band of its own.  Repeated
-    rows are judged alike.  Other columns of ``docs`` are ignored, whatever
+    are within the band of their language or, if that has none or is null, of
+    their script.  Documents in a script that the vocabulary does not cover
+    are kept whatever their tokens.  A null text counts as empty, so it fails.
+    Repeated rows are judged alike.  Other columns of ``docs`` are ignored, whatever
     their names.  ``vocabulary_file`` is a sentencepiece model with byte
     fallback, by default the one in ``TOKENIZER_DIR``; executors read it too.
     """
@@ -123,21 +155,23 @@ def quality_rules(
                      _repeat_words(hashes, words.counts)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), *(pa.array(x, pa.int64()) for x in stats),
-                 *(pa.array(x, pa.float64()) for x in _token_stats(words, hashes, chars, vocabulary, is_byte))],
-                ["doc", "lang", *_STATS, *_TOKEN_STATS],
+                 *(pa.array(x, pa.float64()) for x in _token_stats(words, hashes, chars, vocabulary, is_byte)),
+                 pa.array(_scripts(words), pa.string())],
+                ["doc", "lang", *_STATS, *_TOKEN_STATS, "script"],
             )
 
     rows = docs.select(F.col(doc_id).alias("doc"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
     schema = ", ".join(
-        [f"doc {rows.schema['doc'].dataType.simpleString()}, lang string", *(f"{c} long" for c in _STATS), *(f"{c} double" for c in _TOKEN_STATS)]
+        [f"doc {rows.schema['doc'].dataType.simpleString()}, lang string", *(f"{c} long" for c in _STATS), *(f"{c} double" for c in _TOKEN_STATS), "script string"]
     )
-    within = F.lit(None).cast("boolean")
-    for name, band in bands.items():
+    within = F.lit(True)
+    for column, name, band in [*(("script", *b) for b in script_bands.items()), *(("lang", *b) for b in bands.items())]:
         here = (
             F.col("chars_per_token").between(band.least_chars, band.most_chars)
             & (F.col("byte_share") <= band.most_bytes) & (F.col("evenness") >= band.least_evenness)
         )
-        within = F.coalesce(F.when(F.col("lang") == name, here), within) if name else F.coalesce(within, here)
+        within = F.when(F.col(column) == name, here).otherwise(within)
+    within = (F.col("script") == "") | within
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     return rows.mapInArrow(measure, schema).select(
         F.col("doc").alias(doc_id), *_STATS, failed.alias("base_failed"), (~failed & within).alias("kept"), *_TOKEN_STATS

@@ -66,6 +66,27 @@ def test_quality_rules_on_odd_texts(docs, no_docs):
     assert quality_rules.quality_rules(no_docs).count() == 0
 
 
+def test_ordinary_texts_of_any_script_are_kept(spark):
+    texts = {
+        "el": """Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα. Είναι προικισμένοι με λογική και
+        συνείδηση, και οφείλουν να συμπεριφέρονται μεταξύ τους με πνεύμα αδελφοσύνης. Κάθε άνθρωπος δικαιούται να επικαλείται όλα τα
+        δικαιώματα και όλες τις ελευθερίες που προκηρύσσει η παρούσα Διακήρυξη, χωρίς καμία απολύτως διάκριση, ειδικότερα ως προς τη φυλή""",
+        "vi": """Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền lợi. Mọi con người đều được tạo hoá ban cho
+        lý trí và lương tâm và cần phải đối xử với nhau trong tình anh em. Mọi người đều được hưởng tất cả những quyền và tự do""",
+        "ru": """Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать
+        в отношении друг друга в духе братства. Каждый человек должен обладать всеми правами и всеми свободами, провозглашенными настоящей
+        Декларацией, без какого бы то ни было различия, как то в отношении расы, цвета кожи, пола, языка, религии""",
+        "pl": """Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem i
+        powinni postępować wobec innych w duchu braterstwa. Każdy człowiek posiada wszystkie prawa i wolności zawarte w niniejszej
+        Deklaracji bez względu na różnice rasy, koloru, płci, języka, wyznania, poglądów politycznych i innych przekonań""",
+    }
+    junk = " ".join(f"{a}{b}" for a in "#*$%&|<>" for b in "~^=+@!?;")  # made up for the test
+    rows = [(k, text, lang) for k, (name, text) in enumerate(texts.items()) for lang in (name, None)] + [(9, junk, None), (9, junk, "el")]
+    found = quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert all(r["kept"] == (r["doc_id"] != 9) for r in found)
+
+
 def test_license_phrases_and_notices(docs, no_docs):
     rows = {r["doc_id"]: r for r in license_scan.scan_licenses(docs).collect()}
     row = rows[16]
