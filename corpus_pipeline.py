@@ -16,33 +16,40 @@ from feedlens.session import ensure_session
 from feedlens.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in the only column of ``kept``, one row for each id."""
-    ids = kept.toDF("kept_id")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``key`` of id and text, as ids can be null or stand for several texts."""
+    return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
+def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose key is in the only column of ``kept``, one row for each key."""
+    return keyed.join(kept.toDF("key"), "key", "left_semi").dropDuplicates(["key"]).drop("key")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _only(docs, quality_rules.quality_rules(docs).where("kept").select("doc_id"))
+    keyed = _keyed(docs)
+    return _only(keyed, quality_rules.quality_rules(keyed, doc_id="key").where("kept").select("key"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept").select("doc_id"))
+    keyed = _keyed(docs)
+    return _only(keyed, exact_dedup.exact_duplicates(keyed, doc_id="key").where("kept").select("key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that five-word shingles link at a similarity of 0.8."""
-    groups = ngram_join.jaccard_components(docs, width=5, percent=80)
-    return _only(docs, groups.where("doc_id <=> component_id").select("doc_id"))
+    keyed = _keyed(docs)
+    groups = ngram_join.jaccard_components(keyed, doc_id="key", width=5, percent=80)
+    return _only(keyed, groups.where("key = component_id").select("key"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's weight asks for."""
-    copies = source_mixing.mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies").dropDuplicates(["mixed_id"])
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(*docs.columns)
+    keyed = _keyed(docs).dropDuplicates(["key"])
+    copies = source_mixing.mix_sources(keyed, doc_id="key").where("copies > 0").select("key", "copies")
+    return keyed.join(copies, "key").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
