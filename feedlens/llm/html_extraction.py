@@ -4,8 +4,9 @@ The standard library's parser turns a page into lines: one for each block
 between tags like <p> or <li>.  Each line's characters per tag are smoothed
 over its neighbours, and two-means clustering sets the threshold between
 content and the rest.  The element that holds most of the content lines' text
-is the content region; every block in it belongs to the article, however
-short, except for parts that are marked as something else.
+is the content region; every block in it belongs to the article, however short, except for parts that are
+marked as something else.  Wrappers of the article can have such marks too,
+as in ``class="content has-sidebar"``; there they don't count.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,23 +46,40 @@ MARKED = re.compile(
     r"replies|reply|search|complementary|contentinfo|hidden|skip)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Marks of reader comments, which can be longer than the article and have <article> elements of their own.
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|comment-list|disqus|respond|replies|reply)(?:$|[\s_-])", re.IGNORECASE)
+#: Marks of adverts and notices, which can be longer than a short article.
+INSERTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|cookies?|consent|gdpr|newsletter)(?:$|[\s_-])", re.IGNORECASE
+)
+#: Words for what stands, or doesn't stand, beside the text of an element.
+BESIDE = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
+
+
+class _Line(NamedTuple):
+    parts: list[tuple[str, int]]  #: texts, each with the innermost marked element around it
+    tags: int
+    region: int
+
+    def text(self, shown: list[bool]) -> str:
+        return " ".join("".join([text for text, mark in self.parts if shown[mark]]).split())
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines: text, number of tags, and the regions that they lie in."""
+    """Collects a page's lines, and the regions and marked elements that they lie in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # name, whether its text is skipped, region
-        self.regions: list[tuple[str, int]] = [("", -1)]  # name and parent
-        self.lines: list[tuple[str, int, int]] = []  # text, tags, region
-        self.parts: list[str] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # name, whether its text is skipped, region, mark
+        self.regions: list[tuple[str, int, int]] = [("", -1, 0)]  # name, parent and mark
+        self.marks: list[tuple[int, int, str]] = [(0, 0, "")]  # parent, region around it, and words; the first is no mark
+        self.lines: list[_Line] = []
+        self.parts: list[tuple[str, int]] = []
         self.tags = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text or self.tags:
-            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
+        if self.parts or self.tags:
+            self.lines.append(_Line(self.parts, self.tags, self.open[-1][2] if self.open else 0))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -70,17 +89,19 @@ class _Lines(HTMLParser):
             self.end_line()
         self.tags += 1
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", 0))
         if tag in VOID:
             return
-        _, skipped, region = self.open[-1] if self.open else ("", False, 0)
-        if tag in REGIONS and not skipped:
-            self.regions.append((tag, region))
-            region = len(self.regions) - 1
+        _, skipped, region, mark = self.open[-1] if self.open else ("", False, 0, 0)
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-        skipped = skipped or tag in SKIPPED or hidden or tag not in ("html", "body", "article", "main") and bool(MARKED.search(marks))
-        self.open.append((tag, skipped, region))
+        if not skipped and tag not in ("html", "body", "article", "main") and MARKED.search(BESIDE.sub("", marks)):
+            self.marks.append((mark, region, BESIDE.sub("", marks)))
+            mark = len(self.marks) - 1
+        if tag in REGIONS and not skipped:
+            self.regions.append((tag, region, mark))
+            region = len(self.regions) - 1
+        self.open.append((tag, skipped or tag in SKIPPED or hidden, region, mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,12 +120,12 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
-            self.parts.append(data)
+            self.parts.append((data, self.open[-1][3] if self.open else 0))
 
 
-def _content_lines(lines: list[tuple[str, int, int]], spread: float) -> np.ndarray:
+def _content_lines(texts: list[str], lines: list[_Line], spread: float) -> np.ndarray:
     """Which lines have much text for their tags, after smoothing over their neighbours."""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
+    ratios = np.array([len(text) / max(line.tags, 1) for text, line in zip(texts, lines)])
     reach = int(np.ceil(3 * spread))
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / spread) ** 2)
     smooth = np.convolve(np.pad(ratios, reach, mode="edge"), weights / weights.sum(), mode="valid")
@@ -118,6 +139,69 @@ def _content_lines(lines: list[tuple[str, int, int]], spread: float) -> np.ndarr
     return smooth >= (low + high) / 2
 
 
+def _held(parser: _Lines, texts: list[str], spread: float) -> list[int]:
+    """The length of the content lines in each region."""
+    held = [0] * len(parser.regions)
+    for text, line, content in zip(texts, parser.lines, _content_lines(texts, parser.lines, spread).tolist()):
+        held[line.region] += len(text) * content
+    for region in range(len(held) - 1, 0, -1):  # parents come before their children
+        held[parser.regions[region][1]] += held[region]
+    return held
+
+
+def _named(parser: _Lines, held: list[int], shown: list[bool]) -> int | None:
+    """The <article> or <main> that holds most."""
+    named = [r for r, (name, _, mark) in enumerate(parser.regions) if name in ("article", "main") and held[r] > 0 and shown[mark]]
+    return max(named, key=lambda r: (held[r], r), default=None)
+
+
+def _within(parser: _Lines, best: int) -> list[bool]:
+    """Which regions lie in one of them."""
+    inside = [False] * len(parser.regions)
+    inside[best] = True
+    for region in range(best + 1, len(inside)):
+        inside[region] = inside[parser.regions[region][1]]
+    return inside
+
+
+def _shown_marks(parser: _Lines, spread: float) -> list[bool]:
+    """For each marked element whether its text counts all the same: it holds the article, or most of the article's content."""
+    marks = parser.marks
+
+    def with_parents(own: list[bool]) -> list[bool]:
+        for mark in range(1, len(own)):
+            own[mark] = own[mark] and own[marks[mark][0]]
+        return own
+
+    others = with_parents([not READERS.search(words) for _, _, words in marks])
+    sizes = [0] * len(parser.regions)
+    for line in parser.lines:
+        sizes[line.region] += sum([len(text.strip()) for text, mark in line.parts if others[mark]])
+    for region in range(len(sizes) - 1, 0, -1):
+        sizes[parser.regions[region][1]] += sizes[region]
+    article = _named(parser, sizes, others)
+    needed, mark = {0}, parser.regions[article][2] if article is not None else 0
+    while mark:
+        needed.add(mark)
+        mark = marks[mark][0]
+
+    inside = _within(parser, article or 0)
+    layout = [others[m] and inside[marks[m][1]] and not INSERTS.search(marks[m][2]) for m in range(len(marks))]
+    if not any(layout[m] and m not in needed for m in range(len(marks))):
+        return [m in needed for m in range(len(marks))]
+    counted = with_parents([m in needed or layout[m] for m in range(len(marks))])
+    texts = [line.text(counted) for line in parser.lines]
+    held = [0] * len(marks)
+    for line, content in zip(parser.lines, _content_lines(texts, parser.lines, spread).tolist()):
+        if content and inside[line.region]:
+            for text, mark in line.parts:
+                held[mark] += len(text.strip()) * counted[mark]
+    total = sum(held)
+    for mark in range(len(marks) - 1, 0, -1):
+        held[marks[mark][0]] += held[mark]
+    return with_parents([m in needed or layout[m] and 2 * held[m] > total for m in range(len(marks))])
+
+
 def main_text(html: str, spread: float = 1.0, share: float = 0.5) -> str:
     """The article of a page: its blocks, with white space made one space, joined by empty lines."""
     last = html.rfind("<")
@@ -127,24 +211,16 @@ def main_text(html: str, spread: float = 1.0, share: float = 0.5) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    if not any(text for text, _, _ in lines):
+    if not any(text.strip() for line in parser.lines for text, _ in line.parts):
         return ""
-    held = np.zeros(len(parser.regions))
-    for (text, _, region), content in zip(lines, _content_lines(lines, spread)):
-        held[region] += len(text) * content
-    for region in range(len(held) - 1, 0, -1):  # parents come before their children
-        held[parser.regions[region][1]] += held[region]
-    named = [r for r, (name, _) in enumerate(parser.regions) if name in ("article", "main") and held[r] > 0]
-    if named:
-        best = max(named, key=lambda r: (held[r], r))
-    else:
+    shown = _shown_marks(parser, spread) if len(parser.marks) > 1 else [True]
+    texts = [line.text(shown) for line in parser.lines]
+    held = _held(parser, texts, spread)
+    best = _named(parser, held, shown)
+    if best is None:
         best = max((r for r in range(len(held)) if held[r] > share * held[0]), default=0)
-    inside = np.zeros(len(held), dtype=bool)
-    inside[best] = True
-    for region in range(best + 1, len(held)):
-        inside[region] = inside[parser.regions[region][1]]
-    return "\n\n".join(text for text, _, region in lines if text and inside[region])
+    inside = _within(parser, best)
+    return "\n\n".join(text for text, line in zip(texts, parser.lines) if text and inside[line.region])
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -20,6 +20,17 @@ def test_article_without_its_surroundings():
     )
 
 
+def test_marked_wrappers_of_the_article_are_read():
+    text = "A long paragraph with many words in it, long enough to stand out from the rest of the page."
+    advert, comment = '<div class="ad">Buy this now</div>', f'<div class="comments"><article><p>{text * 3}</p></article></div>'
+    for mark in ("content has-sidebar", "no-sidebar", "page header-fixed", "with-ads"):
+        for tag in ("article", "main", "div"):
+            page = f'<body><div class="{mark}"><{tag}><p>{text}</p><p>Short.</p>{advert}</{tag}>{comment}</div>'
+            assert main_text(page) == f"{text}\n\nShort."
+    assert main_text(f'<body><div class="ad"><p>{text}</p></div><article><p>Short.</p></article>') == "Short."
+    assert main_text(f'<body><div class="no-comments"><p>{text}</p></div>') == text
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<p>cut <b"), (3, "u", "<p>cut <b")], "page_id long, url string, html string")
     assert sorted(r["text"] for r in extract_text(pages).collect()) == ["", "", "cut", "cut"]
