@@ -3,8 +3,9 @@
 The standard library's parser turns a page into lines: one for each block
 between tags like <p> or <li>.  Each line's characters per tag are smoothed
 over its neighbours, and two-means clustering sets the threshold between
-content and the rest.  The element that holds most of the content lines' text
-is the content region; every block in it belongs to the article, however short, except for parts that are
+content and the rest.  The innermost element that holds nearly all of the
+content lines' text, and the title before it, is the content region; every
+block in it belongs to the article, however short, except for parts that are
 marked as something else.  Wrappers of the article can have such marks too,
 as in ``class="content has-sidebar"``; there they don't count.
 """
@@ -33,6 +34,9 @@ BLOCKS = frozenset(
 )
 #: Elements that can be the content region.
 REGIONS = frozenset("body article main section div td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A heading so many lines before a region, or fewer, is its title.
+TITLE_LINES = 3
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that the start of another one of the same kind, or of a block, ends.
@@ -60,6 +64,7 @@ class _Line(NamedTuple):
     parts: list[tuple[str, int]]  #: texts, each with the innermost marked element around it
     tags: int
     region: int
+    heading: bool
 
     def text(self, shown: list[bool]) -> str:
         return " ".join("".join([text for text, mark in self.parts if shown[mark]]).split())
@@ -79,7 +84,8 @@ class _Lines(HTMLParser):
 
     def end_line(self) -> None:
         if self.parts or self.tags:
-            self.lines.append(_Line(self.parts, self.tags, self.open[-1][2] if self.open else 0))
+            name, _, region, _ = self.open[-1] if self.open else ("", False, 0, 0)
+            self.lines.append(_Line(self.parts, self.tags, region, name in HEADINGS))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -202,7 +208,25 @@ def _shown_marks(parser: _Lines, spread: float) -> list[bool]:
     return with_parents([m in needed or layout[m] and 2 * held[m] > total for m in range(len(marks))])
 
 
-def main_text(html: str, spread: float = 1.0, share: float = 0.5) -> str:
+def _region(parser: _Lines, texts: list[str], held: list[int], share: float) -> int:
+    """The innermost region with nearly all content of each region around it, and with its title."""
+    filled = [line for text, line in zip(texts, parser.lines) if text]
+    first: dict[int, int] = {}
+    for at, line in enumerate(filled):
+        region = line.region
+        while region >= 0 and region not in first:
+            first[region] = at
+            region = parser.regions[region][1]
+    best = 0
+    for region in range(1, len(held)):
+        if parser.regions[region][1] == best and held[region] > 0 and held[region] >= share * held[best]:
+            before = filled[max(first[region] - TITLE_LINES, first[best]) : first[region]]
+            if not any(line.heading for line in before):
+                best = region
+    return best
+
+
+def main_text(html: str, spread: float = 1.0, share: float = 0.95) -> str:
     """The article of a page: its blocks, with white space made one space, joined by empty lines."""
     last = html.rfind("<")
     if last >= 0 and ">" not in html[last:] and html[last + 1 : last + 2].strip():
@@ -218,7 +242,7 @@ def main_text(html: str, spread: float = 1.0, share: float = 0.5) -> str:
     held = _held(parser, texts, spread)
     best = _named(parser, held, shown)
     if best is None:
-        best = max((r for r in range(len(held)) if held[r] > share * held[0]), default=0)
+        best = _region(parser, texts, held, share)
     inside = _within(parser, best)
     return "\n\n".join(text for text, line in zip(texts, parser.lines) if text and inside[line.region])
 

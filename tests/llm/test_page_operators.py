@@ -20,6 +20,16 @@ def test_article_without_its_surroundings():
     )
 
 
+def test_all_parts_of_an_article_without_a_tag_of_its_own():
+    long = [f"Paragraph {k} has many words in it, long enough to stand out from the menu and from the small print." for k in range(10)]
+    for first in (6, 9):
+        parts = ["".join(f"<p>{p}</p>" for p in half) for half in (long[:first], long[first:])]
+        page = f"<body><nav>Menu</nav><div><h1>Title</h1><section>{parts[0]}</section><section>{parts[1]}</section></div><footer>End</footer>"
+        assert main_text(page) == "\n\n".join(["Title", *long])
+    page = f"<body><div><a href=x>One</a></div><div><h1>Title</h1><p>By A</p><div>{parts[0]}</div></div>"
+    assert main_text(page) == "\n\n".join(["Title", "By A", *long[:9]])
+
+
 def test_marked_wrappers_of_the_article_are_read():
     text = "A long paragraph with many words in it, long enough to stand out from the rest of the page."
     advert, comment = '<div class="ad">Buy this now</div>', f'<div class="comments"><article><p>{text * 3}</p></article></div>'
