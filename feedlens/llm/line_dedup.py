@@ -29,6 +29,11 @@ LINE_SLOTS = 1 << 22
 FEW = 8
 
 
+def _text_hash(text: str) -> Column:
+    """Tells texts with one id, or none, apart."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc, line_no, line`` for each line with words; columns of ``docs``: ``doc, text``."""
     lines = docs.select("doc", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
@@ -77,17 +82,18 @@ def _frequency(lines: DataFrame) -> Callable[[Column], Column]:
 
 
 def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """The lines to remove from each document: ``doc_id, n_lines, removed``.
+    """The lines to remove from each document: ``doc_id, n_lines, removed, text_hash``.
 
     ``removed`` lists line numbers, from 0, of lines for which an earlier line
     (by document id, then line number) has a Jaccard similarity of
     ``percent`` or more.  ``n_lines`` counts the lines with words; others are
-    never removed.  A null text has no lines.  Null ids come first; rows that
+    never removed.  ``text_hash`` tells texts with a null or repeated id
+    apart.  A null text has no lines.  Null ids come first; rows that
     repeat an id and its text count as one document, and so do not remove
     each other's lines.  Other columns of ``docs`` are ignored, whatever
     their names.
     """
-    docs = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = docs.select(F.struct(F.col(doc_id).alias("id"), _text_hash(text).alias("text_hash")).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     frequency = _frequency(_lines(docs))
 
     def place(word: Column) -> Column:
@@ -142,16 +148,15 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     removed = judged.groupBy("doc").agg(
         F.count("*").alias("n_lines"), F.array_sort(F.collect_list(F.when(F.col("similar") | ~is_first, F.col("line_no")))).alias("removed")
     )
-    ids = docs.select(F.col("doc").alias("id"))
-    return ids.join(removed, F.col("id").eqNullSafe(F.col("doc")), "left").select(
-        F.col("id").alias(doc_id), F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
+    return docs.select("doc").join(removed, "doc", "left").select(
+        F.col("doc.id").alias(doc_id), F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"), F.col("doc.text_hash").alias("text_hash"),
     )
 
 
 def without_lines(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that ``later_matches`` lists; null texts stay null."""
-    found = removed.select(F.col(doc_id).alias("removed_from"), "removed").dropDuplicates(["removed_from"])
-    joined = docs.join(found, docs[doc_id].eqNullSafe(F.col("removed_from")), "left")
+    found = removed.select(F.struct(F.col(doc_id).alias("id"), "text_hash").alias("removed_from"), "removed").dropDuplicates(["removed_from"])
+    joined = docs.join(found, F.struct(docs[doc_id].alias("id"), _text_hash(text).alias("text_hash")) == F.col("removed_from"), "left")
     lines = F.filter(F.split(F.col(text), "\n", -1), lambda _, at: ~F.coalesce(F.array_contains("removed", at), F.lit(False)))
     return joined.withColumn(text, F.array_join(lines, "\n")).select(*docs.columns)

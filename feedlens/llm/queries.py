@@ -80,4 +80,4 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate lines to remove from each document."""
     ensure_session(spark)
-    return line_dedup.later_matches(read_table(spark, folder, "documents"))
+    return line_dedup.later_matches(read_table(spark, folder, "documents")).drop("text_hash")

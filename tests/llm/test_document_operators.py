@@ -122,6 +122,13 @@ def test_later_similar_lines_are_removed(spark, no_docs):
     assert line_dedup.later_matches(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    texts = [(None, "a b c\nd e f"), (None, "g h i\nj k l\na b c"), (1, "m n o\na b c"), (1, "a b c\np q r")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    left = Counter(line for r in line_dedup.without_lines(rows, line_dedup.later_matches(rows)).collect() for line in r["text"].split("\n"))
+    assert left == Counter(["a b c", "d e f", "g h i", "j k l", "m n o", "p q r"])
+
+
 def test_mix_comes_near_its_targets(spark, docs, no_docs):
     texts = spark.range(600).selectExpr("id as doc_id", "repeat('w ', cast(1 + id % 50 as int)) as text", "case when id % 3 > 0 then string(id % 3) end as source")
     rows = source_mixing.mix_sources(texts).collect()
