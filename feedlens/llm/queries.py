@@ -11,11 +11,13 @@ from feedlens.llm import (
     html_extraction,
     license_scan,
     line_dedup,
+    neighbour_search,
     ngram_join,
     quality_classifier,
     quality_rules,
     source_mixing,
     url_filters,
+    whitening,
 )
 from feedlens.llm.unwanted_hosts import HOST_WORDS
 from feedlens.session import ensure_session
@@ -81,3 +83,30 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate lines to remove from each document."""
     ensure_session(spark)
     return line_dedup.later_matches(read_table(spark, folder, "documents")).drop("text_hash")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    ensure_session(spark)
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbour_search.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates on the eight leading components, each with variance 1.
+
+    Entries are first made integers, 1024 to a unit, so that a vector's
+    distance from the mean is exact.  It is null if it doesn't fit a long.
+    """
+    whole = F.transform("embedding", lambda x: F.try_add(F.floor(x.cast("double") * 1024), F.lit(100_000)))
+    vectors = whitening.usable(read_table(spark, folder, "embeddings"), "embedding").select("vec_id", whole.alias("x"))
+    fitted = whitening.fit(vectors, "x")
+    rows = whitening.whiten(vectors, fitted, "x")
+    sums = F.array(*(F.lit(s).cast("long") for s in fitted.sums))
+    apart = F.zip_with("x", sums, lambda x, total: (x * fitted.n - total).cast("decimal(19,0)"))
+    squares = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)"))
+    explained = F.array(*(F.lit(float(v / fitted.trace)) for v in fitted.values))
+    return rows.select("vec_id", squares.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(whitening.identity_error(rows)).alias("identity_error"),
+    )
