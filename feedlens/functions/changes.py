@@ -69,20 +69,24 @@ _READ_SCHEMA = ", ".join(
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
-def json_object(line: Column, schema: str) -> Column:
-    """The line's fields when it holds exactly one JSON object, else null.
+def marked_array(line: Column, schema: str) -> Column:
+    """The line's fields as the first of two array elements; the second is a marker.
 
     A JSON reader stops at the end of the first object and ignores what
-    follows.  So the line is read as the first of two array elements: only
-    if the second one is the marker put there, the line was one whole object.
+    follows.  Only if the marker is read as the second element, the line was
+    one whole value: see ``whole_object``.
     """
-    both = F.from_json(
+    return F.from_json(
         F.concat(F.lit("["), line, F.lit(',{"_end":"1"}]')),
         f"array<struct<{schema.replace(' string', ':string').replace(' variant', ':variant')}, `_end`:string>>",
         {"allowSingleQuotes": "false"},
     )
-    whole = line.rlike(r"^[ \t\r\n]*\{") & (F.size(both) == 2) & (F.get(both, F.lit(1))["_end"] == "1")
-    return F.when(whole, F.get(both, F.lit(0)))
+
+
+def whole_object(line: Column, marked: Column) -> Column:
+    """The fields in ``marked`` when the line holds exactly one JSON object, else null."""
+    whole = line.rlike(r"^[ \t\r\n]*\{") & (F.size(marked) == 2) & (F.get(marked, F.lit(1))["_end"] == "1")
+    return F.when(whole, F.get(marked, F.lit(0)))
 
 
 def json_boolean(text: Column) -> Column:
@@ -133,14 +137,12 @@ def parse_changes(df: DataFrame, line_col: str = "value", keep: tuple[str, ...]
     as JSON text, ``event_timestamp`` and the UTC hour parts.
     Nothing is filtered; callers choose with ``is_event`` and ``reject_reason``.
 
-    Each line is parsed once, by ``from_json`` with a fixed schema.
+    Each line is parsed once, by ``from_json`` with a fixed schema, into a
+    column of its own that everything else is taken from.
     """
     line = F.col(line_col)
-    parsed = df.select(
-        *[F.col(c) for c in keep],
-        line.alias("line"),
-        json_object(line, _READ_SCHEMA).alias(_J),
-    )
+    read = df.select(*[F.col(c) for c in keep], line.alias("line"), marked_array(line, _READ_SCHEMA).alias(_J))
+    parsed = fields_barrier(read).withColumn(_J, whole_object(F.col("line"), F.col(_J)))
     is_object = F.col(_J).isNotNull()
     uuid_text = F.when(
         F.expr(f"schema_of_variant({_J}.uuid)") == "STRING",
@@ -238,4 +240,5 @@ def is_minor_line(line_col: str) -> Column:
     Used by the live counters, which count every line and must not drop
     broken ones.
     """
-    return F.coalesce(json_boolean(json_object(F.col(line_col), "`minor` string")["minor"]), F.lit(False))
+    line = F.col(line_col)
+    return F.coalesce(json_boolean(whole_object(line, marked_array(line, "`minor` string"))["minor"]), F.lit(False))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.changes import fields_barrier, json_boolean, json_object
+from feedlens.functions.changes import fields_barrier, json_boolean, marked_array, whole_object
 from feedlens.functions.legacy_literal import decode_legacy
 from feedlens.operators.filters import (
     LEGACY_NAMESPACE_PREFIXES,
@@ -84,7 +84,9 @@ def legacy_rows_from_json(lines: DataFrame, line_col: str = "value") -> DataFram
     timestamp`` and a ``length`` key; ``minor`` absent or null is false.
     ``length`` null or empty gives ``-1, -1``; a null side counts 0.
     """
-    parsed = fields_barrier(lines.select(json_object(F.col(line_col), _LEGACY_JSON_SCHEMA).alias("_j")))
+    line = F.col(line_col)
+    read = fields_barrier(lines.select(line.alias("_line"), marked_array(line, _LEGACY_JSON_SCHEMA).alias("_j")))
+    parsed = fields_barrier(read.select(whole_object(F.col("_line"), F.col("_j")).alias("_j")))
     parsed = parsed.where(F.col("_j").isNotNull())
     length_text = F.expr("to_json(_j.length)")
     empty = length_text.isin("null", "{}", "[]", '""', "0", "false")

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.changes import parse_changes
-from feedlens.operators import activity, facts, projections, reports, snapshots
+from feedlens.operators import activity, facts, projections, related, reports, snapshots
 from feedlens.operators import legacy as L
 from feedlens.operators import views as V
 from feedlens.operators.ranking import assign_positions as number_positions
 from feedlens.plans import legacy_batch as legacy_plans
-from feedlens.plans import master, refresh
+from feedlens.plans import intake, master, refresh
 from feedlens.plans.store import Store, append_status
 from feedlens.session import ensure_session
 from feedlens.sources import tables
@@ -446,6 +446,33 @@ def late_data_repair(
     return refresh.refresh_hours(spark, store.read_master(spark, "edits"), repaired, store)
 
 
+def import_backlog(
+    spark: SparkSession, folder: str, kept_since: str = "2026-03-01T00:00:00", store_dir: str | None = None
+) -> DataFrame:
+    """Import a recovered backlog into a store with views; return the hourly rows of the repaired hours.
+
+    Raw edits are kept from ``kept_since`` on; older hours only have their views.
+    """
+    store = _store(spark, "backlog", store_dir)
+    master.load_edits_master(spark, _edits(spark, folder), store)
+    refresh.load_hourly_views(spark, _rankings(spark, folder), _metrics(spark, folder), store)
+    return intake.import_backlog(spark, read_table(spark, folder, "backlog_records"), store, kept_since)
+
+
+def daily_cycles(
+    spark: SparkSession, folder: str, first_hour: str = "2026-03-01T00:00:00",
+    cycles: tuple[str, ...] = ("2026-03-29T00:00:00", "2026-03-30T00:00:00", "2026-03-31T00:00:00", "2026-04-01T00:00:00"),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole system at several times: each cycle takes in the feed so far; return the final views."""
+    store = _store(spark, "cycles", store_dir)
+    master.load_edits_master(spark, _edits(spark, folder), store)
+    refresh.load_hourly_views(spark, _rankings(spark, folder), _metrics(spark, folder), store)
+    for until in cycles:
+        intake.run_cycle(spark, read_table(spark, folder, "feed_records"), store, until, first_hour)
+    return _stored_final(spark, store)
+
+
 def legacy_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The legacy full recompute: four top-20 report files and the seven statistics."""
     ensure_session(spark)
@@ -496,6 +523,17 @@ def editor_sessions(spark: SparkSession, folder: str, minutes: int = 60) -> Data
     return activity.editor_sessions(_edits(spark, folder), read_table(spark, folder, "wiki_logs"), minutes)
 
 
+def related_pages(spark: SparkSession, folder: str, size: int = 10, min_shared: int = 2) -> DataFrame:
+    """For every content page, the pages most often edited by the same people."""
+    return related.related_pages(related.page_editors(_edits(spark, folder)), size, min_shared)
+
+
+def suggest_pages(spark: SparkSession, folder: str, size: int = 10) -> DataFrame:
+    """Content pages for every person to edit next, related to those they have edited."""
+    edited = related.page_editors(_edits(spark, folder))
+    return related.suggest_pages(edited, related.related_pages(edited), size)
+
+
 def refresh_view(
     spark: SparkSession, folder: str, view: str = "pages", start: str = "2026-03-01T00:00:00",
     stop: str = "2026-03-28T00:00:00", store_dir: str | None = None,

@@ -10,12 +10,11 @@ or replaying a micro-batch after a failure, adds nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.changes import EDIT_TYPES, LOG_TYPE, parse_changes
-from feedlens.functions.hours import distinct_hour_keys, hour_keys_filter
+from feedlens.functions.hours import distinct_hour_keys
 from feedlens.operators.activity import merged_imports
 from feedlens.operators.projections import LOG_COLUMNS, nest_sizes, with_reason
 from feedlens.plans.store import (
@@ -28,22 +27,26 @@ from feedlens.plans.store import (
     append_rejects,
     overwrite_partitions,
 )
-from feedlens.sources.tables import scan_table
+from feedlens.sources.tables import Scratch, scan_hours
 
 MASTER_TABLES = ("changes", "edits", "logs", "rejects")
 
 
-def _parsed_once(lines: DataFrame, line_col: str) -> DataFrame:
+def _parsed_once(lines: DataFrame, line_col: str, scratch: Scratch) -> DataFrame:
     """Parsed lines, one row per accepted event and one per distinct rejected line.
 
-    A single de-duplication (one shuffle) serves both: accepted rows are keyed
-    by nonce, rejected rows by a hash of their text.
+    The parsed lines are stored once.  Copies are then found on the keys alone
+    (the nonce of an accepted line, a hash of a rejected one), and whole rows
+    are only matched with the few that have to go.
     """
     parsed = with_reason(parse_changes(lines, line_col))
     key = F.when(F.col("reason").isNull(), F.concat(F.lit("a:"), F.col("nonce"))).otherwise(
         F.concat(F.lit("r:"), F.sha2(F.col("line"), 256))
     )
-    return parsed.withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
+    rows = scratch.store(parsed.withColumns({"_key": key, "_row": F.monotonically_increasing_id()}))
+    repeated = rows.groupBy("_key").agg(F.min("_row").alias("_kept"), F.count("*").alias("_n")).where("_n > 1")
+    copies = rows.select("_key", "_row").join(repeated, "_key").where("_row <> _kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").drop("_key", "_row")
 
 
 def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,13 +58,11 @@ def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def import_changes(spark: SparkSession, lines: DataFrame, store: Store, line_col: str = "value") -> None:
     """Store change lines in the master tables; rejected lines go to ``rejects``.
 
-    The lines are parsed and de-duplicated once and kept (memory, then
-    disk) while the three tables and the rejects are written from them, so
-    each line is parsed and shuffled a single time.
+    The lines are parsed once, into a table in shared storage that all four
+    tables are written from.
     """
-    parsed = _parsed_once(lines, line_col).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted, rejected = _split(parsed)
-    try:
+    with Scratch(spark, "import") as scratch:
+        accepted, rejected = _split(_parsed_once(lines, line_col, scratch))
         keys = distinct_hour_keys(accepted)
         changes = accepted.select("nonce", "event_timestamp", "type", F.col("line").alias("content"), *H)
         append_new_master_rows(spark, changes, store.master("changes"), CHANGES_SCHEMA, keys)
@@ -70,8 +71,6 @@ def import_changes(spark: SparkSession, lines: DataFrame, store: Store, line_col
         logs = accepted.where(F.col("type") == LOG_TYPE).select(*LOG_COLUMNS)
         append_new_master_rows(spark, logs, store.master("logs"), LOGS_SCHEMA, keys)
         append_rejects(spark, rejected, store.rejects)
-    finally:
-        parsed.unpersist()
 
 
 def table_sizes(spark: SparkSession, store: Store) -> DataFrame:
@@ -92,11 +91,7 @@ def table_sizes(spark: SparkSession, store: Store) -> DataFrame:
 def load_edits_master(spark: SparkSession, edits: DataFrame, store: Store) -> None:
     """Store an existing edits master table (any layout) in the hour-partitioned store."""
     rows = edits.select(*[f.name for f in EDITS_SCHEMA.fields]).dropDuplicates(["nonce"])
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_new_master_rows(spark, rows, store.master("edits"), EDITS_SCHEMA)
-    finally:
-        rows.unpersist()
+    append_new_master_rows(spark, rows, store.master("edits"), EDITS_SCHEMA, distinct_hour_keys(edits))
 
 
 def merge_edits(spark: SparkSession, lines: DataFrame, store: Store, line_col: str = "value") -> DataFrame:
@@ -107,24 +102,19 @@ def merge_edits(spark: SparkSession, lines: DataFrame, store: Store, line_col: s
     stored already keeps its row; rejected lines go to ``rejects``.
     Returns the hours that gained rows, ``(year, month, day, hour)``.
     """
-    parsed = _parsed_once(lines, line_col).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted, rejected = _split(parsed)
-    incoming = nest_sizes(accepted.where(F.col("type").isin(*EDIT_TYPES))).select(
-        *[f.name for f in EDITS_SCHEMA.fields]
-    ).checkpoint(eager=True)
-    path = store.master("edits")
-    stored = scan_table(spark, path, EDITS_SCHEMA, [f.name for f in EDITS_SCHEMA.fields])
-    # An event's copies share its hour, so only the incoming hours are read:
-    # a stored nonce keeps its row, and late events land in their own hour.
-    candidates = stored.where(hour_keys_filter(distinct_hour_keys(incoming)))
-    fresh = incoming.join(candidates.select(*H, "nonce"), [*H, "nonce"], "left_anti").checkpoint(eager=True)
-    touched = fresh.select(*H).distinct().checkpoint(eager=True)
-    keys = distinct_hour_keys(touched)
-    if keys:
-        kept = stored.where(hour_keys_filter(keys))
-        overwrite_partitions(kept.unionByName(fresh), path, H)
-    append_rejects(spark, rejected, store.rejects)
-    parsed.unpersist()
+    columns, path = [f.name for f in EDITS_SCHEMA.fields], store.master("edits")
+    with Scratch(spark, "merge") as scratch:
+        accepted, rejected = _split(_parsed_once(lines, line_col, scratch))
+        incoming = nest_sizes(accepted.where(F.col("type").isin(*EDIT_TYPES))).select(*columns)
+        # An event's copies share its hour, so only the incoming hours are read:
+        # a stored nonce keeps its row, and late events land in their own hour.
+        candidates = scan_hours(spark, path, EDITS_SCHEMA, distinct_hour_keys(incoming), [*H, "nonce"])
+        fresh = scratch.store(incoming.join(candidates, [*H, "nonce"], "left_anti"))
+        touched = fresh.select(*H).distinct().checkpoint(eager=True)
+        keys = distinct_hour_keys(touched)
+        if keys:
+            overwrite_partitions(scan_hours(spark, path, EDITS_SCHEMA, keys, columns).unionByName(fresh), path, H)
+        append_rejects(spark, rejected, store.rejects)
     return touched
 
 

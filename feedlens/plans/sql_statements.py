@@ -606,3 +606,62 @@ WITH counts AS (
 totals AS (SELECT id, name, CAST(sum(count) AS BIGINT) AS value FROM counts GROUP BY ALL)
 SELECT id, row_number() OVER (PARTITION BY id ORDER BY value DESC, name) - 1 AS position, name, value FROM totals
 """
+
+# All feed records have arrived before the last cycle, so the views hold every event.
+DAILY_CYCLES_SQL = FEED_PARSED + FEED_EDITS + f"""
+SELECT * FROM ({final_views_sql(
+    "SELECT * FROM (" + STORED_HOURLY + ") WHERE make_timestamp(year, month, day, hour, 0, 0) < TIMESTAMP '2026-03-01 00:00:00'"
+    + " UNION ALL SELECT * FROM (" + hourly_views_sql("SELECT * FROM merged", _hour_range("2026-03-01 00:00:00", "2026-04-01 00:00:00")) + ")")})
+"""
+
+IMPORT_BACKLOG_SQL = FEED_PARSED.replace("feed_records", "backlog_records") + FEED_EDITS + f"""
+, touched AS (SELECT DISTINCT make_timestamp(year, month, day, hour, 0, 0) AS h FROM late),
+stored AS (
+  SELECT * FROM ({STORED_HOURLY}) WHERE make_timestamp(year, month, day, hour, 0, 0) IN (SELECT h FROM touched)
+)
+SELECT * FROM ({hourly_views_sql("SELECT * FROM merged", "SELECT h FROM touched WHERE h >= TIMESTAMP '2026-03-01 00:00:00'")})
+UNION ALL
+SELECT id, year, month, day, hour, name, CAST(sum(value) AS BIGINT) FROM (
+  SELECT * FROM stored WHERE make_timestamp(year, month, day, hour, 0, 0) < TIMESTAMP '2026-03-01 00:00:00'
+  UNION ALL
+  SELECT * FROM ({hourly_views_sql("SELECT * FROM late", "SELECT h FROM touched WHERE h < TIMESTAMP '2026-03-01 00:00:00'")})
+) GROUP BY ALL
+"""
+
+_RELATED = """
+WITH e AS (
+  SELECT DISTINCT title, editor FROM wiki_edits WHERE NOT bot AND namespace = 0 AND ends_with(server_name, 'wikipedia.org')
+), n AS (SELECT title, count(*) AS people FROM e GROUP BY title),
+p AS (
+  SELECT a.title, b.title AS related_title, count(*) AS shared_editors
+  FROM e a JOIN e b ON a.editor = b.editor AND a.title <> b.title GROUP BY ALL HAVING count(*) >= 2
+), s AS (
+  SELECT p.title, related_title, shared_editors, shared_editors / (x.people + y.people - shared_editors) AS similarity
+  FROM p JOIN n x ON x.title = p.title JOIN n y ON y.title = related_title
+), r AS (
+  SELECT title, related_title, CAST(shared_editors AS BIGINT) AS shared_editors, CAST(similarity AS DOUBLE) AS similarity FROM s
+  QUALIFY row_number() OVER (PARTITION BY title ORDER BY similarity DESC, encode(related_title)) <= 10
+)
+"""
+
+RELATED_PAGES_SQL = _RELATED + "SELECT * FROM r"
+
+SUGGEST_PAGES_SQL = _RELATED + """
+, c AS (
+  SELECT e.editor, related_title AS title, count(*) AS support, max(similarity) AS similarity
+  FROM e JOIN r USING (title) GROUP BY ALL
+), k AS (
+  SELECT editor, row_number() OVER (PARTITION BY editor ORDER BY support DESC, similarity DESC, encode(title)) - 1 AS position, title, support, similarity
+  FROM c ANTI JOIN e USING (editor, title)
+)
+SELECT * FROM k WHERE position < 10
+"""
+
+LIVE_TOP_PAGES_SQL = FEED_PARSED + """
+, w AS (
+  SELECT CAST(floor(epoch(arrival_ts) / 600) AS BIGINT) - k AS first, title, nonce
+  FROM ev, range(6) t(k) WHERE is_valid AND type IN ('edit', 'new') AND namespace = 0 AND ends_with(server_name, 'wikipedia.org')
+), c AS (SELECT first, title, count(DISTINCT nonce) AS count FROM w GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY first ORDER BY count DESC, encode(title)) - 1 AS position FROM c)
+SELECT to_timestamp(first * 600) AS window_start, to_timestamp(first * 600 + 3600) AS window_end, position, title, count FROM r WHERE position < 10
+"""

@@ -7,7 +7,8 @@ All tables of one deployment live under a root folder:
     Appends are idempotent: rows whose nonce the hour already holds are
     skipped, so a replayed file or micro-batch adds nothing.
 ``master/rejects``
-    Lines that could not be stored, with a reason, keyed by a line hash.
+    Lines that could not be stored, with a reason, keyed by a line hash and
+    partitioned by the first digit of it.
 ``views/hourly``
     All hourly views in one table ``(id, hour, name, value)`` partitioned by
     date (``year, month, day``).  Ranking views store counts; the
@@ -22,6 +23,13 @@ All tables of one deployment live under a root folder:
 ``views/status``
     Progress rows ``(id, year, month, day, hour)``: one per finished hour of
     an hourly view, one per run of a final view.
+``views/added``
+    Nonces of events that were added to the stored counts of hours whose raw
+    edits are no longer kept.
+``views/stale``
+    Hours that late events fell in, noted before these are stored.
+``master/taken``
+    The feed records that a cycle has taken in, by their place in the log.
 """
 
 from __future__ import annotations
@@ -41,8 +49,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from feedlens.functions.hours import distinct_hour_keys, hour_keys_filter
-from feedlens.sources.tables import scan_table
+from feedlens.functions.hours import distinct_hour_keys
+from feedlens.sources.tables import exists, scan_hours, scan_table
 
 H = ["year", "month", "day", "hour"]
 D = ["year", "month", "day"]
@@ -131,6 +139,18 @@ class Store:
     def status(self) -> str:
         return f"{self.root}/views/status"
 
+    @property
+    def added(self) -> str:
+        return f"{self.root}/views/added"
+
+    @property
+    def taken(self) -> str:
+        return f"{self.root}/master/taken"
+
+    @property
+    def stale(self) -> str:
+        return f"{self.root}/views/stale"
+
     # ------------------------------------------------------------ reads
 
     def read_master(self, spark: SparkSession, table: str) -> DataFrame:
@@ -160,8 +180,8 @@ def append_new_master_rows(
     """Append rows whose ``(hour, nonce)`` the table does not hold yet.
 
     ``rows`` must already hold one row per nonce (cache it: it is read twice).
-    Copies of an event share its hour, so only the hours the new rows touch
-    are read from the stored side, named as partition filters.  Writing is
+    Copies of an event share its hour, so only the folders of the hours that
+    the new rows touch are listed and read on the stored side.  Writing is
     rebalanced by hour: adaptive execution splits a hot hour over several
     tasks and merges quiet ones.  ``hour_keys`` may name a superset of the
     rows' hours when the caller knows them already.
@@ -170,7 +190,7 @@ def append_new_master_rows(
     keys = hour_keys if hour_keys is not None else distinct_hour_keys(rows)
     if not keys:
         return
-    existing = scan_table(spark, path, schema, [*H, "nonce"]).where(hour_keys_filter(keys))
+    existing = scan_hours(spark, path, schema, keys, [*H, "nonce"])
     fresh = rows.select(*columns).join(existing, [*H, "nonce"], "left_anti")
     (
         fresh.hint("rebalance", *H)
@@ -181,12 +201,19 @@ def append_new_master_rows(
 
 
 def append_rejects(spark: SparkSession, rejected: DataFrame, path: str) -> None:
-    """Append rejected lines not stored yet, one row per distinct line."""
-    rows = rejected.select(F.sha2(F.col("line"), 256).alias("line_hash"), "line", "reason").dropDuplicates(
-        ["line_hash"]
-    )
-    existing = scan_table(spark, path, REJECTS_SCHEMA, ["line_hash"])
-    rows.join(existing, "line_hash", "left_anti").write.mode("append").parquet(path)
+    """Append rejected lines not stored yet, one row per distinct line.
+
+    Only the buckets that the lines fall in are listed and read.
+    """
+    hashed = F.sha2(F.col("line"), 256)
+    rows = rejected.select(hashed.alias("line_hash"), "line", "reason", F.substring(hashed, 1, 1).alias("bucket")).dropDuplicates(["line_hash"])
+    touched = [r["bucket"] for r in rejected.select(F.substring(hashed, 1, 1).alias("bucket")).distinct().collect()]
+    folders = [f for f in (f"{path}/bucket={b}" for b in sorted(touched)) if exists(spark, f)]
+    if folders:
+        stored = spark.read.schema(REJECTS_SCHEMA).parquet(*folders).select("line_hash")
+        rows = rows.join(stored, "line_hash", "left_anti")
+    if touched:
+        rows.write.mode("append").partitionBy("bucket").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = ()) -> None:

@@ -26,7 +26,8 @@ from feedlens.operators.views import FINAL_METRICS_ID
 from feedlens.plans.master import import_changes
 from feedlens.plans.store import Store, upsert_metrics
 
-def _start(writer, trigger: dict | None):
+
+def start_query(writer, trigger: dict | None):
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
@@ -41,7 +42,7 @@ def stream_to_master(lines: DataFrame, store: Store, checkpoint: str, line_col:
         import_changes(spark, batch.select(F.col(line_col).alias("value")), store)
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return start_query(writer, trigger)
 
 
 def live_counters(
@@ -142,7 +143,7 @@ def stream_counters(
             changed = changed | (F.col("window_start") >= F.lit(newest["before"]))
         write_interval_folders(counter_rows(_interval_sums(stored).where(closed & changed), keep_zero_minor), out_path)
 
-    return _start(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
+    return start_query(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
 
 
 _PARTS_SCHEMA = "window_start timestamp, window_end timestamp, `all` bigint, minor bigint, batch bigint"
@@ -209,7 +210,7 @@ def speed_layer(
         counts.writeStream.outputMode("update").foreachBatch(write_batch)
         .option("checkpointLocation", f"{checkpoint_root}/counters")
     )
-    return master, _start(writer, trigger)
+    return master, start_query(writer, trigger)
 
 
 def archive_stream(lines: DataFrame, path: str, checkpoint: str, line_col: str = "value",
@@ -226,4 +227,4 @@ def archive_stream(lines: DataFrame, path: str, checkpoint: str, line_col: str =
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _start(writer, trigger)
+    return start_query(writer, trigger)

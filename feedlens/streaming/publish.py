@@ -7,8 +7,14 @@ de-duplicate replays by key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from feedlens.functions.changes import parse_changes
+from feedlens.streaming.jobs import start_query
 
 
 def keyed_messages(parsed: DataFrame) -> DataFrame:
@@ -39,3 +45,24 @@ def publish_changes(messages: DataFrame, brokers: str, topic: str) -> None:
         .option("topic", topic)
         .save()
     )
+
+
+def topic_writer(brokers: str, topic: str) -> Callable[[DataFrame], None]:
+    """A ``send`` for ``publish_live`` that writes to a topic of a message broker."""
+    return lambda messages: publish_changes(messages, brokers, topic)
+
+
+def publish_live(
+    lines: DataFrame, send: Callable[[DataFrame], None], checkpoint: str, line_col: str = "value", trigger: dict | None = None
+) -> StreamingQuery:
+    """Publish every event of a stream of change lines as it arrives.
+
+    Each micro-batch goes to ``send`` as ``(key, value)`` messages, one for each
+    of its events.  Only when all are sent, the batch counts as done; after a
+    stop, an unfinished one is sent again whole.  So no event is ever missing,
+    and consumers drop repeats by their key.
+    """
+    def send_batch(batch: DataFrame, batch_id: int) -> None:
+        send(keyed_messages(parse_changes(batch, line_col)))
+
+    return start_query(lines.writeStream.foreachBatch(send_batch).option("checkpointLocation", checkpoint), trigger)

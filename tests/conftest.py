@@ -50,6 +50,7 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for name in ("feed_records", "wiki_edits", "wiki_logs", "legacy_archive", "partial_rankings",
-                 "partial_metrics", "view_status", "count_snapshots", "stored_host_hours"):
+                 "partial_metrics", "view_status", "count_snapshots", "stored_host_hours",
+                 "backlog_records"):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con

@@ -54,6 +54,10 @@ CASES = [
     ("trending_pages", jobs.trending_pages, sql.TRENDING_PAGES_SQL),
     ("editor_sessions", jobs.editor_sessions, sql.EDITOR_SESSIONS_SQL),
     ("refresh_view", jobs.refresh_view, sql.REFRESH_VIEW_SQL),
+    ("import_backlog", jobs.import_backlog, sql.IMPORT_BACKLOG_SQL),
+    ("daily_cycles", jobs.daily_cycles, sql.DAILY_CYCLES_SQL),
+    ("related_pages", jobs.related_pages, sql.RELATED_PAGES_SQL),
+    ("suggest_pages", jobs.suggest_pages, sql.SUGGEST_PAGES_SQL),
 ]
 
 JSON_VALUED = {"project_logs", "flatten_changes"}

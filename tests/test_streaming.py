@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from feedlens.functions.changes import parse_changes
 from feedlens.operators.reports import interval_counts
 from feedlens.plans import master as M
 from feedlens.plans.store import Store
+from feedlens.plans import sql_statements as sql
 from feedlens.sources.tables import read_table
 from feedlens.streaming import jobs as J
+from feedlens.streaming.publish import keyed_messages, publish_live
 from feedlens.streaming.sources import line_stream_changes, record_stream
+from feedlens.streaming.top_pages import live_top_pages, read_top_pages, window_counts
+
+from tests.conftest import duck_for
+from tests.helpers import bag
 
 ONCE = {"availableNow": True}
 
@@ -75,3 +84,38 @@ def test_archive_then_watched_folder_round_trip(spark, small_tables, scratch):
          .option("checkpointLocation", f"{scratch}/cp2").trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch}/ev").count() == feed.count()
+
+
+def test_top_pages_hold_across_a_restart(spark, small_tables, scratch):
+    feed, a, b = halves(spark, small_tables)
+    run_twice(spark, feed, [b, a], f"{scratch}/in",  # the later half first: no record is too late
+              lambda s: live_top_pages(s, f"{scratch}/pages", f"{scratch}/cp", trigger=ONCE))
+    assert bag(read_top_pages(spark, f"{scratch}/pages").collect()) == bag(duck_for(small_tables).sql(sql.LIVE_TOP_PAGES_SQL).fetchall())
+
+
+def test_an_event_seen_again_counts_once_in_each_window(spark):
+    panes = spark.createDataFrame([(10, "t", "a"), (12, "t", "a"), (12, "t", "a"), (11, "t", "b")], "pane long, title string, nonce string")
+    got = {r["first"]: r["count"] for r in window_counts(panes, 3).collect()}
+    assert got == {8: 1, 9: 2, 10: 2, 11: 2, 12: 1}
+
+
+def test_publishing_goes_on_after_a_failed_send(spark, small_tables, scratch):
+    feed, a, b = halves(spark, small_tables)
+    sends = []
+
+    def send(messages):
+        sends.append(messages.count())
+        if len(sends) == 2:
+            messages.limit(5).write.mode("append").parquet(f"{scratch}/topic")
+            raise OSError("made up: the broker is gone halfway")
+        messages.write.mode("append").parquet(f"{scratch}/topic")
+
+    def start(s):
+        return publish_live(s, send, f"{scratch}/cp", trigger=ONCE)
+
+    with pytest.raises(StreamingQueryException):
+        run_twice(spark, feed, [a, b], f"{scratch}/in", start)
+    start(record_stream(spark, f"{scratch}/in/*", feed.schema, max_files_per_trigger=1)).awaitTermination()
+    want = keyed_messages(parse_changes(feed, "value")).select("key")
+    topic = spark.read.parquet(f"{scratch}/topic")
+    assert bag(topic.select("key").distinct().collect()) == bag(want.collect()) and len(sends) == 3
