@@ -68,8 +68,11 @@ def ensure_session(spark: SparkSession) -> SparkSession:
     is.  Only a local session without one gets a fresh scratch folder of its
     own; on a cluster a missing setting is an error, because a machine-local
     folder would not survive the loss of an executor.
+
+    Rows go to Python in batches of a few MB, as texts can be very long.
     """
     ensure_utc(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     if checkpoint_root(spark):
         return spark
     if not spark.sparkContext.master.startswith("local"):
