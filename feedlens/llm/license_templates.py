@@ -2,7 +2,7 @@
 
 #: Phrases that name a licence on their own.
 PHRASES = {
-    "the mit license": "mit",
+    "under the mit license": "mit",
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
