@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,9 +26,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from feedlens.llm.words import text_batches
 
 #: How byte-level vocabularies split text before merging.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PIECES = regex.compile(r" ?\p{L}++|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 #: Distinct pieces whose tokens a task remembers; beyond, it starts anew.
 REMEMBERED = 300_000
+#: Documents decoded together.
+TOGETHER = 500
 
 
 def byte_characters() -> dict[int, str]:
@@ -56,6 +59,11 @@ class Vocabulary:
         #: For rank r: the two tokens and the one that they become.
         self.rules = [(ids[a], ids[b], ids[a + b]) for a, b in content["model"]["merges"]]
         self.ranks = {a << 32 | b: rank for rank, (a, b, _) in enumerate(self.rules)}
+        #: The rank of each two bytes' rule, or -1.
+        self.byte_ranks = np.array([[self.ranks.get(a << 32 | b, -1) for b in self.first.tolist()] for a in self.first.tolist()])
+        #: All tokens' bytes in one array, and where each token's begin.
+        self.joined = np.frombuffer(b"".join(self.bytes), dtype=np.uint8)
+        self.starts = np.cumsum([0, *map(len, self.bytes)])
         self.split = regex.compile("|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True)))) if self.specials else None
 
     def merge(self, pieces: Sequence[str]) -> list[tuple[int, ...]]:
@@ -68,17 +76,18 @@ class Vocabulary:
         token = tokens.tolist()
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
         ranks, rules = self.ranks, self.rules
-        where: dict[int, list[int]] = {}
-        for at in range(len(token) - 1):
-            rank = ranks.get(token[at] << 32 | token[at + 1])
-            if rank is not None:
-                where.setdefault(rank, []).append(at)
-        active = list(where)
-        heapq.heapify(active)
+        pairs = self.byte_ranks[data[:-1], data[1:]]
+        pairs[bounds[:-1]] = pairs[bounds[1:] - 1] = -1
+        found = np.flatnonzero(pairs >= 0)
+        found = found[np.argsort(pairs[found], kind="stable")]
+        active, starts = np.unique(pairs[found], return_index=True)
+        where = {rank: at.tolist() for rank, at in zip(active.tolist(), np.split(found, starts[1:]))} if len(found) else {}
+        active, rank_of = list(where), ranks.get
         while active:
             rank = heapq.heappop(active)
             left, right, merged = rules[rank]
-            for at in sorted(where.pop(rank)):
+            places, high = where.pop(rank), merged << 32
+            for at in sorted(places) if left == right else places:
                 gone = after[at]
                 if token[at] != left or token[gone] != right:
                     continue  # a neighbour's merge took one of them
@@ -86,14 +95,21 @@ class Vocabulary:
                 last = after[at] = after[gone]
                 before[last] = at
                 first = before[at]
-                for place, pair in ((first, token[first] << 32 | merged), (at, merged << 32 | token[last])):
-                    rank = ranks.get(pair) if pair >= 0 else None
-                    if rank is not None:
-                        if rank in where:
-                            where[rank].append(place)
-                        else:
-                            where[rank] = [place]
-                            heapq.heappush(active, rank)
+                # The end of a piece is token -1, which no pair has.
+                new = rank_of(token[first] << 32 | merged)
+                if new is not None:
+                    if new in where:
+                        where[new].append(first)
+                    else:
+                        where[new] = [first]
+                        heapq.heappush(active, new)
+                new = rank_of(high | token[last])
+                if new is not None:
+                    if new in where:
+                        where[new].append(at)
+                    else:
+                        where[new] = [at]
+                        heapq.heappush(active, new)
         out, own = [], []
         for t in token[1:]:
             if t >= 0:
@@ -104,6 +120,18 @@ class Vocabulary:
         return out
 
 
+@lru_cache(maxsize=1)
+def load_vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a file, read once by each Python worker."""
+    return Vocabulary(path)
+
+
+def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Slices of ``values``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
+
+
 def _pieces(text: str, vocabulary: Vocabulary) -> list[str]:
     """The text's pieces; a special token is a piece of its own."""
     if not vocabulary.split:
@@ -133,19 +161,31 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", vocabulary_fil
     kept = [c for c in docs.columns if c not in (text, ids)]
 
     def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(path)
-        special = {token: (number,) for token, number in vocabulary.specials.items()}
-        known: dict[str, tuple[int, ...]] = dict(special)
-        for batch, texts in text_batches(batches, text, together=2 << 20):
+        vocabulary = load_vocabulary(path)
+        special = [(token, (number,)) for token, number in vocabulary.specials.items()]
+        place, tokens, sizes = {}, [], []  # of each known piece
+
+        def learn(pieces: list[tuple[str, tuple[int, ...]]]) -> None:
+            place.update(zip((p for p, _ in pieces), range(len(place), len(place) + len(pieces))))
+            tokens.append(np.fromiter(chain.from_iterable(own for _, own in pieces), dtype=np.int32))
+            sizes.append(np.array([len(own) for _, own in pieces], dtype=np.int32))
+
+        learn(special)
+        for batch, texts in text_batches(batches, text):
             split = [_pieces(t.decode(), vocabulary) for t in texts]
-            new = list({p for pieces in split for p in pieces} - known.keys())
-            if len(known) + len(new) > REMEMBERED:
-                known = dict(special)
-                new = list({p for pieces in split for p in pieces} - known.keys())
-            known.update(zip(new, vocabulary.merge(new)))
-            found = [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), dtype=np.int32) for pieces in split]
-            offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+            every = set(chain.from_iterable(split))
+            new = list(every - place.keys())
+            if len(place) + len(new) > REMEMBERED:
+                place, tokens, sizes = {}, [], []
+                learn(special)
+                new = list(every - place.keys())
+            learn(list(zip(new, vocabulary.merge(new))))
+            tokens, sizes = [np.concatenate(tokens)], [np.concatenate(sizes)]
+            at = np.fromiter(map(place.__getitem__, chain.from_iterable(split)), dtype=np.int64)
+            lengths = sizes[0][at]
+            ends = np.r_[0, np.cumsum(lengths)][np.cumsum([0, *map(len, split)])]
+            found = gathered(tokens[0], (np.cumsum(sizes[0]) - sizes[0])[at], lengths)
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found))
             yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), lists], [*kept, ids])
 
     schema = docs.select(*(F.col(f"`{c}`") for c in kept)).schema.add(ids, ArrayType(IntegerType()))
@@ -153,17 +193,26 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", vocabulary_fil
 
 
 def decode(encoded: DataFrame, ids: str = "ids", text: str = "text", vocabulary_file: str | None = None) -> DataFrame:
-    """``encoded`` with one more column, the text of the ids; null ids give an empty text."""
-    path = _path(vocabulary_file)
+    """``encoded`` with one more column, the text of the ids; null ids give an empty text.
+
+    A column that already has the name ``text`` is replaced.
+    """
+    path, kept = _path(vocabulary_file), [c for c in encoded.columns if c != text]
 
     def to_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = Vocabulary(path).bytes.__getitem__
+        vocabulary = load_vocabulary(path)
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(ids))
-            offsets, numbers = lists.offsets.to_pylist(), lists.values.to_numpy()
-            texts = [
-                b"".join(map(token, numbers[a:b].tolist())).decode("utf-8", "replace") for a, b in zip(offsets, offsets[1:])
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
-
-    return encoded.mapInArrow(to_text, StructType([*encoded.schema.fields, StructField(text, StringType())]))
+            for start in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(start, TOGETHER)
+                lists = part.column(part.schema.get_field_index(ids))
+                offsets, numbers = lists.offsets.to_numpy(), lists.values.to_numpy()
+                numbers = numbers[offsets[0] : offsets[-1]]
+                lengths = np.diff(vocabulary.starts)[numbers]
+                joined = gathered(vocabulary.joined, vocabulary.starts[numbers], lengths).tobytes()
+                ends = np.r_[0, np.cumsum(lengths)][offsets - offsets[0]].tolist()
+                texts = [joined[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+                columns = [part.column(part.schema.get_field_index(c)) for c in kept]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], [*kept, text])
+
+    fields = [field for field in encoded.schema.fields if field.name != text]
+    return encoded.mapInArrow(to_text, StructType([*fields, StructField(text, StringType())]))
