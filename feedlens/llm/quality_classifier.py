@@ -15,14 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.words import Words, scramble, text_batches
 
 #: N-grams are hashed to so many features.
 FEATURES = 1 << 18
-#: Labelled rows that the linear model is fitted on, at most; the scales come from all of them.
+#: Labelled documents that the model learns from, at most.
 FITTED_ROWS = 8_000
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _LOWER = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
@@ -102,40 +102,34 @@ def _chances(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(at[0]), float(at[1])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", fitted_rows: int = FITTED_ROWS) -> Model:
+def fit(labelled: DataFrame, text: str = "text", label: str = "label") -> Model:
     """The model of a table of texts and labels 0 or 1; rows with a null label are left out.
 
-    Class log-count ratios come from all rows, the support vectors from
-    ``fitted_rows`` of them, chosen by a hash of the text.  With labels of one
-    kind or none at all, every text gets the share of label 1 (0.5 if none).
+    The table must be bounded, as the distinct features of its texts pass
+    through the driver (a few KB for most, ``FEATURES`` numbers at most).  With
+    labels of one kind or none at all, every text gets the share of label 1
+    (0.5 if none).
     """
     rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, FEATURES), dtype=np.int64)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_batches(batches, "text"):
             found, sizes = features(texts)
-            label_of = np.repeat(batch.column(1).to_numpy(), sizes)
-            for k in (0, 1):
-                counts[k] += np.bincount(found[label_of == k], minlength=FEATURES)
-        some = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[0, some]), pa.array(counts[1, some])], ["feature", "bad", "good"])
-
-    counted = rows.mapInArrow(count, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
-    sample = rows.orderBy(F.xxhash64("text"), "label").limit(fitted_rows).toArrow()
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(found.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(1), lists], ["label", "features"])
+
+    sample = rows.mapInArrow(describe, "label int, features array<int>").orderBy(F.xxhash64("features"), "label").toArrow().combine_chunks()
     labels = sample["label"].to_numpy()
     if len(set(labels.tolist())) < 2:
         share = float(labels.mean()) if len(labels) else 0.5
         return Model(np.zeros(FEATURES), 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    classes = np.ones((2, FEATURES))
-    for k, name in enumerate(("bad", "good")):
-        classes[k, counted["feature"].to_numpy()] += counted[name].to_numpy()
-        classes[k] /= classes[k].sum()
+    lists = sample["features"].combine_chunks()
+    found, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    classes = np.array([1 + np.bincount(found[labels[owner] == k], minlength=FEATURES) for k in (0, 1)])
+    classes = classes / classes.sum(axis=1, keepdims=True)
     scales = np.log(classes[1] / classes[0])
-    parts = [features(texts) for _, texts in text_batches(iter(sample.to_batches()), "text")]
-    found, sizes = np.concatenate([f.astype(np.int32) for f, _ in parts]), np.concatenate([n for _, n in parts])
     fitted = np.arange(len(sizes)) % 5 > 0  # the others set the curve from margins to chances
-    owner = np.repeat(np.arange(len(sizes)), sizes)
     weights = dual_coordinate_descent(found[fitted[owner]], sizes[fitted], np.where(labels[fitted] == 1, 1.0, -1.0), scales) * scales
     aside = ~fitted if len(set(labels[~fitted].tolist())) == 2 else np.ones(len(sizes), dtype=bool)
     return Model(weights, *_chances(margins(found, sizes, weights)[aside], labels[aside]))
@@ -156,20 +150,27 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
 
 
 def score_with_labels(
-    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", threshold: float = 0.7
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", threshold: float = 0.7,
+    fitted_rows: int = FITTED_ROWS,
 ) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for each document.
 
-    The model learns from labelled documents, but for the quarter that is
-    held out: those whose id's CRC-32, as text, leaves 2 when divided by 4.
+    The model learns from ``fitted_rows`` labels, chosen by a hash of their id.
+    The quarter of all ids that is held out takes no part in this: those whose
+    CRC-32, as text, leaves 2 when divided by 4.
     Ids, languages and sources are never part of a score.  A null id counts
     as not held out and has no label; repeated rows are scored alike.  Other
     columns of both tables are ignored, whatever their names.
     """
-    held_out = F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
-    known = labels.select(F.col(doc_id).alias("labelled"), F.col(label).alias("label")).where(F.col("label").isNotNull()).distinct()
-    rows = docs.where(~held_out).select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    model = fit(rows.join(known, F.col("doc") == F.col("labelled")))
+    def held(name: str) -> Column:
+        return F.coalesce(F.crc32(F.col(name).cast("string")) % 4 == 2, F.lit(False))
+
+    known = labels.select(F.col(doc_id).alias("labelled"), F.col(label).cast("int").alias("label")).where("labelled is not null and label in (0, 1)")
+    chosen = known.where(~held("labelled")).distinct().orderBy(F.xxhash64("labelled"), "labelled", "label").limit(fitted_rows)
+    # The chosen labels are few, so documents are matched with them where they lie.
+    rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(F.broadcast(chosen), F.col("doc") == F.col("labelled"))
+    model = fit(rows)
+    held_out = held(doc_id)
     return score(docs, model, doc_id, text).select(
         doc_id, held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
