@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.storage import stored
+from feedlens.llm.storage import discard, stored
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -39,6 +39,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             F.inline(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")),
                              F.struct(F.col("u").alias("u"), F.col("m").alias("v"))))
         )
-        edges = stored(small.where("u <> v").distinct(), "links")
+        old, edges = edges, stored(small.where("u <> v").distinct(), "links")
+        discard(old)
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(roots)

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.storage import stored
+from feedlens.llm.storage import discard, stored
 
 #: Words are counted in so many hash slots; a slot's count stands for its words'.
 SLOTS = 1 << 20
@@ -107,9 +107,11 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
 
     first = stored(lines.groupBy("node").agg(F.min(F.struct("doc", "line_no")).alias("first")), "first")
     nodes = lines.groupBy("node").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    postings = stored(nodes, "nodes").select("node", "size", F.posexplode("prefix").alias("place", "word"))
+    nodes = stored(nodes, "nodes")
+    postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "word"))
     shared = postings.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1")
     postings = stored(postings.join(shared, "word"), "postings")
+    discard(nodes)
     few, many = postings.where(F.col("holders") <= FEW), postings.where(F.col("holders") > FEW).join(first, "node")
 
     def possible() -> Column:
@@ -129,7 +131,9 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
         similar = common * 100 >= (F.size("a_words") + F.size("b_words") - common) * percent
         firsts = both.where(similar).select("a", "b").join(first.toDF("a", "a_first"), "a").join(first.toDF("b", "b_first"), "b")
         later = F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b"))
-        return stored(firsts.select(later.alias("node")).distinct(), "matched")
+        later_ones = stored(firsts.select(later.alias("node")).distinct(), "matched")
+        discard(pairs, sets)
+        return later_ones
 
     def pairs_of(joined: DataFrame) -> DataFrame:
         return joined.where(possible()).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
@@ -140,6 +144,7 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     done = matched(pairs_of(every).union(pairs_of(with_earliest)))
     rest = many.join(done, "node", "left_anti")
     late = matched(pairs_of(rest.alias("a").join(many.alias("b"), "word").where("b.first < a.first")))
+    discard(postings)
 
     similar = done.union(late).withColumn("similar", F.lit(True))
     known = first.join(similar, "node", "left").select("node", F.col("first").alias("f"), F.coalesce("similar", F.lit(False)).alias("similar"))
@@ -156,7 +161,9 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
 
 def without_lines(docs: DataFrame, removed: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that ``later_matches`` lists; null texts stay null."""
-    found = removed.select(F.struct(F.col(doc_id).alias("id"), "text_hash").alias("removed_from"), "removed").dropDuplicates(["removed_from"])
-    joined = docs.join(found, F.struct(docs[doc_id].alias("id"), _text_hash(text).alias("text_hash")) == F.col("removed_from"), "left")
-    lines = F.filter(F.split(F.col(text), "\n", -1), lambda _, at: ~F.coalesce(F.array_contains("removed", at), F.lit(False)))
-    return joined.withColumn(text, F.array_join(lines, "\n")).select(*docs.columns)
+    found = removed.select(F.struct(F.col(doc_id).alias("id"), "text_hash").alias("key"), "removed").dropDuplicates(["key"])
+    packed = docs.select(F.struct(F.col(doc_id).alias("id"), _text_hash(text).alias("text_hash")).alias("key"), F.struct("*").alias("row"))
+    # Compared null-safely: a null id has lines too.
+    joined = packed.alias("d").join(found.alias("f"), F.expr("d.key <=> f.key"), "left")
+    lines = F.filter(F.split(F.col("row")[text], "\n", -1), lambda _, at: ~F.coalesce(F.array_contains("removed", at), F.lit(False)))
+    return joined.select(*(F.array_join(lines, "\n").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
-from feedlens.llm.storage import stored
+from feedlens.llm.storage import discard, stored
 from feedlens.llm.words import distinct, scramble, shingle_sets, text_batches
 
 #: Shingles counted together before a task reports those it saw repeatedly.
@@ -210,6 +210,7 @@ def jaccard_components(
 
         schema = ", ".join(["node long", *(f"{c} array<{item}>" for c in columns)])
         found = docs.select(F.xxhash64("doc").alias("key"), "text").mapInArrow(made, schema)
+        found = found.groupBy("node").agg(*(F.first(c).alias(c) for c in columns))  # ids and texts can repeat
         a, b = (found.toDF(*(f"{end}_{c}" for c in found.columns)) for end in "ab")
         return pairs.join(a, F.col("a") == F.col("a_node")).join(b, F.col("b") == F.col("b_node"))
 
@@ -233,10 +234,13 @@ def jaccard_components(
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix under every other order too, and are similar enough."""
         names = [f"order_{seed}" for seed in range(2, orders + 1)]
-        both = with_lists(stored(pairs, "pairs"), names, other_prefixes, "int")
+        pairs = stored(pairs, "pairs")
+        both = with_lists(pairs, names, other_prefixes, "int")
         for name in names:
             both = both.where(F.arrays_overlap(f"a_{name}", f"b_{name}"))
-        both = with_lists(stored(both.select("a", "b").distinct(), "pairs"), ["shingles"], whole_sets, "long")
+        near = stored(both.select("a", "b").distinct(), "pairs")
+        discard(pairs)
+        both = with_lists(near, ["shingles"], whole_sets, "long")
         common = F.size(F.array_intersect("a_shingles", "b_shingles"))
         union = F.size("a_shingles") + F.size("b_shingles") - common
         return both.where(common * 100 >= union * percent).select("a", "b").distinct()
