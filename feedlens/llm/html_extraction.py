@@ -161,12 +161,18 @@ def _named(parser: _Lines, held: list[int], shown: list[bool]) -> int | None:
     return max(named, key=lambda r: (held[r], r), default=None)
 
 
-def _within(parser: _Lines, best: int) -> list[bool]:
-    """Which regions lie in one of them."""
+def _within(parser: _Lines, best: int, held: list[int] | None = None) -> list[bool]:
+    """Which regions lie in one of them; with ``held``, also in its other parts.
+
+    An article can come in several elements of one kind side by side: those
+    with content of their own.
+    """
     inside = [False] * len(parser.regions)
     inside[best] = True
-    for region in range(best + 1, len(inside)):
-        inside[region] = inside[parser.regions[region][1]]
+    name, parent, _ = parser.regions[best]
+    for region in range(1, len(inside)):
+        part = held is not None and name in ("article", "main") and parser.regions[region][:2] == (name, parent) and held[region] > 0
+        inside[region] = inside[region] or part or parser.regions[region][1] >= 0 and inside[parser.regions[region][1]]
     return inside
 
 
@@ -229,7 +235,7 @@ def _region(parser: _Lines, texts: list[str], held: list[int], share: float) ->
 def main_text(html: str, spread: float = 1.0, share: float = 0.95) -> str:
     """The article of a page: its blocks, with white space made one space, joined by empty lines."""
     last = html.rfind("<")
-    if last >= 0 and ">" not in html[last:] and html[last + 1 : last + 2].strip():
+    if last >= 0 and ">" not in html[last:] and re.match(r"[A-Za-z/!?]", html[last + 1 : last + 2]):
         html = html[:last]  # a tag that the end of the page cuts off is no text
     parser = _Lines()
     parser.feed(html)
@@ -243,7 +249,7 @@ def main_text(html: str, spread: float = 1.0, share: float = 0.95) -> str:
     best = _named(parser, held, shown)
     if best is None:
         best = _region(parser, texts, held, share)
-    inside = _within(parser, best)
+    inside = _within(parser, best, held)
     return "\n\n".join(text for text, line in zip(texts, parser.lines) if text and inside[line.region])
 
 

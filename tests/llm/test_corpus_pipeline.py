@@ -27,3 +27,17 @@ def test_texts_without_ids_of_their_own_all_stay(spark, small_tables):
         docs = stage(spark, docs, small_tables)
         assert docs.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
         assert Counter((r["doc_id"], r["text"]) for r in docs.collect()) == Counter(good)
+
+
+def test_all_stages_on_odd_and_on_no_documents(spark, small_tables):
+    """Columns named like the stages' own, null, empty and very long texts, then an empty table."""
+    long = " ".join(prose(step) + f" number{k}." for k in range(300) for step in (1, 5, 7, 11))
+    rows = [(1, prose(3), "en", "a", "k", 1, [1]), (2, None, None, None, None, None, None), (3, "", "en", "a", "k", 1, [1]), (4, long, "en", "b", "k", 2, [2])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, key string, copies int, removed array<int>")
+    for docs in (table, table.limit(0)):
+        columns, count = docs.columns, docs.count()
+        for _, stage in corpus_pipeline.STAGES:
+            docs = stage(spark, docs, small_tables).checkpoint()
+        assert set(docs.columns) == {*columns, "ids"}
+        assert {(r["doc_id"], r["text"], r["key"]) for r in docs.collect()} <= {(1, rows[0][1], "k"), (4, long, "k")}
+        assert (docs.count() > 0) == (count > 0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -90,7 +91,7 @@ def test_ordinary_texts_of_any_script_are_kept(spark):
 def test_license_phrases_and_notices(docs, no_docs):
     rows = {r["doc_id"]: r for r in license_scan.scan_licenses(docs).collect()}
     row = rows[16]
-    assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (11, 3, 2, 8)
+    assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (11, 2, 1, 5)
     assert (row["base_labels"], row["labels"], row["score"]) == ("cc-by-nc,mit", "cc-by-nc,mit", 1.0)
     assert (rows[5]["labels"], rows[5]["score"], rows[5]["first_word"]) == ("", 0.0, None)
     assert license_scan.scan_licenses(no_docs).count() == 0
@@ -153,3 +154,36 @@ def test_classifier_separates_what_the_labels_do(spark, docs, no_docs):
     assert all(r["predicted"] == (r["doc_id"] + 1) % 2 for r in scored if r["held_out"])
     assert quality_classifier.score_with_labels(docs, labels.limit(0)).count() == len(TEXTS)
     assert quality_classifier.score_with_labels(no_docs, labels).count() == 0
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    """Made-up texts around the three phrases, with repeats, overlaps, case, symbols and other letters."""
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    choose, parts = random.Random(3), "under the mit license apache version 2 cc by nc MIT License, CC-BY-NC (2) é".split()
+    texts = [" ".join(choose.choices([*parts, *phrases], k=choose.randrange(40))) for _ in range(200)] + ["see the MIT license text", None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in license_scan.scan_licenses(table).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[row["doc_id"]] or "").translate(LOWER))
+        places = [(at, label) for phrase, label in phrases.items() for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split()]
+        starts = sorted(at for at, _ in places)
+        assert (row["n_words"], row["n_base"], row["base_labels"]) == (len(words), len(places), ",".join(sorted({label for _, label in places})))
+        assert (row["first_word"], row["last_word"]) == ((starts[0], starts[-1]) if starts else (None, None))
+        assert {label for _, label in places} <= set(row["labels"].split(",")) and 0 <= row["score"] <= 1
+
+
+def test_columns_with_the_operators_own_names_stay(spark):
+    rows = [(1, "a b c\nx y z w v", "one", 7, [5]), (2, "q\nx y z w v", "two", 8, [6]), (None, "q", "three", 9, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, key string, copies int, removed array<int>")
+    cleaned = line_dedup.without_lines(table, line_dedup.later_matches(table)).collect()
+    # A null id comes first, so its line stays and the second document keeps nothing.
+    assert sorted(tuple(r) for r in cleaned if r["doc_id"]) == [(1, rows[0][1], "one", 7, [5]), (2, "", "two", 8, [6])]
+    decoded = bpe.decode(bpe.encode(table, text="key"), text="text")
+    assert decoded.columns.count("text") == 1 and {r["text"] for r in decoded.collect()} == {"one", "two", "three"}
+
+
+def test_rows_that_repeat_an_id_do_not_multiply_near_copies(spark):
+    """Two near copies, each stored forty times under one id."""
+    words = [f"w{k}" for k in range(100)]
+    texts = [" ".join(words), " ".join([*words, "end"])]
+    table = spark.createDataFrame([(n % 2, texts[n % 2]) for n in range(80)], "doc_id long, text string").repartition(8)
+    assert bag(ngram_join.jaccard_components(table)) == Counter({(0, 97, 0): 40, (1, 98, 0): 40})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from feedlens.llm import url_filters
 from feedlens.llm.html_extraction import extract_text, main_text
 from feedlens.llm.queries import judged_urls
 from feedlens.llm.url_filters import judge_urls
@@ -41,6 +42,30 @@ def test_marked_wrappers_of_the_article_are_read():
     assert main_text(f'<body><div class="no-comments"><p>{text}</p></div>') == text
 
 
+def test_text_after_a_bare_sign_and_all_parts_of_an_article_stay():
+    assert main_text("<article><p>This costs <5 euro and more text follows") == "This costs <5 euro and more text follows"
+    first, second = "The first part has many words in it. " * 9, "The second part has some words in it. " * 5
+    page = f"<body><nav>Menu</nav><article><p>{first}</p></article><article><p>{second}</p></article><footer>End</footer></body>"
+    assert main_text(page) == f"{first.strip()}\n\n{second.strip()}"
+
+
+def test_a_long_page_is_read_whole():
+    text = "word " * 400_000
+    assert main_text(f"<article><p>{text}</p></article>") == text.strip()
+
+
+def test_the_exact_join_removes_false_positives_of_a_long_list(spark, monkeypatch):
+    """A million listed URLs in a filter made small on purpose: it stops most URLs, the join lets the others pass."""
+    monkeypatch.setattr(url_filters, "BLOCKS", 1 << 11)
+    listed = spark.range(1_000_000).selectExpr("concat('site', id, '.net/page/', id) as url")
+    pages = spark.range(0, 2_000_000, 1000).selectExpr("id as page_id", "concat('http://www.site', id, '.net/page/', id, '.html') as url", "'x' as host", "'y' as entry")
+    hashes = [listed.limit(0).union(pages.selectExpr("concat('other', page_id)")).select(*url_filters._hashes("url")).toPandas()]
+    stopped = url_filters.maybe_listed(hashes[0].iloc[:, 0].to_numpy(), hashes[0].iloc[:, 1].to_numpy(), url_filters.bloom_filter(listed))
+    assert stopped.mean() > 0.5
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, listed, rules=()).collect()}
+    assert got == {k: "block" if k < 1_000_000 else "allow" for k in range(0, 2_000_000, 1000)}
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", "<p>cut <b"), (3, "u", "<p>cut <b")], "page_id long, url string, html string")
     assert sorted(r["text"] for r in extract_text(pages).collect()) == ["", "", "cut", "cut"]
