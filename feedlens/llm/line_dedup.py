@@ -105,13 +105,12 @@ def later_matches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     short = F.transform(prefix, lambda w: F.hash(w))  # words that share a hash only add pairs to compare
     lines = stored(keyed.select("doc", "line_no", "node", sizes.alias("size"), short.alias("prefix")), "lines")
 
-    first = stored(lines.groupBy("node").agg(F.min(F.struct("doc", "line_no")).alias("first")), "first")
-    nodes = lines.groupBy("node").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    nodes = stored(nodes, "nodes")
+    earliest_line = F.min(F.struct("doc", "line_no")).alias("first")
+    nodes = stored(lines.groupBy("node").agg(earliest_line, F.first("size").alias("size"), F.first("prefix").alias("prefix")), "nodes")
+    first = nodes.select("node", "first")
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("place", "word"))
     shared = postings.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1")
     postings = stored(postings.join(shared, "word"), "postings")
-    discard(nodes)
     few, many = postings.where(F.col("holders") <= FEW), postings.where(F.col("holders") > FEW).join(first, "node")
 
     def possible() -> Column:
