@@ -19,6 +19,13 @@ from tests.conftest import duck_for
 FOLDERS = ["sf0.001", "odd"]
 
 
+def sizes(length: dict | None) -> dict[str, int]:
+    """The sizes before and after an edit: both -1 when none is given, and 0 for a side that is None."""
+    if not length:
+        return dict.fromkeys(("old", "new"), -1)
+    return {side: 0 if length[side] is None else length[side] for side in ("old", "new")}
+
+
 def legacy_rows(folder: str) -> list[dict]:
     """Kept legacy rows, decoded line by line with the standard library."""
     rows = []
@@ -27,12 +34,9 @@ def legacy_rows(folder: str) -> list[dict]:
         try:
             text = re.sub(r"(?<=\d)L(?=[,}\s])", "", line)
             d = ast.literal_eval(text)
-            length = d["length"]
-            old = (length["old"] or 0) if length else -1
-            new = (length["new"] or 0) if length else -1
             row = {"line_no": line_no, "page": d["title"], "editor": d["user"], "bot": bool(d["bot"]),
                    "minor": bool(d.get("minor", False)), "server": d["server_name"], "ts": d["timestamp"],
-                   "old": old, "new": new}
+                   **sizes(d["length"])}
             if not all(isinstance(row[k], str) for k in ("page", "editor", "server")):
                 continue
         except Exception:  # any unreadable line is rejected
