@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.hours import hour_range_filter
+from feedlens.functions.hours import HOUR_COLS, as_utc_hour, hour_range_filter, hour_start_col
 from feedlens.operators import views as V
 
 
@@ -58,6 +58,89 @@ def trending_pages(edits: DataFrame, first_day: date, last_day: date, size: int
     return ranked.select("day", (F.col("place") - 1).cast("bigint").alias("position"), "title", "edits", "previous_edits")
 
 
+#: Stands for all hosts together, where others have a row of their own.
+ALL_HOSTS = "*"
+
+
+def active_editors(edits: DataFrame, first_day: date, last_day: date, active: int = 5, very_active: int = 100) -> DataFrame:
+    """``day, server_name, active_editors, very_active_editors, returning_editors`` for each day and language edition.
+
+    Someone is active with ``active`` content edits in the seven days that end
+    with the day, and returning if that held a week before too.  The edition
+    ``*`` adds up what each person did in all of them, and has a row on quiet
+    days as well.  Bots don't count.
+
+    Each daily count is added to the fourteen days that it matters for, so one
+    aggregation serves all days, and a busy person is a few rows by then.
+    """
+    days = hour_range_filter(f"{first_day - timedelta(days=13)}T00:00:00", f"{last_day + timedelta(days=1)}T00:00:00")
+    content = edits.where(days & (F.col("namespace") == 0) & ~F.col("bot"))
+    person = ["server_name", "editor"]
+    daily = V.site_edits(content, ["year", "month", "day", *person]).groupBy(F.make_date("year", "month", "day").alias("on"), *person).agg(F.count("*").alias("n"))
+    both = daily.select("on", "editor", "n", F.explode(F.array("server_name", F.lit(ALL_HOSTS))).alias("server_name"))
+    spread = both.select(*person, "n", F.posexplode(F.sequence("on", F.date_add("on", 13))).alias("later", "day"))
+    weeks = spread.where(F.col("day").between(F.lit(first_day), F.lit(last_day))).groupBy("day", *person).agg(
+        F.sum(F.when(F.col("later") < 7, F.col("n")).otherwise(0)).alias("edits"),
+        F.sum(F.when(F.col("later") >= 7, F.col("n")).otherwise(0)).alias("edits_before"),
+    )
+    people = weeks.where(F.col("edits") >= active).groupBy("day", "server_name").agg(
+        F.count("*").alias("active_editors"),
+        F.count_if(F.col("edits") >= very_active).alias("very_active_editors"),
+        F.count_if(F.col("edits_before") >= active).alias("returning_editors"),
+    )
+    every_day = edits.sparkSession.range((last_day - first_day).days + 1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"), F.lit(ALL_HOSTS).alias("server_name"), *(F.lit(0).alias(c) for c in people.columns[2:])
+    )
+    return people.unionByName(every_day).groupBy("day", "server_name").agg(*(F.sum(c).alias(c) for c in people.columns[2:]))
+
+
+def capture_gaps(
+    edits: DataFrame, logs: DataFrame, start: datetime | str, stop: datetime | str, least_expected: int = 10, share: int = 10
+) -> DataFrame:
+    """Runs of hours in which far fewer events were stored than usual: ``server_name, gap_start, gap_stop, events, expected_events``.
+
+    Expected is the median of the same hour of the day over all days of
+    ``[start, stop)``, which are whole days.  An hour is lost if that is
+    ``least_expected`` or more and the hour has less than a ``share``-th of it.
+    ``*`` stands for all hosts together.  Repeated rows count once.
+
+    Events are counted by host and hour first; all later steps handle at most
+    one row for each hour of a host.
+    """
+    start, stop = as_utc_hour(start), as_utc_hour(stop)
+    days, rest = divmod((stop - start).total_seconds(), 86_400)
+    if rest or days < 1:
+        raise ValueError("the range must hold whole days")
+    first = int(start.timestamp()) // 3600
+    hour = (F.unix_seconds(hour_start_col()) / 3600 - first).cast("int").alias("hour")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        events = rows.where(hour_range_filter(start, stop)).select("nonce", "server_name", *HOUR_COLS).distinct()
+        return events.groupBy("server_name", hour).agg(F.count("*").alias("n"))
+
+    hosts = counts(edits).unionByName(counts(logs)).select("hour", "n", F.explode(F.array("server_name", F.lit(ALL_HOSTS))).alias("server_name"))
+    hourly = hosts.groupBy("server_name", "hour").agg(F.sum("n").alias("n"))
+    # One row for each host and hour of the day, with an entry for every day of the range.
+    by_day = F.map_from_entries(F.collect_list(F.struct((F.col("hour") / 24).cast("int"), "n")))
+    clock = hourly.groupBy("server_name", (F.col("hour") % 24).alias("clock")).agg(by_day.alias("by_day"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(int(days) - 1)), lambda d: F.coalesce(F.try_element_at("by_day", d), F.lit(0)))
+    clock = clock.select("server_name", "clock", every.alias("events")).withColumn("ordered", F.array_sort("events"))
+    middle = (F.get("ordered", F.lit(int(days - 1) // 2)) + F.get("ordered", F.lit(int(days) // 2))) / 2
+    usual = clock.withColumn("expected", middle).where(F.col("expected") >= least_expected)
+    lost = usual.select("server_name", "clock", "expected", F.posexplode("events").alias("on", "n")).where(F.col("n") * share < F.col("expected"))
+    lost = lost.withColumn("hour", F.col("on") * 24 + F.col("clock"))
+    # Hours that follow each other without a break keep their distance from their number.
+    run = F.col("hour") - F.row_number().over(Window.partitionBy("server_name").orderBy("hour"))
+    gaps = lost.withColumn("run", run).groupBy("server_name", "run").agg(
+        F.min("hour").alias("from"), F.max("hour").alias("to"), F.sum("n").alias("events"), F.sum("expected").cast("bigint").alias("expected_events")
+    )
+
+    def moment(hour: Column) -> Column:
+        return F.timestamp_seconds((hour + first).cast("bigint") * 3600)
+
+    return gaps.select("server_name", moment(F.col("from")).alias("gap_start"), moment(F.col("to") + 1).alias("gap_stop"), "events", "expected_events")
+
+
 def editor_sessions(edits: DataFrame, logs: DataFrame, minutes: int = 60) -> DataFrame:
     """Each editor's runs of edits and log actions with at most ``minutes`` between one and the next.
 

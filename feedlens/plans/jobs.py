@@ -523,6 +523,16 @@ def editor_sessions(spark: SparkSession, folder: str, minutes: int = 60) -> Data
     return activity.editor_sessions(_edits(spark, folder), read_table(spark, folder, "wiki_logs"), minutes)
 
 
+def active_editors(spark: SparkSession, folder: str, first_day: date = date(2026, 3, 14), last_day: date = date(2026, 3, 27)) -> DataFrame:
+    """Each day's active, very active and returning people per language edition and overall."""
+    return activity.active_editors(_edits(spark, folder), first_day, last_day)
+
+
+def capture_gaps(spark: SparkSession, folder: str, start: str = "2026-03-01T00:00:00", stop: str = "2026-03-28T00:00:00") -> DataFrame:
+    """The hours in which capture of the feed failed, for one host or for all."""
+    return activity.capture_gaps(_edits(spark, folder), read_table(spark, folder, "wiki_logs"), start, stop)
+
+
 def related_pages(spark: SparkSession, folder: str, size: int = 10, min_shared: int = 2) -> DataFrame:
     """For every content page, the pages most often edited by the same people."""
     return related.related_pages(related.page_editors(_edits(spark, folder)), size, min_shared)

@@ -665,3 +665,36 @@ LIVE_TOP_PAGES_SQL = FEED_PARSED + """
 r AS (SELECT *, row_number() OVER (PARTITION BY first ORDER BY count DESC, encode(title)) - 1 AS position FROM c)
 SELECT to_timestamp(first * 600) AS window_start, to_timestamp(first * 600 + 3600) AS window_end, position, title, count FROM r WHERE position < 10
 """
+
+ACTIVE_EDITORS_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (nonce) nonce, editor, server_name, make_date(year, month, day) AS on_day
+  FROM wiki_edits WHERE NOT bot AND namespace = 0 AND ends_with(server_name, 'wikipedia.org')
+), days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-03-14', DATE '2026-03-28', INTERVAL 1 DAY) t(d)),
+x AS (SELECT editor, server_name, on_day FROM e UNION ALL SELECT editor, '*', on_day FROM e),
+w AS (
+  SELECT day, server_name, editor, count(*) FILTER (day - on_day BETWEEN 0 AND 6) AS n, count(*) FILTER (day - on_day BETWEEN 7 AND 13) AS before
+  FROM x, days GROUP BY ALL
+)
+SELECT day, server_name, count(*) FILTER (n >= 5) AS active_editors, count(*) FILTER (n >= 100) AS very_active_editors,
+       count(*) FILTER (n >= 5 AND before >= 5) AS returning_editors
+FROM w GROUP BY ALL HAVING active_editors > 0 OR server_name = '*'
+"""
+
+CAPTURE_GAPS_SQL = """
+WITH ev AS (
+  SELECT 'edit' AS kind, nonce, server_name, make_timestamp(year, month, day, hour, 0, 0) AS h FROM wiki_edits
+  UNION SELECT 'log', nonce, server_name, make_timestamp(year, month, day, hour, 0, 0) FROM wiki_logs
+), x AS (SELECT server_name, h FROM ev UNION ALL SELECT '*', h FROM ev),
+hours AS (SELECT h FROM range(TIMESTAMP '2026-03-01', TIMESTAMP '2026-03-28', INTERVAL 1 HOUR) t(h)),
+c AS (
+  SELECT s.server_name, hours.h, count(x.h) AS n
+  FROM (SELECT DISTINCT server_name FROM x) s CROSS JOIN hours LEFT JOIN x ON x.server_name = s.server_name AND x.h = hours.h GROUP BY ALL
+), m AS (SELECT *, median(n) OVER (PARTITION BY server_name, hour(h)) AS expected FROM c),
+r AS (
+  SELECT *, h - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY server_name ORDER BY h) AS run
+  FROM m WHERE expected >= 10 AND n * 10 < expected
+)
+SELECT server_name, min(h) AS gap_start, max(h) + INTERVAL 1 HOUR AS gap_stop, CAST(sum(n) AS BIGINT) AS events, CAST(sum(expected) AS BIGINT) AS expected_events
+FROM r GROUP BY server_name, run
+"""

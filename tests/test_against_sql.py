@@ -58,6 +58,8 @@ CASES = [
     ("daily_cycles", jobs.daily_cycles, sql.DAILY_CYCLES_SQL),
     ("related_pages", jobs.related_pages, sql.RELATED_PAGES_SQL),
     ("suggest_pages", jobs.suggest_pages, sql.SUGGEST_PAGES_SQL),
+    ("active_editors", jobs.active_editors, sql.ACTIVE_EDITORS_SQL),
+    ("capture_gaps", jobs.capture_gaps, sql.CAPTURE_GAPS_SQL),
 ]
 
 JSON_VALUED = {"project_logs", "flatten_changes"}
