@@ -1,25 +1,31 @@
 """Exact duplicates by an extendible-hash index of the texts.
 
-Each distinct text gets one index entry in the bucket that its 64-bit hash
-falls into.  The directory of buckets doubles wherever a bucket would hold
-too many entries, so that each bucket is small enough for the one task that
-owns its key range.  Texts with equal hashes are chained in the bucket and
-told apart by comparing all their bytes.
+A text belongs to the bucket that the first bits of its 64-bit hash name.  The
+directory of buckets doubles wherever a bucket would hold too many texts: each
+has as many bits as it needs.  Every row is sent to the task that owns its
+bucket.  There, texts with equal hashes are chained and told apart by comparing
+all their bytes, and the finished buckets are stored for all tasks to look up.
+
+Copies of very frequent texts are first combined where they lie, so that no
+task gets them all.
 """
 
 from __future__ import annotations
 
 import string
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.storage import stored
 
-#: Index entries in a bucket before it splits.
-BUCKET_ENTRIES = 1_000_000
-#: The directory never has more than 2 to this power slots.
-MOST_BITS = 14
+#: Texts in a bucket before it splits.
+BUCKET_TEXTS = 1000
+#: The directory is kept by cells of so many bits, each with the depth of its buckets.
+CELL_BITS = 14
+#: A cell with so many times its share of the rows holds a very frequent text.
+FREQUENT = 4
 
 
 def lower_ascii(text: Column) -> Column:
@@ -28,39 +34,21 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(other)
 
 
-def bucket_directory(hashes: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> list[int]:
-    """The directory: the bucket of each value of a hash's first bits.
+def bucket_depths(texts: np.ndarray, bucket_texts: int = BUCKET_TEXTS) -> np.ndarray:
+    """How many first bits of the hash name a bucket, for each cell of the directory.
 
-    ``hashes`` has one column ``hash``.  The length is a power of two; a
-    bucket that didn't need the last doublings fills several slots.
+    ``texts`` counts the different texts of each cell; its length is a power of
+    two.  Buckets of less than a cell split evenly, as hashes do.
     """
-    cells = hashes.groupBy(F.shiftrightunsigned("hash", 64 - MOST_BITS).alias("cell")).agg(F.count_distinct("hash"))
-    counts = dict(cells.collect())  # 2 ** MOST_BITS rows at most
-    slots, bits = [sum(counts.values())], 0
-    owners = [0]
-    while bits < MOST_BITS and max(slots[o] for o in owners) > bucket_entries:
-        bits += 1
-        width = MOST_BITS - bits
-        fine = [0] * (1 << bits)
-        for cell, n in counts.items():
-            fine[cell >> width] += n
-        doubled = [owner for owner in owners for _ in (0, 1)]
-        names: dict[tuple[int, int], int] = {}
-        sizes: list[int] = []
-        owners = []
-        for slot, old in enumerate(doubled):
-            key = (old, slot if slots[old] > bucket_entries else -1)
-            if key not in names:
-                names[key] = len(sizes)
-                sizes.append(fine[slot] if key[1] >= 0 else slots[old])
-            owners.append(names[key])
-        slots = sizes
-    return owners
-
-
-def exact_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_entries: int = BUCKET_ENTRIES
-) -> DataFrame:
+    bits = len(texts).bit_length() - 1
+    depths = bits + np.ceil(np.log2(np.maximum(texts / bucket_texts, 1))).astype(int)
+    for fewer in range(bits - 1, 0, -1):
+        roomy = texts.reshape(1 << fewer, -1).sum(axis=1) <= bucket_texts
+        depths[np.repeat(roomy, len(texts) >> fewer)] = fewer
+    return depths
+
+
+def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_texts: int = BUCKET_TEXTS) -> DataFrame:
     """Every document with the copy that stays of its text.
 
     Texts are equal when all bytes are, after lower-casing A-Z; null counts
@@ -73,15 +61,29 @@ def exact_duplicates(
     rows = rows.withColumn("hash", F.xxhash64("text"))
     entries = stored(rows.select("doc", "hash", F.sha2("text", 256).alias("text_sha256")), "entries")
 
-    owners = bucket_directory(entries.select("hash"), bucket_entries)
-    slot = F.shiftrightunsigned("hash", 65 - len(owners).bit_length()) if len(owners) > 1 else F.lit(0)
-    directory = F.split(F.lit(",".join(map(str, owners))), ",")
-    bucket = F.get(directory, slot.cast("int")).cast("int")
-
-    chains = rows.groupBy("hash", "text").agg(F.max("doc").alias("keep_id"), F.count("*").alias("group_size"))
-    index = chains.select(bucket.alias("bucket"), "hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-    index = stored(index.repartition("bucket").sortWithinPartitions("bucket", "hash"), "index")
-
-    return entries.join(index, ["hash", "text_sha256"]).select(
-        F.col("doc").alias(doc_id), "keep_id", "group_size", F.col("doc").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    cell = F.shiftrightunsigned("hash", 64 - CELL_BITS).cast("int")
+    by_hash = entries.groupBy("hash").agg(F.count("*").alias("rows"))
+    cells = by_hash.groupBy(cell.alias("cell")).agg(F.count("*").alias("texts"), F.sum("rows").alias("rows")).collect()  # 2 ** CELL_BITS at most
+    texts, held = np.zeros((2, 1 << CELL_BITS), dtype=np.int64)
+    for c in cells:
+        texts[c["cell"]], held[c["cell"]] = c["texts"], c["rows"]
+
+    def look_up(values: np.ndarray) -> Column:
+        return F.get(F.split(F.lit(",".join(map(str, values.tolist()))), ",").cast("array<int>"), cell)
+
+    # A leading 1 keeps buckets of different depths apart.
+    depth = look_up(bucket_depths(texts, bucket_texts))
+    bucket = F.call_function("shiftrightunsigned", "hash", 64 - depth) + F.call_function("shiftleft", F.lit(1).cast("long"), depth)
+    frequent = look_up((held * len(held) > FREQUENT * held.sum()).astype(int)) == 1
+
+    one = rows.where(~frequent).select("hash", "text", F.col("doc").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    many = rows.where(frequent).groupBy("hash", "text").agg(F.max("doc").alias("keep_id"), F.count("*").alias("group_size"))
+    owned = one.union(many).withColumn("bucket", bucket).repartition("bucket")
+    compared = owned.groupBy("bucket", "hash", "text").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    link = F.struct(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+    index = stored(compared.groupBy("bucket", "hash").agg(F.collect_list(link).alias("chain")).sortWithinPartitions("bucket", "hash"), "index")
+
+    found = F.filter("chain", lambda c: c["text_sha256"] == F.col("text_sha256"))[0]
+    return entries.join(index, "hash").withColumn("found", found).select(
+        F.col("doc").alias(doc_id), "found.keep_id", "found.group_size", F.col("doc").eqNullSafe(F.col("found.keep_id")).alias("kept"), "text_sha256"
     )

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from feedlens.llm import bpe, exact_dedup, license_scan, line_dedup, ngram_join, quality_classifier, quality_rules, source_mixing
@@ -48,14 +49,23 @@ def test_exact_copies_keep_the_largest_id(docs, no_docs):
         keep = max((i for i in ids if i is not None), default=None)
         want.update((i, keep, len(ids), i == keep, hashlib.sha256(text.encode()).hexdigest()) for i in ids)
     assert bag(exact_dedup.exact_duplicates(docs)) == want
-    assert bag(exact_dedup.exact_duplicates(docs, bucket_entries=2)) == want  # many small buckets
+    assert bag(exact_dedup.exact_duplicates(docs, bucket_texts=1)) == want  # many small buckets
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
 
 
-def test_directory_splits_only_full_buckets(spark):
-    hashes = spark.createDataFrame([(k,) for k in range(8)] + [(-1,)], "hash long")  # eight in one bucket, one far away
-    owners = exact_dedup.bucket_directory(hashes, 8)
-    assert len(owners) == 2 and owners[0] != owners[1]
+def test_directory_splits_only_full_buckets():
+    texts = np.array([1, 1, 0, 0, 9, 1, 40, 0])  # in eight cells, by the first three bits
+    assert exact_dedup.bucket_depths(texts, 10).tolist() == [1, 1, 1, 1, 2, 2, 5, 3]
+
+
+def test_a_very_frequent_text_is_one_group(spark):
+    """Half of all rows hold one text, the others one or two copies."""
+    table = spark.range(6000).selectExpr("id as doc_id", "case when id % 2 = 0 then 'Same' else string(id div 3) end as text").repartition(5)
+    texts = {i: "same" if i % 2 == 0 else str(i // 3) for i in range(6000)}
+    sizes, keep = Counter(texts.values()), {t: i for i, t in texts.items()}
+    found = exact_dedup.exact_duplicates(table, bucket_texts=20).collect()
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in found} == {i: (keep[t], sizes[t]) for i, t in texts.items()}
+    assert len(found) == 6000
 
 
 def test_quality_rules_on_odd_texts(docs, no_docs):
