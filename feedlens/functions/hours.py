@@ -52,14 +52,19 @@ def hour_range_filter(start: datetime | str, stop: datetime | str) -> Column:
 
     The day bound names only ``year, month, day`` so that it becomes a
     partition filter on day-partitioned tables; plain comparisons on
-    ``year`` also reach Parquet statistics on unpartitioned files.
+    single columns also reach Parquet statistics on unpartitioned files.
     """
     start, stop = as_utc_hour(start), as_utc_hour(stop)
     if start >= stop:
         return F.lit(False)
     last = stop - timedelta(hours=1)
+    plain = F.col("year").between(start.year, last.year)
+    if start.year == last.year:
+        plain = plain & F.col("month").between(start.month, last.month)
+        if start.month == last.month:
+            plain = plain & F.col("day").between(start.day, last.day)
     return (
-        F.col("year").between(start.year, last.year)
+        plain
         & day_key_col().between(day_key(start), day_key(last))
         & hour_key_col().between(hour_key(start), hour_key(last))
     )

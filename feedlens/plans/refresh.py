@@ -84,8 +84,10 @@ def resume_starts(spark: SparkSession, status: DataFrame, edits: DataFrame, look
     secs = F.unix_seconds(F.make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"),
                                            F.lit(0), F.lit(0), F.lit("UTC")))
     newest = status.where(F.col("id").isin(*VIEW_IDS)).groupBy("id").agg(F.max(secs).alias("newest"))
-    earliest = edits.agg(F.min(secs).alias("earliest"))
-    # ``earliest`` is a global aggregate: exactly one row.
+    # The edits are only looked through for a view that has no finished hour yet.
+    complete = newest.count() == len(VIEW_IDS)
+    earliest = ids.limit(1).select(F.lit(None).cast("bigint").alias("earliest")) if complete else edits.agg(F.min(secs).alias("earliest"))
+    # ``earliest`` is exactly one row.
     first = ids.join(newest, "id", "left").withColumn("_one", F.lit(1)).join(
         earliest.withColumn("_one", F.lit(1)), "_one", "left"
     )

@@ -16,7 +16,7 @@ with no loss and no duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +25,7 @@ from feedlens.operators.reports import LIVE_ALL, LIVE_INTERVAL_SECONDS, LIVE_MIN
 from feedlens.operators.views import FINAL_METRICS_ID
 from feedlens.plans.master import import_changes
 from feedlens.plans.store import Store, upsert_metrics
+from feedlens.sources.tables import exists
 
 
 def start_query(writer, trigger: dict | None):
@@ -120,39 +121,54 @@ def stream_counters(
 ) -> StreamingQuery:
     """Count each interval and write its two counters to their own tab-separated folder.
 
-    Each micro-batch's counts are stored under its number beside the
-    checkpoint, so a replayed batch replaces its own.  An interval's folder is
-    written once a record of a later interval has come, and written again if
-    late records change it.  ``write_last_interval`` writes the newest
-    interval when the source has ended.
+    Each micro-batch's counts are stored beside the checkpoint, by hour and
+    under its number, so a replayed batch replaces its own.  A batch reads only
+    the counts of hours that it has records of, however long the job has run.
+    An interval's folder is written once a record of a later interval has
+    come, and written again if late records change it.  ``write_last_interval``
+    writes the newest interval when the source has ended.
     """
     spark, parts = records.sparkSession, _parts_path(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = live_counters(batch, time_col, line_col)
-        counts.write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
-        stored = spark.read.schema(_PARTS_SCHEMA).parquet(parts)
-        newest = stored.agg(
-            F.max("window_start").alias("now"), F.max(F.when(F.col("batch") < batch_id, F.col("window_start"))).alias("before")
-        ).first()
-        if newest["now"] is None:
+        start = F.unix_seconds(F.col(time_col).cast("timestamp"))
+        newest = F.max(F.floor(start / LIVE_INTERVAL_SECONDS) * LIVE_INTERVAL_SECONDS).alias("newest")
+        hours = dict(batch.where(start.isNotNull()).groupBy(F.floor(start / 3600).alias("hour")).agg(newest).collect())
+        counts = live_counters(batch, time_col, line_col).withColumns({"hour": _hour_of("window_start"), "batch": F.lit(batch_id)})
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(f"{parts}/counts")
+
+        before = spark.read.schema("newest bigint").parquet(f"{parts}/newest/batch={batch_id - 1}").first()[0] if batch_id else None
+        now = max((s for s in (before, *hours.values()) if s is not None), default=None)
+        spark.createDataFrame([(now,)], "newest bigint").coalesce(1).write.mode("overwrite").parquet(f"{parts}/newest/batch={batch_id}")
+        if now is None:
             return
-        closed = F.col("window_start") < F.lit(newest["now"])
-        changed = F.col("last_batch") == batch_id
-        if newest["before"] is not None:
-            changed = changed | (F.col("window_start") >= F.lit(newest["before"]))
-        write_interval_folders(counter_rows(_interval_sums(stored).where(closed & changed), keep_zero_minor), out_path)
+        closed, changed = F.unix_seconds("window_start") < now, F.col("last_batch") == batch_id
+        if before is not None:
+            changed = changed | (F.unix_seconds("window_start") >= before)
+            hours.setdefault(before // 3600, before)
+        sums = _interval_sums(stored_counts(spark, parts, sorted(hours)))
+        write_interval_folders(counter_rows(sums.where(closed & changed), keep_zero_minor), out_path)
 
     return start_query(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
 
 
-_PARTS_SCHEMA = "window_start timestamp, window_end timestamp, `all` bigint, minor bigint, batch bigint"
+_PARTS_SCHEMA = "window_start timestamp, window_end timestamp, `all` bigint, minor bigint, hour bigint, batch bigint"
 
 
 def _parts_path(checkpoint: str) -> str:
     return f"{checkpoint.rstrip('/')}-counts"
 
 
+def _hour_of(moment: str) -> Column:
+    return F.floor(F.unix_seconds(F.col(moment)) / 3600)
+
+
+def stored_counts(spark: SparkSession, parts: str, hours: list[int]) -> DataFrame:
+    """The counts that micro-batches have stored for some hours, each a number of hours since 1970."""
+    folders = [f for f in (f"{parts}/counts/hour={h}" for h in hours) if exists(spark, f)]
+    return spark.read.schema(_PARTS_SCHEMA).option("basePath", f"{parts}/counts").parquet(*folders)
+
+
 def _interval_sums(parts: DataFrame) -> DataFrame:
     return parts.groupBy("window_start", "window_end").agg(
         F.sum("all").alias("all"), F.sum("minor").alias("minor"), F.max("batch").alias("last_batch")
@@ -161,10 +177,11 @@ def _interval_sums(parts: DataFrame) -> DataFrame:
 
 def write_last_interval(spark: SparkSession, out_path: str, checkpoint: str, keep_zero_minor: bool = True) -> None:
     """Write the newest interval of a ``stream_counters`` job whose source has ended."""
-    sums = _interval_sums(spark.read.schema(_PARTS_SCHEMA).parquet(_parts_path(checkpoint)))
-    newest = sums.agg(F.max("window_start")).first()[0]
+    parts = _parts_path(checkpoint)
+    newest = spark.read.schema("newest bigint").parquet(f"{parts}/newest").agg(F.max("newest")).first()[0]
     if newest is not None:
-        write_interval_folders(counter_rows(sums.where(F.col("window_start") == F.lit(newest)), keep_zero_minor), out_path)
+        sums = _interval_sums(stored_counts(spark, parts, [newest // 3600]))
+        write_interval_folders(counter_rows(sums.where(F.unix_seconds("window_start") == newest), keep_zero_minor), out_path)
 
 
 def upsert_latest_counters(spark: SparkSession, counts: DataFrame, store: Store) -> None:

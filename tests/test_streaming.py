@@ -62,6 +62,29 @@ def test_counters_cover_every_record_once(spark, small_tables, scratch):
     assert total == feed.count()
 
 
+def test_a_batch_reads_only_the_counts_of_its_hours(spark, scratch):
+    """Made-up records: five hours, then one late record of the first hour and one new one."""
+    def records(seconds):
+        return spark.createDataFrame([(s, "{}") for s in seconds], "at long, value string").select(F.timestamp_seconds("at").alias("arrival_ts"), "value")
+
+    parts = [records([h * 3600 + 5]) for h in range(5)] + [records([7, 4 * 3600 + 40])]
+    read = []
+
+    def spying(*args):
+        read.append(args[2])
+        return stored(*args)
+
+    stored, J.stored_counts = J.stored_counts, spying
+    try:
+        run_twice(spark, parts[0], parts, f"{scratch}/in", lambda s: J.stream_counters(s, f"{scratch}/out", f"{scratch}/cp", trigger=ONCE))
+    finally:
+        J.stored_counts = stored
+    assert read == [[0], [0, 1], [1, 2], [2, 3], [3, 4], [0, 4]]
+    J.write_last_interval(spark, f"{scratch}/out", f"{scratch}/cp")
+    got = J.read_interval_folders(spark, f"{scratch}/out").where("name = 'stream_all_edits'").select(F.unix_seconds("window_start"), "value")
+    assert bag(got.collect()) == bag([(0, 2), (3600, 1), (7200, 1), (10800, 1), (14400, 1), (14430, 1)])
+
+
 def test_speed_layer_keeps_the_newest_interval(spark, small_tables, scratch):
     feed, a, b = halves(spark, small_tables)
     store = Store(f"{scratch}/store")
