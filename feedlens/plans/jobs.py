@@ -9,6 +9,7 @@ points a scheduler or a notebook calls; the work itself lives in
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -511,6 +512,15 @@ def merge_double_imports(spark: SparkSession, folder: str, store_dir: str | None
     return master.merge_double_imports(spark, edits, _store(spark, "master", store_dir)).select(*edits.columns, "copies")
 
 
+def hide_addresses(spark: SparkSession, folder: str, key: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """Both master tables with people's IP addresses replaced by pseudonyms that only ``key`` leads to.
+
+    Give the same key in every run, to keep pseudonyms; without one, a new key is made up.
+    """
+    edits, logs = _edits(spark, folder), read_table(spark, folder, "wiki_logs")
+    return master.hide_addresses(spark, edits, logs, _store(spark, "hidden", store_dir), key or secrets.token_hex(32))
+
+
 def trending_pages(
     spark: SparkSession, folder: str, first_day: date = date(2026, 3, 8), last_day: date = date(2026, 3, 27), size: int = 20
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.addresses import hide_in_json, hide_in_text, is_address, pseudonym
 from feedlens.functions.changes import EDIT_TYPES, LOG_TYPE, parse_changes
 from feedlens.functions.hours import distinct_hour_keys
 from feedlens.operators.activity import merged_imports
@@ -22,6 +23,7 @@ from feedlens.plans.store import (
     EDITS_SCHEMA,
     H,
     LOGS_SCHEMA,
+    MASTER_SCHEMAS,
     Store,
     append_new_master_rows,
     append_rejects,
@@ -30,6 +32,8 @@ from feedlens.plans.store import (
 from feedlens.sources.tables import Scratch, scan_hours
 
 MASTER_TABLES = ("changes", "edits", "logs", "rejects")
+#: Namespaces of people's own pages and of their talk pages, titled with their names.
+PEOPLE = (2, 3)
 
 
 def _parsed_once(lines: DataFrame, line_col: str, scratch: Scratch) -> DataFrame:
@@ -127,3 +131,34 @@ def merge_double_imports(spark: SparkSession, edits: DataFrame, store: Store) ->
     merged.where("nonce <> kept").select("nonce", "kept").write.mode("overwrite").parquet(store.master("merged_nonces"))
     overwrite_partitions(merged.where("nonce = kept").drop("kept"), store.master("edits"), H)
     return spark.read.parquet(store.master("edits"))
+
+
+def hide_addresses(spark: SparkSession, edits: DataFrame, logs: DataFrame, store: Store, key: str) -> DataFrame:
+    """Store edits and log actions, by event hour, with the IP addresses of people replaced by pseudonyms.
+
+    Addresses are replaced in ``editor``, in titles of people's own pages and
+    in the strings of ``log_params``.  The same key gives an address the same
+    pseudonym in every run, so counts per editor stay as they are, and rows
+    that were cleaned before don't change.  The key is part of the query plan:
+    guard Spark's event logs like the key itself.
+
+    Returns ``source, nonce, editor, title, log_params, hidden``, one row for
+    each nonce; ``hidden`` marks editors that were addresses.
+    """
+    found = []
+    for table, name, rows in (("edits", "wiki_edits", edits), ("logs", "wiki_logs", logs)):
+        columns = [f.name for f in MASTER_SCHEMAS[table].fields]
+        rows = rows.select(*columns).dropDuplicates(["nonce"])
+        editor, title = F.col("editor"), F.col("title")
+        cleaned = {
+            "hidden": is_address(editor),
+            "editor": F.when(is_address(editor), pseudonym(editor, key)).otherwise(editor),
+            "title": F.when(F.col("namespace").isin(*PEOPLE), hide_in_text(title, key)).otherwise(title),
+        }
+        if table == "logs":
+            cleaned["log_params"] = hide_in_json(F.col("log_params"), key)
+        rows = rows.withColumns(cleaned)
+        overwrite_partitions(rows.select(*columns), store.master(table), H)
+        params = F.col("log_params") if table == "logs" else F.lit(None).cast("string").alias("log_params")
+        found.append(rows.select(F.lit(name).alias("source"), "nonce", "editor", "title", params, "hidden"))
+    return found[0].unionByName(found[1])
