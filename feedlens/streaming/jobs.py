@@ -86,7 +86,10 @@ def counter_rows(counts: DataFrame, keep_zero_minor: bool = True) -> DataFrame:
 
 
 def write_interval_folders(rows: DataFrame, path: str) -> None:
-    """Write each interval's rows to its own folder of tab-separated text, replacing it."""
+    """Write each interval's rows to its own folder of tab-separated text, replacing it.
+
+    The rows are few and the folders many, so all cores share the folders.
+    """
     out = rows.withColumn("window", F.unix_seconds(F.col("window_start")))
     (
         out.select(
@@ -94,7 +97,7 @@ def write_interval_folders(rows: DataFrame, path: str) -> None:
             F.date_format("window_end", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("window_end"),
             "name", "value", "window",
         )
-        .hint("rebalance", "window")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "window")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("sep", "\t")
