@@ -50,7 +50,7 @@ from pyspark.sql.types import (
 )
 
 from feedlens.functions.hours import distinct_hour_keys
-from feedlens.sources.tables import exists, scan_hours, scan_table
+from feedlens.sources.tables import Scratch, exists, scan_hours, scan_table
 
 H = ["year", "month", "day", "hour"]
 D = ["year", "month", "day"]
@@ -179,25 +179,31 @@ def append_new_master_rows(
 ) -> None:
     """Append rows whose ``(hour, nonce)`` the table does not hold yet.
 
-    ``rows`` must already hold one row per nonce (cache it: it is read twice).
+    ``rows`` must already hold one row per nonce (store it: it is read twice).
     Copies of an event share its hour, so only the folders of the hours that
-    the new rows touch are listed and read on the stored side.  Writing is
+    the new rows touch are listed and read on the stored side.  Rows that are
+    stored already are found by hour and nonce alone; there are few, but for a
+    replay, so whole rows are shuffled only once, to be written.  Writing is
     rebalanced by hour: adaptive execution splits a hot hour over several
     tasks and merges quiet ones.  ``hour_keys`` may name a superset of the
     rows' hours when the caller knows them already.
     """
-    columns = [f.name for f in schema.fields]
     keys = hour_keys if hour_keys is not None else distinct_hour_keys(rows)
     if not keys:
         return
-    existing = scan_hours(spark, path, schema, keys, [*H, "nonce"])
-    fresh = rows.select(*columns).join(existing, [*H, "nonce"], "left_anti")
-    (
-        fresh.hint("rebalance", *H)
-        .write.mode("append")
-        .partitionBy(*H)
-        .parquet(path)
-    )
+    rows, key = rows.select(*[f.name for f in schema.fields]), [*H, "nonce"]
+    with Scratch(spark, "known") as scratch:
+        if exists(spark, path):
+            # Merged, not broadcast: the stored nonces of a busy table must not pass through the driver.
+            existing = scan_hours(spark, path, schema, keys, key).hint("merge")
+            known = scratch.store(rows.select(*key).join(existing, key, "left_semi"))
+            rows = rows.join(known, key, "left_anti")
+        (
+            rows.hint("rebalance", *H)
+            .write.mode("append")
+            .partitionBy(*H)
+            .parquet(path)
+        )
 
 
 def append_rejects(spark: SparkSession, rejected: DataFrame, path: str) -> None:

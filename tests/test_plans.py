@@ -12,7 +12,7 @@ from feedlens.operators import views as V
 from feedlens.operators.ranking import assign_positions
 from feedlens.plans import refresh as R
 from feedlens.plans.master import load_edits_master
-from feedlens.plans.store import Store
+from feedlens.plans.store import EDITS_SCHEMA, Store, append_new_master_rows
 from feedlens.sources.tables import read_table
 
 
@@ -72,3 +72,25 @@ def test_rankings_are_numbered_across_partitions(spark, small_tables):
     assert "BroadcastExchange" in text
     assert ranked.rdd.getNumPartitions() == 4
     assert ranked.select("position").distinct().count() == ranked.count()
+
+
+def test_an_append_shuffles_whole_rows_only_to_write_them(spark, small_tables, scratch, monkeypatch):
+    edits, store, written = read_table(spark, small_tables, "wiki_edits").dropDuplicates(["nonce"]), Store(scratch), []
+    edits.write.parquet(f"{scratch}/edits")
+    edits = spark.read.parquet(f"{scratch}/edits")
+    load_edits_master(spark, edits.limit(300), store)
+    hint = type(edits).hint
+
+    def noted(df, name, *rest):
+        if name == "rebalance":
+            written.append(df._jdf.queryExecution().executedPlan().toString())
+        return hint(df, name, *rest)
+
+    monkeypatch.setattr(type(edits), "hint", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "30k")  # less than the stored nonces take
+    try:
+        append_new_master_rows(spark, edits, store.master("edits"), EDITS_SCHEMA)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning" not in written[0]
+    assert store.read_master(spark, "edits").count() == edits.count()
