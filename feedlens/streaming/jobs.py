@@ -25,7 +25,7 @@ from feedlens.operators.reports import LIVE_ALL, LIVE_INTERVAL_SECONDS, LIVE_MIN
 from feedlens.operators.views import FINAL_METRICS_ID
 from feedlens.plans.master import import_changes
 from feedlens.plans.store import Store, upsert_metrics
-from feedlens.sources.tables import exists
+from feedlens.sources.tables import exists, scan_table
 
 
 def start_query(writer, trigger: dict | None):
@@ -216,21 +216,25 @@ def speed_layer(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The live job: store the feed into the master tables and keep the newest live counters.
 
-    Two checkpointed queries over the same source: a stateless one for the
-    master tables and a stateful one for the counters.
+    Two checkpointed queries over the same source: one for the master tables
+    and one for the counters.  Of the counters, each micro-batch stores the
+    newest interval so far beside the checkpoint, under its own number: a
+    replayed one starts from the same counts, and no state of older intervals
+    is kept.
     """
-    spark = records.sparkSession
+    spark, checkpoint = records.sparkSession, f"{checkpoint_root}/counters"
     master = stream_to_master(records, store, f"{checkpoint_root}/master", line_col, trigger)
-    counts = live_counters(records, time_col, line_col)
+    parts = f"{_parts_path(checkpoint)}/latest"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest_counters(spark, batch, store)
-
-    writer = (
-        counts.writeStream.outputMode("update").foreachBatch(write_batch)
-        .option("checkpointLocation", f"{checkpoint_root}/counters")
-    )
-    return master, start_query(writer, trigger)
+        counts = live_counters(batch, time_col, line_col)
+        before = scan_table(spark, f"{parts}/batch={batch_id - 1}", counts.schema)
+        sums = counts.unionByName(before).groupBy("window_start", "window_end").agg(F.sum("all").alias("all"), F.sum("minor").alias("minor"))
+        latest = f"{parts}/batch={batch_id}"
+        sums.orderBy(F.desc("window_end")).limit(1).write.mode("overwrite").parquet(latest)
+        upsert_latest_counters(spark, scan_table(spark, latest, counts.schema), store)
+
+    return master, start_query(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
 
 
 def archive_stream(lines: DataFrame, path: str, checkpoint: str, line_col: str = "value",

@@ -11,7 +11,7 @@ from feedlens.operators.reports import interval_counts
 from feedlens.plans import master as M
 from feedlens.plans.store import Store
 from feedlens.plans import sql_statements as sql
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import exists, read_table
 from feedlens.streaming import jobs as J
 from feedlens.streaming.publish import keyed_messages, publish_live
 from feedlens.streaming.sources import line_stream_changes, record_stream
@@ -96,6 +96,22 @@ def test_speed_layer_keeps_the_newest_interval(spark, small_tables, scratch):
     assert live["stream_minor_edits"] == (newest["minor"], newest["window_end"])
 
 
+def test_live_counters_keep_one_interval_however_batches_cut_it(spark, scratch):
+    """The newest interval comes in two parts with older records between; its counts add up."""
+    store, sizes = Store(f"{scratch}/store"), []
+    # Lines made up for the test.
+    for n, seconds in enumerate([(5, 65, 70), (10, 20), (75, 40), ()]):
+        rows = [(s, '{"minor":true}' if s % 2 else "broken") for s in seconds]
+        batch = spark.createDataFrame(rows, "s long, value string").select(F.timestamp_seconds("s").alias("arrival_ts"), "value")
+        batch.write.parquet(f"{scratch}/in/{n}")
+        for query in J.speed_layer(record_stream(spark, f"{scratch}/in/*", batch.schema), store, f"{scratch}/cp", trigger=ONCE):
+            query.awaitTermination()
+        live = {r["name"]: r["value"] for r in store.read_final_metrics(spark).collect()}
+        sizes.append((live["stream_all_edits"], live["stream_minor_edits"]))
+    assert sizes == [(2, 1), (2, 1), (3, 2), (3, 2)]
+    assert not exists(spark, f"{scratch}/cp/counters/state")  # no interval but the newest is kept
+
+
 def test_archive_then_watched_folder_round_trip(spark, small_tables, scratch):
     feed, a, b = halves(spark, small_tables)
     run_twice(spark, feed, [a, b], f"{scratch}/in",
