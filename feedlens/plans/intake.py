@@ -8,6 +8,7 @@ to date.  Both can stop anywhere; a second run ends what the first has begun.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,11 @@ from feedlens.sources.tables import Scratch, scan_hours, scan_table
 RECORD = ["topic", "topic_partition", "record_offset"]
 
 
-def late_edits(spark: SparkSession, lines: DataFrame, store: Store, scratch: Scratch) -> DataFrame:
-    """The accepted edit events among the lines that the store does not hold, one row for each nonce."""
-    columns = [f.name for f in EDITS_SCHEMA.fields]
+def late_edits(spark: SparkSession, lines: DataFrame, store: Store, scratch: Scratch, columns: Sequence[str] = EDITS_SCHEMA.names) -> DataFrame:
+    """The accepted edit events among the lines that the store does not hold, one row for each nonce.
+
+    ``columns`` names those that are needed, ``nonce`` and the hour among them.
+    """
     accepted = with_reason(parse_changes(lines, "value")).where(F.col("type").isin(*EDIT_TYPES) & F.col("reason").isNull())
     edits = scratch.store(nest_sizes(accepted).select(*columns).dropDuplicates(["nonce"]))
     keys = distinct_hour_keys(edits)
@@ -81,6 +84,23 @@ def import_backlog(spark: SparkSession, lines: DataFrame, store: Store, kept_sin
     return rows
 
 
+def _not_taken(feed: DataFrame, taken: DataFrame, scratch: Scratch) -> DataFrame:
+    """The records whose places in the log are not in ``taken``.
+
+    Most are those that arrived after every taken one.  The few that were missed
+    before are found by their places alone, so lines are never shuffled.
+    """
+    arrived = F.unix_micros("arrival_ts")
+    places = feed.select(*RECORD, "arrival_ts")
+    last = places.join(taken, RECORD, "left_semi").agg(F.max(arrived)).first()[0]
+    if last is None:
+        return feed.join(taken, RECORD, "left_anti") if not taken.isEmpty() else feed
+    later = F.coalesce(arrived > last, F.lit(False))
+    missed = scratch.store(places.where(~later).select(*RECORD).join(taken, RECORD, "left_anti"))
+    same = F.expr(" and ".join(f"f.{c} <=> m.{c}" for c in RECORD))
+    return feed.where(later).unionByName(feed.where(~later).alias("f").join(missed.alias("m"), same, "left_semi"))
+
+
 def run_cycle(spark: SparkSession, feed: DataFrame, store: Store, until: datetime | str, first_hour: datetime | str) -> None:
     """Take in the records that arrived before ``until``, repair and refresh the views, rebuild the final ones.
 
@@ -94,9 +114,9 @@ def run_cycle(spark: SparkSession, feed: DataFrame, store: Store, until: datetim
     until, first_hour = as_utc_hour(until), as_utc_hour(first_hour)
     taken = scan_table(spark, store.taken, feed.select(*RECORD).schema, RECORD)
     with Scratch(spark, "cycle") as scratch:
-        new = scratch.store(feed.where(F.col("arrival_ts") < F.lit(until)).select(*RECORD, "value").join(taken, RECORD, "left_anti"))
+        new = scratch.store(_not_taken(feed.where(F.col("arrival_ts") < F.lit(until)), taken, scratch).select(*RECORD, "value"))
         stale = f"{store.stale}/until={until:%Y%m%d%H}"
-        late_edits(spark, new, store, scratch).select(*H).distinct().write.mode("append").parquet(stale)
+        late_edits(spark, new, store, scratch, [*H, "nonce"]).select(*H).distinct().write.mode("append").parquet(stale)
         import_changes(spark, new, store)
         status = store.read_status(spark).where(F.col("id").isin(*VIEW_IDS)).groupBy(*H).agg(F.count_distinct("id").alias("n"))
         missing = hours_frame(spark, first_hour, until).join(status.where(F.col("n") == len(VIEW_IDS)), H, "left_anti")

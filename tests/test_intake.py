@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.plans import compaction, intake, master, refresh
 from feedlens.plans.store import H, Store
-from feedlens.sources.tables import file_system, read_table
+from feedlens.sources.tables import Scratch, file_system, read_table
 from tests.helpers import bag
 
 KEPT_SINCE = "2026-02-22T00:00:00"
@@ -111,3 +111,18 @@ def test_compaction_survives_a_stop_while_it_replaces_hours(spark, small_tables,
     assert bag(store.read_master(spark, "edits").collect()) == rows
     assert compaction.hour_files(spark, store, "edits").where("files > 1").count() == 0
     assert compaction.compact_master(spark, store).count() == 0
+
+
+def test_new_records_are_found_without_shuffling_lines(spark):
+    """A missed record and a null place count as new; a copy of a taken record doesn't."""
+    # Records made up for the test: place, second of arrival, line.
+    rows = [(0, 10, "taken"), (1, 20, "missed"), (2, 30, "taken"), (None, 5, "no place"), (2, 40, "copy"), (3, 50, "later"), (3, 50, "later")]
+    feed = spark.createDataFrame(rows, "record_offset long, s long, value string").select(
+        F.lit("changes").alias("topic"), F.lit(0).alias("topic_partition"), "record_offset", F.timestamp_seconds("s").alias("arrival_ts"), "value"
+    )
+    taken = feed.where("value = 'taken'").select(*intake.RECORD)
+    with Scratch(spark, "test") as scratch:
+        new = intake._not_taken(feed, taken, scratch)
+        assert bag(new.select("value").collect()) == bag([("missed",), ("no place",), ("later",), ("later",)])
+        assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+        assert intake._not_taken(feed, taken.limit(0), scratch).count() == len(rows)
