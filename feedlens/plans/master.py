@@ -43,6 +43,7 @@ def _parsed_once(lines: DataFrame, line_col: str, scratch: Scratch) -> DataFrame
     (the nonce of an accepted line, a hash of a rejected one) and stored too, as
     every table is written from these rows.  Whole rows are only matched with
     the few that have to go.
+    The keys are merged, not broadcast: there are as many as lines.
     """
     parsed = with_reason(parse_changes(lines, line_col))
     key = F.when(F.col("reason").isNull(), F.concat(F.lit("a:"), F.col("nonce"))).otherwise(
@@ -50,7 +51,7 @@ def _parsed_once(lines: DataFrame, line_col: str, scratch: Scratch) -> DataFrame
     )
     rows = scratch.store(parsed.withColumns({"_key": key, "_row": F.monotonically_increasing_id()}))
     repeated = rows.groupBy("_key").agg(F.min("_row").alias("_kept"), F.count("*").alias("_n")).where("_n > 1")
-    copies = scratch.store(rows.select("_key", "_row").join(repeated, "_key").where("_row <> _kept").select("_row"))
+    copies = scratch.store(rows.select("_key", "_row").hint("merge").join(repeated, "_key").where("_row <> _kept").select("_row"))
     return rows.join(copies, "_row", "left_anti").drop("_key", "_row")
 
 

@@ -217,7 +217,7 @@ def append_rejects(spark: SparkSession, rejected: DataFrame, path: str) -> None:
     folders = [f for f in (f"{path}/bucket={b}" for b in sorted(touched)) if exists(spark, f)]
     if folders:
         stored = spark.read.schema(REJECTS_SCHEMA).parquet(*folders).select("line_hash")
-        rows = rows.join(stored, "line_hash", "left_anti")
+        rows = rows.join(stored.hint("merge"), "line_hash", "left_anti")
     if touched:
         rows.write.mode("append").partitionBy("bucket").parquet(path)
 

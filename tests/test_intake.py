@@ -126,3 +126,20 @@ def test_new_records_are_found_without_shuffling_lines(spark):
         assert bag(new.select("value").collect()) == bag([("missed",), ("no place",), ("later",), ("later",)])
         assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
         assert intake._not_taken(feed, taken.limit(0), scratch).count() == len(rows)
+
+
+def test_keys_of_imported_lines_stay_off_the_driver(spark, tmp_path):
+    """Copies are found without a broadcast of the keys, as there is one for each line."""
+    plans = []
+
+    class Watched(Scratch):
+        def store(self, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().store(df)
+
+    event = '{"uuid": "%s", "type": "other", "timestamp": 1772000000}'
+    lines = spark.createDataFrame([(event % n,) for n in "abcab"] + [("broken",), ("broken",)], "value string")
+    with Watched(spark, "keys") as scratch:
+        kept = master._parsed_once(lines, "value", scratch)
+        assert sorted(r["line"] for r in kept.collect()) == sorted([event % n for n in "abc"] + ["broken"])
+    assert plans and not any("BroadcastExchange" in p for p in plans)
