@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators.filters import site_condition
 
-#: Pages of one person that a task pairs with each other, on average.
+#: A task pairs about as many pages as one person with so many edited pages gives.
 BLOCK = 1000
 
 
@@ -24,11 +26,14 @@ def related_pages(edited: DataFrame, size: int = 10, min_shared: int = 2) -> Dat
     pages is the number of people who edited both, divided by those who edited
     either; pairs need ``min_shared`` of them, two at least.
 
-    Two pages that share two people also share one who isn't the busiest of
-    either.  So each page is left out of its busiest editor's pairs, and this
-    editor is looked up afterwards: someone who edits a large part of all pages
-    makes hardly any pairs.  The pages of other busy people are cut into blocks,
-    and each two blocks are paired in a group of their own.
+    All pages are cut into blocks, and each two blocks are compared by one task.
+    It gets the people of their pages and makes, counts and filters the pairs
+    itself, so that people are shuffled, once for each block, and pairs are not.
+
+    Each page has a busiest editor.  Where two pages have the same one, this
+    person is added to their count and makes no pair of them: someone who edits
+    a large part of all pages makes hardly any pairs.  Two such pages that share
+    two people still meet through the other.
     """
     if min_shared < 2:
         raise ValueError("related pages must share at least two editors")
@@ -36,27 +41,32 @@ def related_pages(edited: DataFrame, size: int = 10, min_shared: int = 2) -> Dat
     pages = edited.groupBy("title").agg(F.count("*").alias("people")).where(F.col("people") >= min_shared)
     pages = pages.repartitionByRange("title").sortWithinPartitions("title").withColumn("page", F.monotonically_increasing_id()).checkpoint(eager=True)
     known = edited.join(pages, "title").select("editor", "page", "people")
+    # People are numbered too, the busiest last.
     busy = known.groupBy("editor").agg(F.count("*").alias("pages")).where("pages > 1")
-    known = known.join(busy, "editor").withColumn("rank", F.struct("pages", "editor"))
-    known = known.join(known.groupBy("page").agg(F.max("rank").alias("last")), "page").checkpoint(eager=True)
-
-    blocks = F.ceil(F.col("pages") / BLOCK)
-    some = known.where("rank < last").select("editor", "page", "people", "last", blocks.alias("blocks"), F.pmod(F.xxhash64("page"), blocks).alias("own"))
-    left = some.select("editor", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"), F.struct("page", "people", "last").alias("a"))
-    right = some.select("editor", F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("i"), F.col("own").alias("j"), F.struct("page", "people", "last").alias("b"))
-    met = left.join(right, ["editor", "i", "j"]).where("i < j or a.page < b.page")
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).groupBy("a.page", F.col("b.page").alias("other")).agg(
-        F.count("*").alias("shared"), F.first("a").alias("a"), F.first("b").alias("b")
+    busy = busy.repartitionByRange("pages", "editor").sortWithinPartitions("pages", "editor").withColumn("person", F.monotonically_increasing_id()).checkpoint(eager=True)
+    known = known.join(busy, "editor").select("person", "page", "people")
+    known = known.join(known.groupBy("page").agg(F.max("person").alias("busiest")), "page")
+
+    blocks = max(1, math.ceil(math.sqrt(busy.agg(F.sum(F.col("pages").cast("double") ** 2)).first()[0] or 0) / BLOCK))
+    own, other = F.pmod(F.xxhash64("page"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    spread = known.withColumn("own", own).withColumn("other", other).withColumn("task", F.least("own", "other") * blocks + F.greatest("own", "other"))
+    spread = spread.repartition(blocks * (blocks + 1) // 2, "task")
+
+    page, theirs = F.struct("page", "people", "busiest"), F.col("person") == F.col("busiest")
+    first, second = F.col("own") <= F.col("other"), F.col("own") >= F.col("other")
+    met = spread.groupBy("task", "person").agg(
+        F.collect_list(F.when(first, page)).alias("a"), F.collect_list(F.when(second, page)).alias("b"), F.collect_list(F.when(second & ~theirs, page)).alias("rest")
+    )
+    met = met.select("task", "person", F.explode("a").alias("a"), "b", "rest")
+    met = met.select("task", "a", F.explode(F.when(F.col("a.busiest") == F.col("person"), F.col("rest")).otherwise(F.col("b"))).alias("b"))
+    within = F.col("task") % (blocks + 1) == 0  # a block with itself
+    pairs = met.where(~within | F.expr("a.page < b.page")).groupBy("task", F.col("a.page").alias("x"), F.col("b.page").alias("y")).agg(
+        F.count("*").alias("met"), F.max(F.expr("a.people + b.people")).alias("people"), F.max(F.expr("int(a.busiest = b.busiest)")).alias("added")
     )
-    # The less busy of both pages' busiest editors may have edited the other page too.
-    less, where = F.least("a.last", "b.last"), F.when(F.expr("a.last <= b.last"), F.col("b.page")).otherwise(F.col("a.page"))
-    looked_up = known.select("editor", F.col("page").alias("at"), F.lit(1).alias("found"))
-    shared = (F.col("shared") + F.coalesce("found", F.lit(0))).cast("long")
     both = (
-        pairs.withColumns({"editor": less["editor"], "at": where}).join(looked_up, ["editor", "at"], "left")
-        .select(F.col("a.page").alias("x"), F.col("b.page").alias("y"), (F.expr("a.people + b.people") - shared).alias("either"), shared.alias("shared_editors"))
+        pairs.select("x", "y", "people", (F.col("met") + F.col("added")).alias("shared_editors"))
         .where(F.col("shared_editors") >= min_shared)
-        .select(F.inline(F.array(F.struct(F.col("x").alias("page"), F.col("y").alias("related")), F.struct(F.col("y").alias("page"), F.col("x").alias("related")))), "shared_editors", (F.col("shared_editors") / F.col("either")).alias("similarity"))
+        .select(F.inline(F.array(F.struct(F.col("x").alias("page"), F.col("y").alias("related")), F.struct(F.col("y").alias("page"), F.col("x").alias("related")))), "shared_editors", (F.col("shared_editors") / (F.col("people") - F.col("shared_editors"))).alias("similarity"))
     )
     place = F.row_number().over(Window.partitionBy("page").orderBy(F.desc("similarity"), "related"))
     best = both.withColumn("place", place).where(F.col("place") <= size)

@@ -73,3 +73,23 @@ def test_few_or_no_pages(spark):
     assert related.related_pages(table.limit(0)).count() == 0
     with pytest.raises(ValueError):
         related.related_pages(table, min_shared=1)
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that a finished plan has sent from task to task."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    written, below = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(shuffled_rows(below.apply(k)) for k in range(below.size()))
+
+
+def test_pairs_of_pages_are_not_shuffled(spark):
+    """Each page has a person of its row and one of its column, so 31,200 pairs of pages share one of the first."""
+    rows = [(f"page {r} {c}", e) for r in range(40) for c in range(40) for e in (f"row {r}", f"z column {c}")]
+    rows += [(title, e) for title in ("left", "right") for e in ("x", "y")]
+    got = related.related_pages(spark.createDataFrame(rows, "title string, editor string"))
+    assert {tuple(r) for r in got.collect()} == {("left", "right", 2, 1.0), ("right", "left", 2, 1.0)}
+    assert shuffled_rows(got._jdf.queryExecution().executedPlan()) < 20_000
