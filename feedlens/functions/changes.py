@@ -126,6 +126,27 @@ def nonce_of(line: Column, uuid_value: Column) -> Column:
     ).otherwise(F.sha2(line, 256))
 
 
+def _uuid_text() -> Column:
+    """The field ``uuid`` when it is a JSON string."""
+    return F.when(
+        F.expr(f"schema_of_variant({_J}.uuid)") == "STRING",
+        F.expr(f"variant_get({_J}.uuid, '$', 'string')"),
+    )
+
+
+def identify_changes(df: DataFrame, line_col: str = "value") -> DataFrame:
+    """``line, nonce, is_event`` as in ``parse_changes``, for jobs that need no other field.
+
+    Only the three fields behind them are read, which takes half the time.
+    """
+    line = F.col(line_col)
+    read = df.select(line.alias("line"), marked_array(line, "`uuid` variant, `type` string, `timestamp` string").alias(_J))
+    parsed = fields_barrier(read).withColumn(_J, whole_object(F.col("line"), F.col(_J)))
+    is_object = F.col(_J).isNotNull()
+    is_event = is_object & _field("timestamp", "bigint").isNotNull() & _field("type", "string").isNotNull()
+    return fields_barrier(parsed.select("line", nonce_of(F.col("line"), F.when(is_object, _uuid_text())).alias("nonce"), is_event.alias("is_event")))
+
+
 def parse_changes(df: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse JSON change lines into typed event columns.
 
@@ -144,13 +165,9 @@ def parse_changes(df: DataFrame, line_col: str = "value", keep: tuple[str, ...]
     read = df.select(*[F.col(c) for c in keep], line.alias("line"), marked_array(line, _READ_SCHEMA).alias(_J))
     parsed = fields_barrier(read).withColumn(_J, whole_object(F.col("line"), F.col(_J)))
     is_object = F.col(_J).isNotNull()
-    uuid_text = F.when(
-        F.expr(f"schema_of_variant({_J}.uuid)") == "STRING",
-        F.expr(f"variant_get({_J}.uuid, '$', 'string')"),
-    )
     cols = [F.col(c) for c in keep] + [
         F.col("line"),
-        nonce_of(F.col("line"), F.when(is_object, uuid_text)).alias("nonce"),
+        nonce_of(F.col("line"), F.when(is_object, _uuid_text())).alias("nonce"),
     ]
     cols += [F.when(is_object, _field(name, t)).alias(name) for name, t in EVENT_FIELDS.items()]
     cols += [

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.functions.changes import parse_changes
+from feedlens.functions.changes import identify_changes
 from feedlens.streaming.jobs import start_query
 
 
@@ -25,14 +25,16 @@ def keyed_messages(parsed: DataFrame) -> DataFrame:
     unchanged; otherwise the object is re-serialized with ``uuid`` added (or
     replaced) and every other field kept.  Lines that are not events are not published.
     """
-    events = parsed.where(F.col("is_event")).select("nonce", "line").dropDuplicates(["nonce"])
-    existing = F.expr("try_variant_get(try_parse_json(line), '$.uuid', 'string')")
+    # Few events are copies, so lines are sorted once, after the shuffle, and not before it too.
+    events = parsed.where(F.col("is_event")).select("nonce", "line").repartition("nonce").dropDuplicates(["nonce"])
+    # Without a uuid of its own, an event is known by the hash of its line.
+    nameless = (F.length("nonce") == 64) & (F.col("nonce") == F.sha2("line", 256))
     stamped = F.expr(
         "to_json(map_concat("
         "map_filter(try_variant_get(try_parse_json(line), '$', 'map<string,variant>'), (k, v) -> k != 'uuid'),"
         " map('uuid', parse_json(to_json(named_struct('u', nonce))):u)))"
     )
-    value = F.when(existing.isNotNull() & (existing == F.col("nonce")), F.col("line")).otherwise(stamped)
+    value = F.when(nameless, stamped).otherwise(F.col("line"))
     return events.select(F.col("nonce").alias("key"), value.alias("value"))
 
 
@@ -63,6 +65,6 @@ def publish_live(
     and consumers drop repeats by their key.
     """
     def send_batch(batch: DataFrame, batch_id: int) -> None:
-        send(keyed_messages(parse_changes(batch, line_col)))
+        send(keyed_messages(identify_changes(batch, line_col)))
 
     return start_query(lines.writeStream.foreachBatch(send_batch).option("checkpointLocation", checkpoint), trigger)

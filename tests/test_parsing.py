@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import json
 
-from feedlens.functions.changes import parse_changes
+from feedlens.functions.changes import identify_changes, parse_changes
 from feedlens.operators import projections as P
 from feedlens.streaming.publish import keyed_messages
+from tests.helpers import bag
 
 # Change lines made up for the tests.
 EDIT = {"uuid": "u-1", "id": 1, "type": "edit", "timestamp": 1704067207, "namespace": 0, "title": "Page 1",
@@ -135,3 +136,13 @@ def test_only_one_whole_object_with_a_usable_time_is_an_event(spark):
     found = {r["line"]: (r["is_event"], r["minor"]) for r in rows}
     assert [found[x][0] for x in lines] == [True, False, False, False, False, False, True]
     assert found[lines[0]][1] is True and found[lines[6]][1] is None
+
+
+def test_publishing_reads_few_fields_and_sorts_lines_once(spark):
+    """The identity of a line is the same as from all its fields, and copies are found with one sort."""
+    lines = ['{"type": "edit", "timestamp": 1772000000, "uuid": "u1"}', '{"type": "edit", "timestamp": "1772000000", "uuid": 5}', '{"type": "log", "timestamp": 1e99}', '{"uuid": ""}', "[1]", '{"uuid": "u2"} x', "", None]
+    table = spark.createDataFrame([(x,) for x in lines * 2], "value string")
+    found = identify_changes(table)
+    assert bag(found.collect()) == bag(parse_changes(table).select("line", "nonce", "is_event").collect())
+    plan = keyed_messages(found)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "log_params" not in plan
