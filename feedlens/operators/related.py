@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from feedlens.operators.filters import site_condition
 
 #: A task pairs about as many pages as one person with so many edited pages gives.
-BLOCK = 1000
+#: It keeps these pairs in memory, some hundred bytes each.  Larger tasks are fewer,
+#: so people are sent to fewer of them.
+BLOCK = 2500
 
 
 def page_editors(edits: DataFrame) -> DataFrame:
@@ -28,7 +30,8 @@ def related_pages(edited: DataFrame, size: int = 10, min_shared: int = 2) -> Dat
 
     All pages are cut into blocks, and each two blocks are compared by one task.
     It gets the people of their pages and makes, counts and filters the pairs
-    itself, so that people are shuffled, once for each block, and pairs are not.
+    itself, so that people are shuffled, once for each block that holds a page of
+    theirs, and pairs are not.
 
     Each page has a busiest editor.  Where two pages have the same one, this
     person is added to their count and makes no pair of them: someone who edits
@@ -45,11 +48,13 @@ def related_pages(edited: DataFrame, size: int = 10, min_shared: int = 2) -> Dat
     busy = known.groupBy("editor").agg(F.count("*").alias("pages")).where("pages > 1")
     busy = busy.repartitionByRange("pages", "editor").sortWithinPartitions("pages", "editor").withColumn("person", F.monotonically_increasing_id()).checkpoint(eager=True)
     known = known.join(busy, "editor").select("person", "page", "people")
-    known = known.join(known.groupBy("page").agg(F.max("person").alias("busiest")), "page")
+    known = known.withColumn("busiest", F.max("person").over(Window.partitionBy("page")))
 
     blocks = max(1, math.ceil(math.sqrt(busy.agg(F.sum(F.col("pages").cast("double") ** 2)).first()[0] or 0) / BLOCK))
-    own, other = F.pmod(F.xxhash64("page"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    spread = known.withColumn("own", own).withColumn("other", other).withColumn("task", F.least("own", "other") * blocks + F.greatest("own", "other"))
+    placed = known.withColumn("own", F.pmod(F.xxhash64("page"), F.lit(blocks)).cast("int"))
+    others = F.collect_set("own").over(Window.partitionBy("person"))
+    spread = placed.withColumn("others", others).select("person", "page", "people", "busiest", "own", F.explode("others").alias("other"))
+    spread = spread.withColumn("task", F.least("own", "other") * blocks + F.greatest("own", "other"))
     spread = spread.repartition(blocks * (blocks + 1) // 2, "task")
 
     page, theirs = F.struct("page", "people", "busiest"), F.col("person") == F.col("busiest")

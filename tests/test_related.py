@@ -93,3 +93,12 @@ def test_pairs_of_pages_are_not_shuffled(spark):
     got = related.related_pages(spark.createDataFrame(rows, "title string, editor string"))
     assert {tuple(r) for r in got.collect()} == {("left", "right", 2, 1.0), ("right", "left", 2, 1.0)}
     assert shuffled_rows(got._jdf.queryExecution().executedPlan()) < 20_000
+
+
+def test_people_go_only_to_blocks_with_their_pages(spark, monkeypatch):
+    """Pages are cut into sixteen blocks here, and nearly everybody has edited two pages."""
+    monkeypatch.setattr(related, "BLOCK", 20)
+    rows = [(f"page {p}", f"{e} {p // 2}") for p in range(2000) for e in ("x", "y")] + [(f"page {p}", "busy") for p in range(0, 600, 2)]
+    got = related.related_pages(spark.createDataFrame(rows, "title string, editor string"))
+    assert len(got.collect()) == 2000
+    assert shuffled_rows(got._jdf.queryExecution().executedPlan()) < 50_000
