@@ -147,6 +147,23 @@ def identify_changes(df: DataFrame, line_col: str = "value") -> DataFrame:
     return fields_barrier(parsed.select("line", nonce_of(F.col("line"), F.when(is_object, _uuid_text())).alias("nonce"), is_event.alias("is_event")))
 
 
+def accepted_edits(df: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ``keep`` columns, ``nonce`` and the required scalar fields of each line that ``reject_reason`` takes as an edit.
+
+    For jobs that need nothing else of a line: only these fields are read.
+    """
+    line, scalars = F.col(line_col), ("type", "timestamp", *(name for name in EDIT_REQUIRED if name in EVENT_FIELDS))
+    schema = ", ".join([f"`{name}` string" for name in scalars] + [f"`{name}` variant" for name in _VARIANT_FIELDS])
+    read = df.select(*[F.col(c) for c in keep], line.alias("line"), marked_array(line, schema).alias(_J))
+    parsed = fields_barrier(read).withColumn(_J, whole_object(F.col("line"), F.col(_J))).where(F.col(_J).isNotNull())
+    fields = fields_barrier(parsed.select(
+        *[F.col(c) for c in keep], nonce_of(F.col("line"), _uuid_text()).alias("nonce"), *[_field(name, EVENT_FIELDS[name]).alias(name) for name in scalars],
+        _present("length").alias("has_length"), _present("revision").alias("has_revision"),
+    ))
+    accepted = F.col("timestamp").isNotNull() & F.col("type").isin(*EDIT_TYPES) & _missing(EDIT_REQUIRED).isNull()
+    return fields.where(accepted).drop("has_length", "has_revision")
+
+
 def parse_changes(df: DataFrame, line_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse JSON change lines into typed event columns.
 

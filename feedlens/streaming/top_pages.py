@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedlens.functions.changes import EDIT_TYPES, parse_changes
-from feedlens.operators.filters import site_condition
-from feedlens.operators.projections import with_reason
+from feedlens.functions.changes import accepted_edits
+from feedlens.operators.filters import SITE_SUFFIX, site_condition
 from feedlens.sources.tables import scan_table
 from feedlens.streaming.jobs import start_query
 
@@ -39,6 +38,20 @@ def window_counts(panes: DataFrame, per_window: int) -> DataFrame:
     return spread.groupBy("first", "title").agg(F.sum("n").alias("count"))
 
 
+def content_edits(records: DataFrame, time_col: str = "arrival_ts", line_col: str = "value") -> DataFrame:
+    """``time_col, nonce, title`` of the accepted edits of content pages on site hosts.
+
+    A line without the site's name can't be one, unless it has an escaped
+    character.  The others are dealt out to all cores before they are parsed,
+    as a micro-batch may be a single file.
+    """
+    line = F.col(line_col)
+    possible = records.select(time_col, line_col).where(line.contains(SITE_SUFFIX) | line.contains("\\"))
+    spread = possible.repartition(3 * records.sparkSession.sparkContext.defaultParallelism, line_col)
+    edits = accepted_edits(spread, line_col, keep=(time_col,))
+    return edits.where((F.col("namespace") == 0) & site_condition("server_name")).select(time_col, "nonce", "title")
+
+
 def live_top_pages(
     records: DataFrame, folder: str, checkpoint: str, minutes: int = 60, every: int = 10, size: int = 10,
     time_col: str = "arrival_ts", line_col: str = "value", trigger: dict | None = None,
@@ -56,10 +69,8 @@ def live_top_pages(
     spark, per_window = records.sparkSession, minutes // every
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_reason(parse_changes(batch, line_col, keep=(time_col,)))
-        edits = parsed.where(F.col("reason").isNull() & F.col("type").isin(*EDIT_TYPES) & (F.col("namespace") == 0) & site_condition("server_name"))
         pane = F.floor(F.unix_seconds(time_col) / (60 * every))
-        events = edits.select(pane.alias("pane"), "title", "nonce").distinct().withColumn("block", F.floor(F.col("pane") / per_window))
+        events = content_edits(batch, time_col, line_col).select(pane.alias("pane"), "title", "nonce").distinct().withColumn("block", F.floor(F.col("pane") / per_window))
         (
             events.withColumn("batch", F.lit(batch_id)).repartition("block").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch").parquet(f"{folder}/panes")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from feedlens.functions.changes import parse_changes
+from feedlens.functions.changes import EDIT_TYPES, parse_changes, reject_reason
 from feedlens.operators.reports import interval_counts
 from feedlens.plans import master as M
 from feedlens.plans.store import Store
@@ -15,7 +15,7 @@ from feedlens.sources.tables import exists, read_table
 from feedlens.streaming import jobs as J
 from feedlens.streaming.publish import keyed_messages, publish_live
 from feedlens.streaming.sources import line_stream_changes, record_stream
-from feedlens.streaming.top_pages import live_top_pages, read_top_pages, window_counts
+from feedlens.streaming.top_pages import content_edits, live_top_pages, read_top_pages, window_counts
 
 from tests.conftest import duck_for
 from tests.helpers import bag
@@ -132,6 +132,27 @@ def test_top_pages_hold_across_a_restart(spark, small_tables, scratch):
     assert bag(read_top_pages(spark, f"{scratch}/pages").collect()) == bag(duck_for(small_tables).sql(sql.LIVE_TOP_PAGES_SQL).fetchall())
 
 
+def test_content_edits_of_one_file_are_parsed_by_all_cores(spark):
+    """Made-up lines, some of them broken on purpose, give the same edits as the full parser."""
+    good = (
+        '{"uuid":"u","type":"edit","timestamp":1774642758,"id":1,"namespace":0,"title":"T","comment":"","user":"U","bot":false,"minor":true,'
+        '"server_url":"s","server_name":"en.wikipedia.org","server_script_path":"/w","wiki":"w","length":{"old":1,"new":2},"revision":{"old":1},"log_params":null}'
+    )
+    changes = [
+        ("", ""), ('"u"', "7"), ('"u"', "null"), ('"u"', '""'), ("wikipedia.org", "wikip\\u0065dia\\u002eorg"), ("wikipedia.org", "wikipedia.test"), ('"edit"', '"new"'),
+        ('"edit"', '"log"'), ('"edit"', "null"), ("1774642758", '"1774642758"'), ("1774642758", "99999999999999"), ('"id":1', '"id":"x"'), (':0,', ':"0",'), (':0,', ":1,"),
+        ("false", '"false"'), ("true", "1"), ('{"old":1,"new":2}', "null"), ('{"old":1,"new":2}', '{"old":1,"old":2}'), ('"log_params":null', '"log_params":{"a":1,"a":2}'),
+        ('"log_params":null', '"log_params":{"a":'), ('"title":"T"', '"title":"T","title":"V"'), ('"title":"T",', ""), ('"user":"U"', '"user":null'), ("}", "} x"),
+    ]
+    lines = [good.replace(old, new) for old, new in changes] + [good + " x", good + good, f"[{good}]", " " + good, "wikipedia.org", "", None]
+    table = spark.createDataFrame(list(enumerate(lines)), "arrival_ts long, value string").coalesce(1)
+    full = parse_changes(table, keep=("arrival_ts",)).where(reject_reason().isNull() & F.col("type").isin(*EDIT_TYPES) & (F.col("namespace") == 0))
+    want = full.where(F.col("server_name").endswith("wikipedia.org")).select("arrival_ts", "nonce", "title").collect()
+    got = content_edits(table)
+    assert bag(got.collect()) == bag(want) and len(want) > 8
+    assert got.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_an_event_seen_again_counts_once_in_each_window(spark):
     panes = spark.createDataFrame([(10, "t", "a"), (12, "t", "a"), (12, "t", "a"), (11, "t", "b")], "pane long, title string, nonce string")
     got = {r["first"]: r["count"] for r in window_counts(panes, 3).collect()}
